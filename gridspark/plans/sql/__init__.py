@@ -8,14 +8,20 @@ different, scalable plans; tests run both and compare the rows.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
 
 
 def statement(name: str) -> str:
-    """The SQL text of ``<name>.sql``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The SQL text of ``<name>.sql``.
+
+    A ``{other}`` placeholder is replaced by the text of ``other.sql`` so a
+    statement can build on a mart's statement as a subquery.
+    """
+    text = (_HERE / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda m: statement(m.group(1)), text)
 
 
 def names() -> list[str]:
