@@ -41,6 +41,7 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFr
     A min over a struct led by the ordering columns, so it aggregates
     partially on each task and needs no window over a whole key.
     """
+    order_by = [c for c in order_by if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     packed = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])).alias("_first")
     return df.groupBy(*keys).agg(packed).select(
@@ -56,10 +57,12 @@ def absent_rows(batch: DataFrame, existing: DataFrame | None, keys: list[str],
     """
     if existing is None:
         return batch
-    bounds = batch.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    bounds = batch.agg(F.min(F.unix_micros(ts)).alias("lo"),
+                       F.max(F.unix_micros(ts)).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return batch
-    known = (existing.where(F.col(ts).between(bounds["lo"], bounds["hi"]))
+    lo, hi = F.timestamp_micros(F.lit(bounds["lo"])), F.timestamp_micros(F.lit(bounds["hi"]))
+    known = (existing.where(F.col(ts).between(lo, hi))
              .select(*keys).distinct())
     return batch.join(known, keys, "left_anti")
 
