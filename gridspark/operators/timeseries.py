@@ -131,27 +131,35 @@ def outage_log(events: DataFrame, width: str = DEFAULT_SLICE) -> DataFrame:
 
 def readings_in_intervals(readings: DataFrame, windows: DataFrame, key: str = "meter_id",
                           ts: str = "ts", start: str = "offline_ts", end: str = "end_ts",
-                          width: str = DEFAULT_SLICE) -> DataFrame:
+                          width: str = DEFAULT_SLICE, open_until_us: int | None = None) -> DataFrame:
     """Interval join: pairs of a reading and a window of the same key with start < ts < end.
 
     ``end`` may be NULL for a window that never closes. Windows are cut into
     the time slices they cover, open ones up to the key's last reading, and
     joined to readings on (key, slice), so the work grows with the readings
     and the covered slices rather than readings times windows of a key.
+    ``open_until_us`` caps open windows at a known newest reading time
+    instead of each key's last reading.
     """
-    last = readings.groupBy(key).agg(F.max(ts).alias("_last_reading"))
-    win = (windows.join(last, key, "inner")
-           .withColumn("_hi", F.coalesce(F.col(end), F.col("_last_reading")))
+    if open_until_us is None:
+        last = readings.groupBy(key).agg(F.max(ts).alias("_last_reading"))
+        win = windows.join(last, key, "inner")
+    else:
+        win = windows.withColumn("_last_reading", F.timestamp_micros(F.lit(open_until_us)))
+    win = (win.withColumn("_hi", F.coalesce(F.col(end), F.col("_last_reading")))
            .where(F.col("_hi") > F.col(start))
-           .withColumn("_lo_slice", time_slice(start, width))
-           .withColumn("_hi_slice", time_slice("_hi", width))
-           .withColumn(SLICE, F.explode(F.sequence("_lo_slice", "_hi_slice")))
-           .drop("_lo_slice", "_hi_slice", "_hi", "_last_reading"))
-    r = readings.withColumn(SLICE, time_slice(ts, width))
-    cond = [r[key] == win[key], r[SLICE] == win[SLICE],
-            r[ts] > win[start], (win[end].isNull() | (r[ts] < win[end]))]
-    return r.join(win, cond, "inner").select(*[r[c] for c in readings.columns],
-                         *[win[c] for c in windows.columns if c != key])
+           .withColumn(SLICE, F.explode(F.sequence(time_slice(start, width), time_slice("_hi", width)))))
+    # Name-based join: window columns get a prefix so no column is ambiguous
+    # even when both sides descend from the same tables.
+    wcols = [c for c in windows.columns if c != key]
+    win = win.select(F.col(key).alias("_w_key"), F.col(SLICE).alias("_w_slice"),
+                     *[F.col(c).alias(f"_w_{c}") for c in wcols])
+    r = readings.withColumn("_r_slice", time_slice(ts, width))
+    cond = ((F.col(key) == F.col("_w_key")) & (F.col("_r_slice") == F.col("_w_slice"))
+            & (F.col(ts) > F.col(f"_w_{start}"))
+            & (F.col(f"_w_{end}").isNull() | (F.col(ts) < F.col(f"_w_{end}"))))
+    return r.join(win, cond, "inner").select(
+        *readings.columns, *[F.col(f"_w_{c}").alias(c) for c in wcols])
 
 
 def resample_mean(spark: SparkSession, df: DataFrame, ts: str, value_cols: list[str],
