@@ -83,3 +83,15 @@ def fault_rates(telemetry: DataFrame, events: DataFrame) -> DataFrame:
 def meter_fault_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per meter, fault events per thousand readings."""
     return fault_rates(tables.meter_telemetry(spark, root), tables.meter_events(spark, root))
+
+
+def event_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct meters per (UTC day, exact event type)."""
+    return (events.withColumn("day", utc_date("ts"))
+            .groupBy("day", "event_type")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("meter_id").alias("meters")))
+
+
+def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle events per day and type, and how many meters raised them."""
+    return event_counts(tables.meter_events(spark, root))
