@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.operators.joins import broadcast_if_small
+from gridspark.session import reliable_checkpoint
 
 STEPS_PER_OCTAVE = 16
 _OFFSET = 1100 * STEPS_PER_OCTAVE
@@ -36,16 +37,21 @@ def order_bucket(value) -> F.Column:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    quantiles: dict[str, float]) -> DataFrame:
+                    quantiles: dict[str, float], with_stats: bool = False) -> DataFrame:
     """Per group of ``keys``: n (non-NULL count) and, for each named q, the
     ceil(q * n)-th smallest ``value`` counting repeats (nearest rank).
 
     Returns keys, ``n`` and one column per name in ``quantiles``, with the
-    value's own type. Groups whose values are all NULL are absent.
+    value's own type; with ``with_stats`` also ``sum``, ``min`` and ``max``,
+    taken from the same histogram pass. Groups whose values are all NULL are
+    absent.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     vals = vals.withColumn("_b", order_bucket("_v"))
-    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"),
+                                         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    # One row per group and populated bucket: small, and read three times below.
+    hist = reliable_checkpoint(hist)
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = (hist.withColumn("_cum", F.sum("_c").over(running))
                 .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
@@ -68,6 +74,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
                 .rowsBetween(Window.unboundedPreceding, 0))
     cand = cand.withColumn("_cum", F.col("_before") + F.sum("_c").over(by_value))
     chosen = cand.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-    return chosen.groupBy(*keys).agg(
+    out = chosen.groupBy(*keys).agg(
         F.first("_n").alias("n"),
         *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in quantiles])
+    if with_stats:
+        stats = hist.groupBy(*keys).agg(F.sum("_s").alias("sum"), F.min("_lo").alias("min"),
+                                        F.max("_hi").alias("max"))
+        out = out.join(stats, keys)
+    return out

@@ -32,51 +32,48 @@ def _carry_from_earlier_slices(summary: DataFrame, keys: list[str], value: str,
     return summary.withColumn(out, agg(value).over(w)).select(*keys, SLICE, out)
 
 
-def _carry_from_later_slices(summary: DataFrame, keys: list[str], value: str,
-                             agg, out: str) -> DataFrame:
-    """For each (keys, slice) row, aggregate ``value`` over the key's later slices."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    return summary.withColumn(out, agg(value).over(w)).select(*keys, SLICE, out)
-
-
 def previous_timestamp(df: DataFrame, keys: list[str], ts: str = "ts", out: str = "prev_ts",
-                       width: str = DEFAULT_SLICE) -> DataFrame:
-    """Add the latest ``ts`` strictly before each row's ``ts`` within ``keys``.
-
-    Equivalent to ``lag(ts)`` over rows with distinct timestamps. Computed per
-    time slice of each key, with the first row of a slice taking the last
-    timestamp of the key's previous non-empty slice.
+                       width: str = DEFAULT_SLICE, count: str | None = None,
+                       keep_slice: bool = False) -> DataFrame:
+    """Distinct (keys, ts) rows with the latest earlier ``ts`` of the same key.
+
+    Equivalent to ``lag(ts)`` over each key's distinct timestamps. Rows are
+    shuffled once, on (keys, time slice), where they are deduplicated and
+    the lag is taken within the slice. The first row of a slice takes the
+    last timestamp of the key's previous non-empty slice, from a per-slice
+    summary computed from the input with partial aggregation (a small
+    shuffle). ``count`` names an optional column of input rows per ts.
     """
-    d = df.withColumn(SLICE, time_slice(ts, width))
+    raw = df.select(*keys, ts).withColumn(SLICE, time_slice(ts, width))
+    d = (raw.repartition(*keys, SLICE)
+         .groupBy(*keys, SLICE, ts).agg(F.count(F.lit(1)).alias(count or "_rows")))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts)
     d = d.withColumn("_prev_in_slice", F.lag(ts).over(w))
-    summary = d.groupBy(*keys, SLICE).agg(F.max(ts).alias("_slice_max"))
+    summary = raw.groupBy(*keys, SLICE).agg(F.max(ts).alias("_slice_max"))
     carry = _carry_from_earlier_slices(summary, keys, "_slice_max", F.max, "_carry")
-    return (d.join(carry, [*keys, SLICE], "left")
-            .withColumn(out, F.coalesce("_prev_in_slice", "_carry"))
-            .drop("_prev_in_slice", "_carry", SLICE))
-
-
-def distinct_times(df: DataFrame, keys: list[str], ts: str = "ts", count: str = "rows") -> DataFrame:
-    """One row per distinct (keys, ts) with how many input rows share it."""
-    return df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias(count))
+    out_df = (d.join(carry, [*keys, SLICE], "left")
+              .withColumn(out, F.coalesce("_prev_in_slice", "_carry"))
+              .drop("_prev_in_slice", "_carry"))
+    if count is None:
+        out_df = out_df.drop("_rows")
+    return out_df if keep_slice else out_df.drop(SLICE)
 
 
-def sessionize(times: DataFrame, keys: list[str], gap_seconds: float, ts: str = "ts",
-               out: str = "session_start", width: str = DEFAULT_SLICE) -> DataFrame:
-    """Label each distinct (keys, ts) row with the start of its session.
+def sessionize(df: DataFrame, keys: list[str], gap_seconds: float, ts: str = "ts",
+               out: str = "session_start", width: str = DEFAULT_SLICE,
+               count: str = "rows") -> DataFrame:
+    """Distinct (keys, ts) rows labelled with the start of their session.
 
     A session starts at a key's first timestamp and at every timestamp more
-    than ``gap_seconds`` after the previous one. ``times`` must hold distinct
-    (keys, ts) rows (see ``distinct_times``).
+    than ``gap_seconds`` after the previous one. ``count`` holds the input
+    rows sharing each (keys, ts).
     """
     gap_us = int(round(gap_seconds * 1_000_000))
-    d = previous_timestamp(times, keys, ts, "_prev", width)
+    d = previous_timestamp(df, keys, ts, "_prev", width, count, keep_slice=True)
     d = d.withColumn(
         "_start",
         F.when(F.col("_prev").isNull()
                | ((F.unix_micros(ts) - F.unix_micros("_prev")) > F.lit(gap_us)), F.col(ts)))
-    d = d.withColumn(SLICE, time_slice(ts, width))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_start_in_slice", F.max("_start").over(w))
     summary = d.groupBy(*keys, SLICE).agg(F.max("_start").alias("_slice_start"))
@@ -95,31 +92,30 @@ def pair_outages(events: DataFrame, width: str = DEFAULT_SLICE,
     strictly later ts; ``recovered_ts`` is NULL when there is none. Several
     offlines before one online all pair with it.
 
-    Within a time slice a descending running minimum over online times gives
-    the answer (offline sorts first on equal times, so an online at the same
-    instant does not close the outage). An outage with no recovery in its own
-    slice takes the earliest online of the meter's later slices.
-    Returns meter_id, offline_ts, recovered_ts.
+    Events are shuffled once, on (meter, time slice). Within a slice a
+    descending running minimum over online times of strictly later rows
+    gives the answer (so an online at the same instant does not close the
+    outage). An outage with no recovery in its own slice takes the earliest
+    online of the meter's later slices, from a per-slice summary built with
+    partial aggregation. Returns meter_id, offline_ts, recovered_ts.
     """
-    marks = (events
-             .where(F.col("event_type").isin(offline, online))
-             .groupBy("meter_id", "ts")
+    typed = events.where(F.col("event_type").isin(offline, online)).select(
+        "meter_id", "ts", "event_type", time_slice("ts", width).alias(SLICE))
+    is_on = F.col("event_type") == online
+    marks = (typed.repartition("meter_id", SLICE)
+             .groupBy("meter_id", SLICE, "ts")
              .agg(F.max((F.col("event_type") == offline).cast("int")).alias("_has_off"),
-                  F.max((F.col("event_type") == online).cast("int")).alias("_has_on"))
-             .withColumn(SLICE, time_slice("ts", width)))
-    # Same-instant online must not close an outage: the running frame covers
-    # strictly later rows, so look at the next row onwards.
+                  F.max(is_on.cast("int")).alias("_has_on")))
     w = (Window.partitionBy("meter_id", SLICE).orderBy(F.desc("ts"))
          .rowsBetween(Window.unboundedPreceding, -1))
-    marks = marks.withColumn(
-        "_next_on", F.min(F.when(F.col("_has_on") == 1, F.col("ts"))).over(w))
-    summary = marks.groupBy("meter_id", SLICE).agg(
-        F.min(F.when(F.col("_has_on") == 1, F.col("ts"))).alias("_slice_first_on"))
-    carry = _carry_from_later_slices(summary, ["meter_id"], "_slice_first_on", F.min, "_carry")
+    marks = marks.withColumn("_next_on", F.min(F.when(F.col("_has_on") == 1, F.col("ts"))).over(w))
+    summary = typed.groupBy("meter_id", SLICE).agg(F.min(F.when(is_on, F.col("ts"))).alias("_own"))
+    later = (Window.partitionBy("meter_id").orderBy(F.desc(SLICE))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.withColumn("_carry", F.min("_own").over(later)).select("meter_id", SLICE, "_carry")
     return (marks.where(F.col("_has_off") == 1)
             .join(carry, ["meter_id", SLICE], "left")
-            .select("meter_id",
-                    F.col("ts").alias("offline_ts"),
+            .select("meter_id", F.col("ts").alias("offline_ts"),
                     F.coalesce("_next_on", "_carry").alias("recovered_ts")))
 
 

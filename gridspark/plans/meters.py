@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gridspark.functions import as_double, elapsed_micros, utc_date
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.operators.quantiles import exact_quantiles
-from gridspark.operators.timeseries import distinct_times, previous_timestamp, sessionize
+from gridspark.operators.timeseries import previous_timestamp, sessionize
 from gridspark.plans import marts
+from gridspark.session import reliable_checkpoint
 from gridspark.sources import tables
 
 
@@ -25,8 +26,7 @@ def _telemetry(spark, root):
 
 def sessions(telemetry: DataFrame, gap_seconds: float = 60) -> DataFrame:
     """Reporting sessions per meter, split by silences longer than ``gap_seconds``."""
-    times = distinct_times(telemetry, ["meter_id"], "ts", "rows")
-    labelled = sessionize(times, ["meter_id"], gap_seconds, "ts", "session_start")
+    labelled = sessionize(telemetry, ["meter_id"], gap_seconds, "ts", "session_start", count="rows")
     return (labelled.groupBy("meter_id", "session_start")
             .agg(F.max("ts").alias("session_end"), F.sum("rows").cast("long").alias("readings")))
 
@@ -36,9 +36,10 @@ def meter_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions(_telemetry(spark, root))
 
 
-def _seconds(c: str):
+def _seconds(c):
     """Microseconds (possibly a fractional mean) as seconds."""
-    return (F.col(c).cast("decimal(38,10)") / F.lit(1_000_000)).cast("double")
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast("decimal(38,10)") / F.lit(1_000_000)).cast("double")
 
 
 def reporting_intervals(telemetry: DataFrame) -> DataFrame:
@@ -47,17 +48,16 @@ def reporting_intervals(telemetry: DataFrame) -> DataFrame:
     Count, mean, exact lower median (ceil(n/2)-th smallest) and maximum, in
     seconds with microseconds kept. Meters with one distinct time are absent.
     """
-    times = telemetry.select("meter_id", "ts").distinct()
-    gaps = (previous_timestamp(times, ["meter_id"], "ts", "prev_ts")
+    gaps = (previous_timestamp(telemetry, ["meter_id"], "ts", "prev_ts")
             .where(F.col("prev_ts").isNotNull())
-            .withColumn("gap_us", elapsed_micros("prev_ts", "ts")))
-    summary = gaps.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("intervals"),
-        F.avg("gap_us").alias("_mean"), F.max("gap_us").alias("_max"))
-    median = exact_quantiles(gaps, ["meter_id"], "gap_us", {"_median": 0.5}).drop("n")
-    return (summary.join(median, "meter_id")
-            .select("meter_id", "intervals", _seconds("_mean").alias("mean_interval_s"),
-                    _seconds("_median").alias("median_interval_s"), _seconds("_max").alias("max_interval_s")))
+            .select("meter_id", elapsed_micros("prev_ts", "ts").alias("gap_us")))
+    # The quantile passes read the gaps twice; materialize them once.
+    gaps = reliable_checkpoint(gaps)
+    q = exact_quantiles(gaps, ["meter_id"], "gap_us", {"_median": 0.5}, with_stats=True)
+    return q.select("meter_id", F.col("n").cast("long").alias("intervals"),
+                    _seconds(F.col("sum") / F.col("n")).alias("mean_interval_s"),
+                    _seconds("_median").alias("median_interval_s"),
+                    _seconds("max").alias("max_interval_s"))
 
 
 def meter_reporting_intervals(spark: SparkSession, root: str) -> DataFrame:

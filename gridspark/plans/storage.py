@@ -97,9 +97,9 @@ def _batch_of(df: DataFrame) -> DataFrame:
 class HealthStore:
     """Per-meter health kept up to date batch by batch.
 
-    State lives in versioned folders under ``path``: mergeable reading
-    statistics per meter, the offline/online events seen so far, recovered
-    outage totals per meter, and the published health table. Each merge
+    State lives under ``path``: per version, mergeable reading statistics per
+    meter, recovered outage totals per meter and the published health table;
+    and an append-only log of the offline/online events seen so far. Each merge
     writes a new version and records its batch id, so merging a batch again
     is a no-op. Reading statistics merge by sum/min/max; outage totals are
     recomputed only for meters with new events, from all their events, so
@@ -150,12 +150,14 @@ class HealthStore:
         stats.write.parquet(f"{out}/readings")
         stats = self.spark.read.parquet(f"{out}/readings")
 
+        # Events are an append-only log, one folder per version; a retried
+        # merge overwrites its own folder.
         fresh = (events.where(F.col("event_type").isin("offline", "online"))
                  .select("meter_id", "ts", "event_type"))
-        seen = self._state("events", old)
-        all_events = fresh if seen is None else seen.unionByName(fresh)
-        all_events.write.parquet(f"{out}/events")
-        all_events = self.spark.read.parquet(f"{out}/events")
+        fresh.write.mode("overwrite").parquet(f"{self.path}/events/_v={new}")
+        fresh = self.spark.read.parquet(f"{self.path}/events/_v={new}")
+        all_events = (self.spark.read.parquet(f"{self.path}/events")
+                      .where(F.col("_v") <= new).drop("_v"))
 
         touched = fresh.select("meter_id").distinct()
         totals_new = marts.outage_totals(pair_outages(all_events.join(touched, "meter_id", "left_semi")))

@@ -43,6 +43,18 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several later steps read, so
+    they are computed once; the files survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def _root_tag(root: str) -> str:
     base = os.path.basename(os.path.normpath(root)) or "root"
     digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
