@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import elapsed_seconds, time_bucket, time_slice
 from gridspark.functions.core import width_micros
+from gridspark.operators.joins import broadcast_if_small
+from gridspark.session import reliable_checkpoint
 
 SLICE = "_slice"
 
@@ -150,6 +152,10 @@ def readings_in_intervals(readings: DataFrame, windows: DataFrame, key: str = "m
     wcols = [c for c in windows.columns if c != key]
     win = win.select(F.col(key).alias("_w_key"), F.col(SLICE).alias("_w_slice"),
                      *[F.col(c).alias(f"_w_{c}") for c in wcols])
+    # Windows cut into slices are few next to the readings: materialize them
+    # once, then broadcast after a size check so the readings are not
+    # shuffled at all.
+    win = broadcast_if_small(reliable_checkpoint(win))
     r = readings.withColumn("_r_slice", time_slice(ts, width))
     cond = ((F.col(key) == F.col("_w_key")) & (F.col("_r_slice") == F.col("_w_slice"))
             & (F.col(ts) > F.col(f"_w_{start}"))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions import time_slice, utc_date
+from gridspark.operators.joins import broadcast_if_small
+from gridspark.session import reliable_checkpoint
 from gridspark.operators.timeseries import DEFAULT_SLICE, outage_log
+from gridspark.operators.quality import check_offline_telemetry
 from gridspark.sources import tables
 
 
@@ -35,7 +38,8 @@ def readings_after_open(outages: DataFrame, telemetry: DataFrame,
     later = Window.partitionBy("meter_id").orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, -1)
     after = per_slice.select("meter_id", "_s", F.coalesce(F.sum("_c").over(later), F.lit(0)).alias("_after"))
     last = telemetry.groupBy("meter_id").agg(F.max("ts").alias("_last"))
-    same = (open_.join(r.withColumnRenamed("ts", "_rts"), ["meter_id", "_s"])
+    open_ = reliable_checkpoint(open_)
+    same = (r.withColumnRenamed("ts", "_rts").join(broadcast_if_small(open_), ["meter_id", "_s"])
             .where(F.col("_rts") > F.col("offline_ts"))
             .groupBy("meter_id", "offline_ts").agg(F.count(F.lit(1)).alias("_same")))
     return (open_.join(same, ["meter_id", "offline_ts"], "left")
@@ -95,3 +99,21 @@ def event_counts(events: DataFrame) -> DataFrame:
 def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle events per day and type, and how many meters raised them."""
     return event_counts(tables.meter_events(spark, root))
+
+
+def offline_readings_by_city(flagged: DataFrame) -> DataFrame:
+    """Per exact city text and UTC day: readings sent inside outage windows.
+
+    A reading inside two windows counts once here; ``meters`` counts meter
+    ids with such readings.
+    """
+    distinct = flagged.select("ts", "meter_id", "city", "power_kw").distinct()
+    return (distinct.withColumn("day", utc_date("ts"))
+            .groupBy("city", "day")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("meter_id").alias("meters")))
+
+
+def meter_outage_readings_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Where collectors keep sending while a meter is reported offline."""
+    flagged = check_offline_telemetry(tables.meter_telemetry(spark, root), tables.meter_events(spark, root))
+    return offline_readings_by_city(flagged)

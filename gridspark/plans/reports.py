@@ -25,6 +25,7 @@ from gridspark.operators.joins import broadcast_if_small
 from gridspark.operators.quantiles import exact_quantiles
 from gridspark.operators.timeseries import latest_per_key, sessionize
 from gridspark.plans import marts, staging
+from gridspark.sources.feeds import unpack_hourly
 from gridspark.sources import tables
 
 
@@ -396,3 +397,51 @@ def grid_strain_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Continuous critical-strain episodes with their length and peak ratio."""
     return critical_episodes(marts.grid_strain_frame(spark, root))
 
+
+
+def capacity_headroom(grid: DataFrame, near: str = "0.95") -> DataFrame:
+    """Per region and UTC day: peak load, largest stated capacity, and rows near or past it.
+
+    A row is near capacity when load >= ``near`` x its own capacity and past
+    it when load > capacity; rows without a positive capacity count in
+    neither.
+    """
+    cap = F.col("capacity_mw")
+    has_cap = cap.isNotNull() & (cap > 0)
+    return (grid.withColumn("day", utc_date("ts"))
+            .groupBy("region", "day")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 as_double(F.max("load_mw")).alias("peak_load_mw"),
+                 as_double(F.max("capacity_mw")).alias("max_capacity_mw"),
+                 F.count_if(has_cap & (F.col("load_mw") >= cap * F.lit(near).cast("decimal(4,2)")))
+                 .alias("near_capacity_rows"),
+                 F.count_if(has_cap & (F.col("load_mw") > cap)).alias("over_capacity_rows")))
+
+
+def regional_capacity_headroom(spark: SparkSession, root: str) -> DataFrame:
+    """Which regions and days ran near or past their stated capacity."""
+    return capacity_headroom(tables.grid_conditions(spark, root))
+
+
+def forecast_error(unpacked: DataFrame, weather: DataFrame) -> DataFrame:
+    """Error of document temperatures against the stored value, by whole hours of lead.
+
+    Lead is the hour's time minus the document's fetch time, floored to
+    hours; negative leads are past hours a document repeats. Only pairs
+    where both values are known count.
+    """
+    truth = weather.where(F.col("temperature_c").isNotNull()).select(
+        "city", "ts", F.col("temperature_c").cast("double").alias("_stored"))
+    pairs = (unpacked.where(F.col("temperature_c").isNotNull())
+             .join(truth, ["city", "ts"], "inner")
+             .withColumn("lead_hours", F.floor(elapsed_micros("fetched_at", "ts") / F.lit(3_600_000_000))
+                         .cast("long"))
+             .withColumn("_err", F.col("temperature_c") - F.col("_stored")))
+    return pairs.groupBy("lead_hours").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs("_err")).alias("mean_abs_error_c"),
+        F.avg("_err").alias("bias_c"), F.max(F.abs("_err")).alias("max_abs_error_c"))
+
+
+def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """How far document temperatures are from the stored values, by hours ahead."""
+    return forecast_error(unpack_hourly(tables.weather_payloads(spark, root)), tables.weather(spark, root))
