@@ -185,7 +185,7 @@ def resample_mean(spark: SparkSession, df: DataFrame, ts: str, value_cols: list[
     return grid.join(means, out_ts, "left")
 
 
-def forward_window_mean(values: DataFrame, ts: str, value: str, width: str = "1 hour",
+def forward_window_avg(values: DataFrame, ts: str, value: str, width: str = "1 hour",
                         step: str = "5 minutes", out: str = "mean") -> DataFrame:
     """Mean of ``value`` over rows with start <= ts < start + width, per ``step``-aligned start.
 

@@ -37,21 +37,32 @@ def resample_load(spark: SparkSession, load: DataFrame, width: str = "5 minutes"
         "bucket", F.col("Load").alias("load_mw"))
 
 
-def resample_fuel(spark: SparkSession, fuel: DataFrame, width: str = "5 minutes") -> DataFrame:
-    """Dense 5-minute means of the wind and solar columns picked by name."""
+def pick_fuel_columns(fuel: DataFrame, ts: str = "Time") -> DataFrame:
+    """The feed's time plus ``wind_mw`` and ``solar_mw`` picked by name (NULL when absent)."""
     wind, solar = pick_fuel_column(fuel, "wind"), pick_fuel_column(fuel, "solar")
-    picked = [c for c in dict.fromkeys([wind, solar]) if c is not None]
-    dense = resample_mean(spark, fuel, "Time", picked, width)
-    return dense.select(
-        "bucket",
+    return fuel.select(
+        ts,
         (F.col(wind) if wind else F.lit(None)).cast("double").alias("wind_mw"),
         (F.col(solar) if solar else F.lit(None)).cast("double").alias("solar_mw"))
 
 
-def peak_capacity(load_5min: DataFrame, headroom: float = CAPACITY_HEADROOM) -> DataFrame:
-    """Per UTC day with a non-NULL bucket: the highest 5-minute mean and capacity."""
+def resample_fuel(spark: SparkSession, fuel: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Dense 5-minute means of the wind and solar columns picked by name."""
+    return resample_mean(spark, pick_fuel_columns(fuel), "Time", ["wind_mw", "solar_mw"], width)
+
+
+def local_date(ts, tz: str = "UTC"):
+    """Calendar date of ``ts`` in time zone ``tz``."""
+    if tz.upper() == "UTC":
+        return utc_date(ts)
+    return F.to_date(F.from_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, tz))
+
+
+def peak_capacity(load_5min: DataFrame, tz: str = "UTC",
+                  headroom: float = CAPACITY_HEADROOM) -> DataFrame:
+    """Per calendar day in ``tz`` with a non-NULL bucket: the highest 5-minute mean and capacity."""
     return (load_5min.where(F.col("load_mw").isNotNull())
-            .groupBy(utc_date("bucket").alias("day"))
+            .groupBy(local_date("bucket", tz).alias("day"))
             .agg(F.max("load_mw").alias("peak_load_mw"))
             .withColumn("capacity_mw", F.col("peak_load_mw") * F.lit(headroom)))
 
@@ -75,32 +86,37 @@ def trailing_window(df: DataFrame, ts: str, hours: int = 24) -> DataFrame:
     return df.where(F.col(ts) >= F.timestamp_micros(F.lit(cutoff)))
 
 
+def conform_grid_rows(df: DataFrame, region: str = schemas.DEFAULT_REGION) -> DataFrame:
+    """Rename to the stored names, add the region, fix the column order.
+
+    Measures become decimal(18,6); a NaN wind or solar value becomes NULL.
+    """
+    def measure(c):
+        v = F.col(c).cast("double")
+        return F.when(F.isnan(v), F.lit(None)).otherwise(v).cast(schemas.MEASURE).alias(c)
+    return df.select(F.col("bucket").alias("ts"), F.lit(region).alias("region"),
+                     *[measure(c) for c in ["load_mw", "capacity_mw", "wind_mw", "solar_mw"]])
+
+
 def grid_rows(spark: SparkSession, load: DataFrame, fuel: DataFrame, hours: int = 24,
-              region: str = schemas.DEFAULT_REGION) -> DataFrame:
+              region: str = schemas.DEFAULT_REGION, tz: str = "UTC") -> DataFrame:
     """Feeds to candidate grid_conditions rows (before the idempotent load).
 
-    Capacity comes from each day's resampled peak, taken before the match
-    and the cutoff; buckets with no load are dropped after the cutoff.
+    Capacity comes from each day's resampled peak (days in ``tz``), taken
+    before the match and the cutoff; buckets with no load are dropped after
+    the cutoff. Measures stay doubles here; ``conform_grid_rows`` stores them.
     """
     load_5 = resample_load(spark, load)
     fuel_5 = resample_fuel(spark, fuel)
-    capacity = peak_capacity(load_5)
+    capacity = peak_capacity(load_5, tz)
     matched = trailing_window(align_feeds(load_5, fuel_5), "bucket", hours)
     return (matched.where(F.col("load_mw").isNotNull())
-            .withColumn("day", utc_date("bucket"))
+            .withColumn("day", local_date("bucket", tz))
             .join(F.broadcast(capacity.select("day", "capacity_mw")), "day", "left")
             .select(F.col("bucket").alias("ts"), F.lit(region).alias("region"), "load_mw",
                     "capacity_mw", "wind_mw", "solar_mw"))
 
 
-def to_stored(df: DataFrame, measures: list[str], load_ts: dt.datetime) -> DataFrame:
-    """Cast measures to decimal(18,6) and set ``ingested_at`` to the load time."""
-    out = df
-    for m in measures:
-        out = out.withColumn(m, F.col(m).cast(schemas.MEASURE))
-    return sinks.apply_defaults(out, {}, load_ts)
-
-
 def _load_time() -> dt.datetime:
     """The load time, an aware UTC instant at whole microseconds."""
     return dt.datetime.now(dt.timezone.utc)
@@ -112,15 +128,18 @@ def _micros(stamp: dt.datetime) -> int:
 
 
 def load_grid(spark: SparkSession, load: DataFrame, fuel: DataFrame, target: str,
-              existing: DataFrame | None = None, hours: int = 24) -> tuple[int, dt.datetime]:
+              existing: DataFrame | None = None, hours: int = 24,
+              tz: str = "UTC") -> tuple[int, dt.datetime]:
     """Append new ERCOT rows from the feeds to the stored grid table at ``target``.
 
     ``existing`` is the stored table when it spans more than ``target``.
     Returns rows written and the load time stamped on them.
     """
     stamp = _load_time()
-    rows = to_stored(grid_rows(spark, load, fuel, hours),
-                     ["load_mw", "capacity_mw", "wind_mw", "solar_mw"], stamp)
+    rows = sinks.apply_defaults(
+        conform_grid_rows(grid_rows(spark, load, fuel, hours, tz=tz).withColumnRenamed("ts", "bucket")),
+        "grid_conditions", stamp)
+    sinks.enforce_required(rows, "grid_conditions")
     written = sinks.insert_if_absent(spark, rows, target, schemas.KEYS["grid_conditions"],
                                      ["ts"], existing)
     return written, stamp
@@ -139,8 +158,11 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
                  existing: DataFrame | None = None) -> tuple[int, dt.datetime]:
     """Append weather rows whose (ts, city) is not stored yet; returns rows and load time."""
     stamp = _load_time()
-    rows = to_stored(weather_rows(payloads).drop("fetched_at", "payload_id"),
-                     ["temperature_c", "humidity_pct", "wind_speed_kmh"], stamp)
+    measures = ["temperature_c", "humidity_pct", "wind_speed_kmh"]
+    rows = sinks.apply_defaults(
+        weather_rows(payloads).select("ts", "city", *[F.col(m).cast(schemas.MEASURE).alias(m) for m in measures]),
+        "weather", stamp)
+    sinks.enforce_required(rows, "weather")
     written = sinks.insert_if_absent(spark, rows, target, schemas.KEYS["weather"], ["ts"], existing)
     return written, stamp
 

@@ -19,7 +19,7 @@ from gridspark.functions import (
     surrogate_key,
     time_bucket,
 )
-from gridspark.operators.timeseries import DEFAULT_SLICE, forward_window_mean, pair_outages
+from gridspark.operators.timeseries import DEFAULT_SLICE, forward_window_avg, pair_outages
 from gridspark.plans import staging
 from gridspark.session import warehouse_dir
 from gridspark.sources import sinks, tables
@@ -53,7 +53,7 @@ def grid_strain_index(stg_grid: DataFrame, stg_weather: DataFrame) -> DataFrame:
     subquery.
     """
     strain = strain_rollup(stg_grid)
-    temps = forward_window_mean(stg_weather, "ts", "temperature_c", "1 hour", "5 minutes", "temp")
+    temps = forward_window_avg(stg_weather, "ts", "temperature_c", "1 hour", "5 minutes", "temp")
     return (strain.join(temps, strain.bucket == temps.start, "left")
             .select("bucket", "load_mw", "strain_ratio", "strain_level",
                     as_double("temp").alias("statewide_temp_c")))
@@ -75,16 +75,23 @@ def hourly_weather(stg_weather: DataFrame) -> DataFrame:
             .agg(F.avg("temperature_c").alias("avg_temp_c")))
 
 
+def join_hourly_weather(demand: DataFrame, weather: DataFrame) -> DataFrame:
+    """Left join of hourly demand to the same city's weather in [hour, hour + 1 hour).
+
+    Weather is averaged per (hour, city) first; several weather rows in an
+    hour would repeat every reading equally, so the means are the same as
+    joining row by row. Hours without weather keep a NULL temperature.
+    """
+    return demand.join(hourly_weather(weather), ["hour", "city"], "left")
+
+
 def demand_weather(stg_telemetry: DataFrame, stg_weather: DataFrame) -> DataFrame:
     """Hourly demand per city beside that city's mean temperature in the hour.
 
-    Both sides are aggregated to (hour, city) before the left join, which
-    gives the same means as joining every reading to every weather row of
-    its hour, at a fraction of the rows. Hours without weather are kept.
+    Both sides are aggregated to (hour, city) before the left join, at a
+    fraction of the rows of joining every reading. Hours without weather are kept.
     """
-    demand = hourly_demand(stg_telemetry)
-    temps = hourly_weather(stg_weather)
-    return (demand.join(temps, ["hour", "city"], "left")
+    return (join_hourly_weather(hourly_demand(stg_telemetry), stg_weather)
             .select("hour", "city",
                     surrogate_key("hour", "city").alias("demand_weather_id"),
                     as_double("avg_power_kw").alias("avg_power_kw"),
@@ -93,6 +100,12 @@ def demand_weather(stg_telemetry: DataFrame, stg_weather: DataFrame) -> DataFram
 
 # --------------------------------------------------------------- meter health
 
+def events_of_type(events: DataFrame, kind: str, out: str | None = None) -> DataFrame:
+    """Events typed exactly ``kind`` (no case folding), as meter_id and their time."""
+    return events.where(F.col("event_type") == kind).select(
+        "meter_id", F.col("ts").alias(out or f"{kind}_ts"))
+
+
 def reading_stats(stg_telemetry: DataFrame) -> DataFrame:
     """Readings (repeats counted), first and last time per meter."""
     return stg_telemetry.groupBy("meter_id").agg(
@@ -109,6 +122,11 @@ def outage_totals(pairs: DataFrame) -> DataFrame:
                  F.sum(elapsed_micros("offline_ts", "recovered_ts")).alias("offline_us")))
 
 
+def attach_outage_totals(stats: DataFrame, totals: DataFrame) -> DataFrame:
+    """Left join of per-meter reading statistics to outage totals (missing: none)."""
+    return stats.join(totals, "meter_id", "left")
+
+
 def meter_health(stg_telemetry: DataFrame, stg_events: DataFrame,
                  interval_s: int = schemas.TELEMETRY_INTERVAL_S,
                  width: str = DEFAULT_SLICE) -> DataFrame:
@@ -119,9 +137,8 @@ def meter_health(stg_telemetry: DataFrame, stg_events: DataFrame,
     decimals until output. Open outages and other event types are ignored;
     meters with events only have no row.
     """
-    stats = reading_stats(stg_telemetry)
-    totals = outage_totals(pair_outages(stg_events, width))
-    joined = stats.join(totals, "meter_id", "left")
+    joined = attach_outage_totals(reading_stats(stg_telemetry),
+                                  outage_totals(pair_outages(stg_events, width)))
     expected = expected_readings(elapsed_micros("first_seen", "last_seen"), "offline_us", interval_s)
     return (joined
             .withColumn("_expected", expected)

@@ -10,6 +10,7 @@ from gridspark.operators.joins import broadcast_if_small
 from gridspark.session import reliable_checkpoint
 from gridspark.operators.timeseries import DEFAULT_SLICE, outage_log
 from gridspark.operators.quality import check_offline_telemetry
+from gridspark.plans.marts import events_of_type
 from gridspark.sources import tables
 
 
@@ -77,8 +78,7 @@ def daily_outage_summary(spark: SparkSession, root: str) -> DataFrame:
 def fault_rates(telemetry: DataFrame, events: DataFrame) -> DataFrame:
     """Voltage-anomaly faults per thousand readings, per meter with readings."""
     readings = telemetry.groupBy("meter_id").agg(F.count(F.lit(1)).alias("readings"))
-    faults = (events.where(F.col("event_type") == "fault")
-              .groupBy("meter_id").agg(F.count(F.lit(1)).alias("faults")))
+    faults = events_of_type(events, "fault").groupBy("meter_id").agg(F.count(F.lit(1)).alias("faults"))
     return (readings.join(faults, "meter_id", "left")
             .withColumn("faults", F.coalesce("faults", F.lit(0)).cast("long"))
             .withColumn("faults_per_1000", F.col("faults") * F.lit(1000.0) / F.col("readings")))

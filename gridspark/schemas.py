@@ -95,6 +95,9 @@ REQUIRED = {
 # Region written by the grid-feed ingest.
 DEFAULT_REGION = "ERCOT"
 
+# Column defaults of the stored tables (besides ingested_at, the load time).
+DEFAULTS = {"grid_conditions": {"region": DEFAULT_REGION}}
+
 # Event types the staging check accepts, and the three strain levels.
 EVENT_TYPES = ["online", "offline", "fault"]
 STRAIN_LEVELS = ["NORMAL", "ELEVATED", "CRITICAL"]

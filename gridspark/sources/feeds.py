@@ -35,10 +35,34 @@ def read_grid_feeds(spark: SparkSession, load_path: str, fuel_path: str,
     return load, fuel
 
 
-def read_weather_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed weather documents: payload_id, city, fetched_at, body (Parquet)."""
+def read_weather_payloads(spark: SparkSession, path: str,
+                          cities: DataFrame | None = None) -> DataFrame:
+    """Landed weather documents: payload_id, city, fetched_at, body (Parquet).
+
+    With ``cities`` (the lookup of city, lat, lon) only documents of known
+    cities are kept, tagged with their coordinates.
+    """
+    use_utc(spark)
+    docs = spark.read.parquet(path)
+    return docs if cities is None else docs.join(F.broadcast(cities), "city", "inner")
+
+
+def read_weather_documents(spark: SparkSession, folder: str,
+                           cities: DataFrame | None = None) -> DataFrame:
+    """Raw JSON documents landed as one file each under ``city=<name>/`` folders.
+
+    Each file is one document (``wholetext``); the folder names the city,
+    the file's modification time is its fetch time and a hash of its path
+    its id. Returns the same columns as ``read_weather_payloads``.
+    """
     use_utc(spark)
-    return spark.read.parquet(path)
+    raw = spark.read.option("wholetext", "true").text(folder)
+    docs = raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+        F.col("city").cast("string").alias("city"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"))
+    return docs if cities is None else docs.join(F.broadcast(cities), "city", "inner")
 
 
 def unpack_hourly(payloads: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridspark import schemas
 from gridspark.functions import utc_date
 
 
@@ -83,17 +84,25 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, target: str, keys: l
     return append_rows(new_rows, target)
 
 
-def apply_defaults(df: DataFrame, defaults: dict[str, object], load_ts=None) -> DataFrame:
-    """Fill omitted columns with their defaults and set ``ingested_at`` to the load time.
-
-    An explicit NULL in a present column is kept.
+def apply_defaults(df: DataFrame, table: str, load_ts=None) -> DataFrame:
+    """Shape a batch as the stored ``table``: omitted columns get their default
+    (``region`` its default region, anything else NULL), ``ingested_at`` is
+    the load time, and columns follow the table's order and types. An
+    explicit NULL in a present column is kept.
     """
-    out = df
-    for name, value in defaults.items():
-        if name not in out.columns:
-            out = out.withColumn(name, F.lit(value))
+    schema = schemas.RAW_SCHEMAS[table]
     stamp = F.lit(load_ts) if load_ts is not None else F.current_timestamp()
-    return out.withColumn("ingested_at", stamp.cast("timestamp"))
+    cols = []
+    for field in schema.fields:
+        if field.name == "ingested_at":
+            cols.append(stamp.cast("timestamp").alias("ingested_at"))
+        elif field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in schemas.DEFAULTS.get(table, {}):
+            cols.append(F.lit(schemas.DEFAULTS[table][field.name]).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
 
 
 def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
@@ -102,8 +111,12 @@ def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in columns}
 
 
-def enforce_required(df: DataFrame, required: list[str]) -> dict[str, int]:
-    """Raise if any required column holds a NULL; returns the per-column counts."""
+def enforce_required(df: DataFrame, table: str) -> dict[str, int]:
+    """Reject the whole batch (raise) if a NOT NULL column of ``table`` holds a NULL.
+
+    Returns the per-column NULL counts, computed in one aggregate pass.
+    """
+    required = schemas.REQUIRED[table]
     counts = null_counts(df, required)
     bad = {c: n for c, n in counts.items() if n}
     if bad:
@@ -131,3 +144,18 @@ def write_time_partitioned(df: DataFrame, target: str, ts: str = "ts",
 def publish(df: DataFrame, target: str) -> None:
     """Replace a mart in full."""
     df.write.mode("overwrite").parquet(target)
+
+
+def publish_models(models: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Expose staging models as temporary views and replace marts in full under ``root``.
+
+    Returns where each mart was written.
+    """
+    written = {}
+    for name, df in models.items():
+        if name.startswith("stg_"):
+            df.createOrReplaceTempView(name)
+        else:
+            written[name] = f"{root.rstrip('/')}/{name}"
+            publish(df, written[name])
+    return written

@@ -28,26 +28,31 @@ def _landing(root: str, table: str) -> tuple[str, str]:
 
 # ------------------------------------------------------------- meter ingest
 
+def stream_ingest(spark: SparkSession, source: str, table: str, target: str, checkpoint: str,
+                  interval_s: int = 5, once: bool = False, name_glob: str | None = None):
+    """Append files of ``table`` arriving in ``source`` to the Parquet table ``target``.
+
+    The file sink commits each micro-batch in its metadata log and the
+    checkpoint records the input files taken, so restarts neither drop nor
+    duplicate rows. No watermark: late rows are appended like any other.
+    """
+    stream = stream_source(spark, source, schemas.RAW_SCHEMAS[table], name_glob)
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", target).option("checkpointLocation", checkpoint))
+    return with_trigger(writer, once, interval_s).start()
+
+
 def start_meter_ingest(spark: SparkSession, telemetry_src: str, events_src: str,
                        telemetry_target: str, events_target: str, checkpoint: str,
                        once: bool = True, interval_s: int = 5,
                        telemetry_glob: str | None = None, events_glob: str | None = None):
-    """Append arriving readings and events to their own tables, one query each.
-
-    The Parquet file sink commits each micro-batch in its metadata log, and
-    the checkpoint records the input files taken, so restarts neither drop
-    nor duplicate rows.
-    """
-    queries = []
-    for src, glob, schema, target, name in (
-        (telemetry_src, telemetry_glob, schemas.METER_TELEMETRY, telemetry_target, "telemetry"),
-        (events_src, events_glob, schemas.METER_EVENTS, events_target, "events"),
-    ):
-        stream = stream_source(spark, src, schema, glob)
-        writer = (stream.writeStream.format("parquet").outputMode("append")
-                  .option("path", target).option("checkpointLocation", f"{checkpoint}/{name}"))
-        queries.append(with_trigger(writer, once, interval_s).start())
-    return queries
+    """Append arriving readings and events to their own tables, one query each."""
+    return [
+        stream_ingest(spark, telemetry_src, "meter_telemetry", telemetry_target,
+                      f"{checkpoint}/telemetry", interval_s, once, telemetry_glob),
+        stream_ingest(spark, events_src, "meter_events", events_target,
+                      f"{checkpoint}/events", interval_s, once, events_glob),
+    ]
 
 
 def stream_meter_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -110,15 +115,23 @@ def status_updates(events: DataFrame) -> DataFrame:
     return events.groupBy("meter_id").agg(latest.alias("_latest"))
 
 
+def meter_status(updates: DataFrame) -> DataFrame:
+    """Shape running status updates: online flag and the time of the deciding event.
+
+    A meter with only other event types is online with a NULL time.
+    """
+    return updates.select("meter_id",
+                          (F.coalesce(F.col("_latest.offline"), F.lit(0)) == 0).alias("online"),
+                          F.col("_latest.ts").alias("status_ts"))
+
+
 def start_meter_status(spark: SparkSession, events_src: str, target: str, checkpoint: str,
                        once: bool = True, interval_s: int = 5, events_glob: str | None = None):
     """Keep one status row per meter current; state holds one row per meter."""
     log = KeyedLog(target, ["meter_id"])
     updates = status_updates(stream_source(spark, events_src, schemas.METER_EVENTS, events_glob))
     def shaped(df: DataFrame, batch_id: int) -> None:
-        log.write(df.select("meter_id",
-                            (F.coalesce(F.col("_latest.offline"), F.lit(0)) == 0).alias("online"),
-                            F.col("_latest.ts").alias("status_ts")), batch_id)
+        log.write(meter_status(df), batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(shaped)
               .option("checkpointLocation", checkpoint))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridspark.plans import ingest
 from gridspark.session import run_dir
-from gridspark.sources import feeds
+from gridspark.sources import feeds, sinks
 from tests import fixtures as fx
 
 
@@ -57,3 +57,35 @@ def test_refresh_ingest_twice_over_the_same_input(spark, data_root):
     assert first["grid_conditions"] > 0 and first["weather"] > 0
     assert second == {"grid_conditions": 0, "weather": 0}
     assert first["grid_conditions"] == ingest.ingest_grid(spark, root).count()
+
+
+def test_documents_from_city_folders_and_defaults(spark):
+    folder = run_dir(spark, "test-docs")
+    for city, temp in (("Austin", 30.5), ("Dallas", 28.0)):
+        os.makedirs(f"{folder}/city={city}")
+        with open(f"{folder}/city={city}/doc-1.json", "w") as fh:
+            fh.write('{"hourly": {"time": ["2024-07-01T12:00"], "temperature_2m": [%s],'
+                     ' "relative_humidity_2m": [50], "wind_speed_10m": [3.5]}}' % temp)
+    cities = spark.createDataFrame([("Austin", 30.27, -97.74)], "city string, lat double, lon double")
+    docs = feeds.read_weather_documents(spark, folder, cities)
+    rows = feeds.unpack_hourly(docs).collect()
+    assert [(r["city"], r["temperature_c"]) for r in rows] == [("Austin", 30.5)]
+    shaped = sinks.apply_defaults(
+        spark.createDataFrame([(fx.at("12:00:00"), 1.0)], "ts timestamp, load_mw double"), "grid_conditions")
+    row = shaped.collect()[0]
+    assert shaped.columns == ["ts", "region", "load_mw", "capacity_mw", "wind_mw", "solar_mw", "ingested_at"]
+    assert row["region"] == "ERCOT" and row["capacity_mw"] is None and row["ingested_at"] is not None
+
+
+def test_nan_measures_are_stored_as_null(spark):
+    df = spark.createDataFrame([(fx.at("12:00:00"), 1.0, 2.0, float("nan"), 3.0)],
+                               "bucket timestamp, load_mw double, capacity_mw double, wind_mw double, solar_mw double")
+    row = ingest.conform_grid_rows(df).collect()[0]
+    assert row["region"] == "ERCOT" and row["wind_mw"] is None and float(row["solar_mw"]) == 3.0
+
+
+def test_batch_with_null_required_column_is_rejected(spark):
+    # made-up rejected batch for the test: a grid row without a load
+    bad = spark.createDataFrame([(fx.at("12:00:00"), "ERCOT", None)], "ts timestamp, region string, load_mw double")
+    with pytest.raises(ValueError):
+        sinks.enforce_required(bad, "grid_conditions")
