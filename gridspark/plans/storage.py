@@ -94,16 +94,25 @@ def _batch_of(df: DataFrame) -> DataFrame:
         F.date_format(F.col("ingested_at"), "yyyy-MM-dd"), F.lit("unknown")))
 
 
+def _in_batch(df: DataFrame, batch_id: str) -> DataFrame:
+    """Rows of one landing-day batch, as a range filter Parquet can push down."""
+    if batch_id == "unknown":
+        return df.where(F.col("ingested_at").isNull())
+    day = F.to_timestamp(F.lit(batch_id))
+    return df.where((F.col("ingested_at") >= day) & (F.col("ingested_at") < day + F.expr("INTERVAL 1 DAY")))
+
+
 class HealthStore:
     """Per-meter health kept up to date batch by batch.
 
-    State lives under ``path``: per version, mergeable reading statistics per
-    meter, recovered outage totals per meter and the published health table;
-    and an append-only log of the offline/online events seen so far. Each merge
+    State lives under ``path``: per version, one row per meter with the
+    mergeable reading statistics (count, first and last reading) and the
+    recovered outage totals, plus the published health table; and an
+    append-only log of the offline/online events seen so far. Each merge
     writes a new version and records its batch id, so merging a batch again
     is a no-op. Reading statistics merge by sum/min/max; outage totals are
-    recomputed only for meters with new events, from all their events, so
-    an online arriving in a later batch closes an earlier outage.
+    recomputed only for meters with new events, from all their events, so an
+    online arriving in a later batch closes an earlier outage.
     """
 
     def __init__(self, spark: SparkSession, path: str,
@@ -111,24 +120,23 @@ class HealthStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.interval_s = interval_s
+        self._log = None
 
-    def _log(self) -> DataFrame | None:
-        p = f"{self.path}/batches"
-        return self.spark.read.parquet(p) if sinks.table_exists(self.spark, p) else None
+    def _commits(self) -> list[tuple[str, int]]:
+        if self._log is None:
+            p = f"{self.path}/batches"
+            self._log = ([] if not sinks.table_exists(self.spark, p) else
+                         [(r["batch_id"], r["version"]) for r in self.spark.read.parquet(p).collect()])
+        return self._log
 
     def merged(self) -> list[str]:
-        log = self._log()
-        return [] if log is None else [r["batch_id"] for r in log.select("batch_id").collect()]
+        return [b for b, _ in sorted(self._commits(), key=lambda c: c[1])]
 
     def version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        return int(log.agg(F.max("version")).first()[0])
+        return max((v for _, v in self._commits()), default=0)
 
     def _state(self, name: str, version: int) -> DataFrame | None:
-        p = f"{self.path}/v{version}/{name}"
-        return self.spark.read.parquet(p) if version and sinks.table_exists(self.spark, p) else None
+        return self.spark.read.parquet(f"{self.path}/v{version}/{name}") if version else None
 
     def health(self) -> DataFrame | None:
         return self._state("health", self.version())
@@ -141,15 +149,6 @@ class HealthStore:
         new = old + 1
         out = f"{self.path}/v{new}"
 
-        stats = marts.reading_stats(readings)
-        prev = self._state("readings", old)
-        if prev is not None:
-            stats = (prev.unionByName(stats).groupBy("meter_id")
-                     .agg(F.sum("readings_count").alias("readings_count"),
-                          F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
-        stats.write.parquet(f"{out}/readings")
-        stats = self.spark.read.parquet(f"{out}/readings")
-
         # Events are an append-only log, one folder per version; a retried
         # merge overwrites its own folder.
         fresh = (events.where(F.col("event_type").isin("offline", "online"))
@@ -158,25 +157,45 @@ class HealthStore:
         fresh = self.spark.read.parquet(f"{self.path}/events/_v={new}")
         all_events = (self.spark.read.parquet(f"{self.path}/events")
                       .where(F.col("_v") <= new).drop("_v"))
-
         touched = fresh.select("meter_id").distinct()
-        totals_new = marts.outage_totals(pair_outages(all_events.join(touched, "meter_id", "left_semi")))
-        prev_totals = self._state("totals", old)
-        totals = totals_new if prev_totals is None else (
-            prev_totals.join(touched, "meter_id", "left_anti").unionByName(totals_new))
-        totals.write.parquet(f"{out}/totals")
-        totals = self.spark.read.parquet(f"{out}/totals")
-
-        self._publish(stats, totals).write.parquet(f"{out}/health")
+        totals = marts.outage_totals(pair_outages(all_events.join(touched, "meter_id", "left_semi")))
+
+        stats = marts.reading_stats(readings).select(
+            "meter_id", "readings_count", "first_seen", "last_seen",
+            F.lit(None).cast("long").alias("offline_events_count"),
+            F.lit(None).cast("long").alias("offline_us"))
+        prev = self._state("state", old)
+        if prev is not None:
+            # Totals of touched meters are replaced below, so drop the old ones.
+            prev = (prev.join(touched.withColumn("_t", F.lit(True)), "meter_id", "left")
+                    .withColumn("offline_events_count",
+                                F.when(F.col("_t"), None).otherwise(F.col("offline_events_count")))
+                    .withColumn("offline_us", F.when(F.col("_t"), None).otherwise(F.col("offline_us")))
+                    .drop("_t"))
+            stats = prev.unionByName(stats)
+        fresh_totals = totals.select(
+            "meter_id", F.lit(0).cast("long").alias("readings_count"),
+            F.lit(None).cast("timestamp").alias("first_seen"), F.lit(None).cast("timestamp").alias("last_seen"),
+            F.col("offline_events_count").cast("long"), F.col("offline_us").cast("long"))
+        state = (stats.unionByName(fresh_totals).groupBy("meter_id")
+                 .agg(F.sum("readings_count").alias("readings_count"),
+                      F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                      F.max("offline_events_count").alias("offline_events_count"),
+                      F.max("offline_us").alias("offline_us")))
+        state.write.mode("overwrite").parquet(f"{out}/state")
+        state = self.spark.read.parquet(f"{out}/state")
+        self._publish(state).write.mode("overwrite").parquet(f"{out}/health")
         (self.spark.createDataFrame([(batch_id, new)], "batch_id string, version long")
          .write.mode("append").parquet(f"{self.path}/batches"))
+        self._log = self._commits() + [(batch_id, new)]
         return True
 
-    def _publish(self, stats: DataFrame, totals: DataFrame) -> DataFrame:
-        joined = stats.join(totals, "meter_id", "left")
+    def _publish(self, state: DataFrame) -> DataFrame:
+        """Health rows for meters with readings, from the merged state."""
         expected = expected_readings(elapsed_micros("first_seen", "last_seen"), "offline_us",
                                      self.interval_s)
-        return (joined.withColumn("_expected", expected)
+        return (state.where(F.col("readings_count") > 0)
+                .withColumn("_expected", expected)
                 .select("meter_id", F.col("readings_count").cast("long").alias("readings_count"),
                         "last_seen",
                         F.coalesce("offline_events_count", F.lit(0)).cast("long").alias("offline_events_count"),
@@ -200,7 +219,8 @@ def upsert_meter_health(spark: SparkSession, root: str, store: str | None = None
     events = _batch_of(tables.meter_events(spark, root))
     ids = sorted({r["_batch"] for r in readings.select("_batch").union(events.select("_batch"))
                   .distinct().collect()}, key=lambda b: (b == "unknown", b))
+    raw_readings = tables.meter_telemetry(spark, root)
+    raw_events = tables.meter_events(spark, root)
     for batch_id in ids:
-        health.merge(batch_id, readings.where(F.col("_batch") == batch_id).drop("_batch"),
-                     events.where(F.col("_batch") == batch_id).drop("_batch"))
+        health.merge(batch_id, _in_batch(raw_readings, batch_id), _in_batch(raw_events, batch_id))
     return health.health()
