@@ -95,6 +95,7 @@ def strain_forecast(spark: SparkSession, index: DataFrame, telemetry: DataFrame,
     change = F.coalesce(F.col("b0"), F.lit(0.0))
     for i, f in enumerate(FEATURES, start=1):
         change = change + F.coalesce(F.col(f"b{i}"), F.lit(0.0)) * F.col(f)
+    # At most 24 rows, one per hour of day.
     return (rows.join(F.broadcast(coefs), "hour_of_day", "left")
             .withColumn("predicted_ratio", F.col("ratio") + change)
             .select("bucket", shift_time("bucket", horizon_s).alias("target_bucket"),

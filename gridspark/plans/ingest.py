@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, NumericType, StringType, StructField, St
 
 from gridspark import schemas
 from gridspark.functions import utc_date
+from gridspark.operators.joins import broadcast_if_small
 from gridspark.operators.timeseries import resample_mean
 from gridspark.session import run_dir, use_utc
 from gridspark.sources import feeds, sinks, tables
@@ -112,7 +113,7 @@ def grid_rows(spark: SparkSession, load: DataFrame, fuel: DataFrame, hours: int
     matched = trailing_window(align_feeds(load_5, fuel_5), "bucket", hours)
     return (matched.where(F.col("load_mw").isNotNull())
             .withColumn("day", local_date("bucket", tz))
-            .join(F.broadcast(capacity.select("day", "capacity_mw")), "day", "left")
+            .join(broadcast_if_small(capacity.select("day", "capacity_mw")), "day", "left")
             .select(F.col("bucket").alias("ts"), F.lit(region).alias("region"), "load_mw",
                     "capacity_mw", "wind_mw", "solar_mw"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from gridspark.functions import parse_utc
+from gridspark.operators.joins import broadcast_if_small
 from gridspark.session import use_utc
 
 # The part of an hourly-weather document the ingest reads.
@@ -44,7 +45,7 @@ def read_weather_payloads(spark: SparkSession, path: str,
     """
     use_utc(spark)
     docs = spark.read.parquet(path)
-    return docs if cities is None else docs.join(F.broadcast(cities), "city", "inner")
+    return docs if cities is None else docs.join(broadcast_if_small(cities), "city", "inner")
 
 
 def read_weather_documents(spark: SparkSession, folder: str,
@@ -62,7 +63,7 @@ def read_weather_documents(spark: SparkSession, folder: str,
         F.col("city").cast("string").alias("city"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"))
-    return docs if cities is None else docs.join(F.broadcast(cities), "city", "inner")
+    return docs if cities is None else docs.join(broadcast_if_small(cities), "city", "inner")
 
 
 def unpack_hourly(payloads: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Plan shape: no nested-loop joins or Python evaluation in the marts, pruned scans."""
 
 import os
+import re
 
 import pytest
 
-from gridspark.plans import marts, reports
+from gridspark.plans import marts, meters, outages, reports
 
 
 def plan(df):
@@ -22,3 +23,20 @@ def test_no_nested_loops_or_python(spark, data_root, build):
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan(reports.voltage_excursions(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters" in text and "ingested_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("build", [meters.meter_sessions, outages.outage_pairs])
+def test_per_meter_windows_are_split_by_time_slice(spark, data_root, build):
+    """A meter id shared by many devices must not land whole in one window partition.
+
+    The rows are shuffled on (meter_id, slice); an exchange on meter_id
+    alone may only feed a small per-slice summary on a broadcast side.
+    """
+    lines = plan(build(spark, os.path.join(data_root, "sf0.001"))).split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    sliced = [line for line in lines if re.search(r"hashpartitioning\(meter_id#\d+, _slice", line)]
+    assert sliced
+    for i, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(meter_id#\d+, \d+\)", line):
+            above = [j for j in range(i) if "BroadcastExchange" in lines[j] and depth[j] < depth[i]]
+            assert above, line
