@@ -208,15 +208,19 @@ def blocking_checks(report_rows: list[dict]) -> dict[str, list[str]]:
 
 # ----------------------------------------------------------------------- jobs
 
-def _models(spark: SparkSession, root: str, materialize: bool) -> dict[str, DataFrame]:
-    """Staging frames plus the three marts; marts written once to a run folder
-    when ``materialize`` so every check reads them without recomputing."""
+def _models(spark: SparkSession, root: str, materialize: bool,
+            counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Staging frames plus the three marts. With ``materialize`` each mart is
+    written once to a run folder (its row count observed on the write), so
+    every check reads it without recomputing it."""
     frames = staging.staged(spark, root)
     built = marts.build_marts(frames)
     if materialize:
         scratch = run_dir(spark, "marts")
         for name, df in built.items():
-            df.write.parquet(f"{scratch}/{name}")
+            rows = sinks.append_rows(df, f"{scratch}/{name}")
+            if counts is not None:
+                counts[name] = rows
             built[name] = spark.read.parquet(f"{scratch}/{name}")
     return {**frames, **built}
 
@@ -275,8 +279,8 @@ def transform_models(spark: SparkSession, root: str) -> DataFrame:
     frames = staging.staged(spark, root)
     staging.expose_views(frames)
     staged_report = [r.asDict() for r in staging_checks(spark, frames).collect()]
-    built = _models(spark, root, materialize=True)
-    built = _only(built, MART_INPUTS)
+    counts: dict[str, int] = {}
+    built = _only(_models(spark, root, materialize=True, counts=counts), MART_INPUTS)
     mart_report = [r.asDict() for r in mart_checks(spark, built).collect()]
     report_rows = staged_report + mart_report
     report_target = f"{warehouse_dir(spark, root)}/quality_report"
@@ -286,7 +290,7 @@ def transform_models(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for mart in MART_INPUTS:
         candidate = built[mart]
-        n = candidate.count()
+        n = counts[mart]
         withheld = blocked[mart]
         if not withheld:
             sinks.publish(candidate, marts.mart_path(spark, root, mart))

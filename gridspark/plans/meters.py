@@ -69,12 +69,16 @@ def city_changes(telemetry: DataFrame) -> DataFrame:
     """Meters whose readings carry more than one exact city text.
 
     First and last city come from the earliest and latest reading; ties on
-    time take the smallest text. Both are struct minima, so partial aggregates.
+    time take the smallest text. Readings are first reduced by a hash
+    aggregate to one row per (meter, city) with its first and last time;
+    the struct minima that pick the cities then run over that small table.
     """
-    first = F.min(F.struct(F.col("ts"), F.col("city"))).alias("_first")
-    last = F.min(F.struct((-F.unix_micros("ts")).alias("_neg"), F.col("city"))).alias("_last")
-    return (telemetry.groupBy("meter_id")
-            .agg(F.count_distinct("city").alias("cities"), first, last)
+    per_city = telemetry.groupBy("meter_id", "city").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"))
+    first = F.min(F.struct(F.col("_first_ts"), F.col("city"))).alias("_first")
+    last = F.min(F.struct((-F.unix_micros("_last_ts")).alias("_neg"), F.col("city"))).alias("_last")
+    return (per_city.groupBy("meter_id")
+            .agg(F.count("city").alias("cities"), first, last)
             .where(F.col("cities") > 1)
             .select("meter_id", "cities", F.col("_first.city").alias("first_city"),
                     F.col("_last.city").alias("last_city")))
