@@ -11,8 +11,6 @@ together through a small per-slice summary (one row per key and slice).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -207,7 +205,3 @@ def latest_per_key(df: DataFrame, keys: list[str], ts: str, cols: list[str]) ->
     top = F.max(F.struct(F.col(ts).alias("_t"), *[F.col(c) for c in cols])).alias("_top")
     return df.groupBy(*keys).agg(top).select(
         *keys, F.col("_top._t").alias("latest_ts"), *[F.col(f"_top.{c}").alias(c) for c in cols])
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

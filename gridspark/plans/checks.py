@@ -287,14 +287,9 @@ def transform_models(spark: SparkSession, root: str) -> DataFrame:
     (spark.createDataFrame(report_rows, REPORT_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(report_target))
     blocked = blocking_checks(report_rows)
-    out = []
-    for mart in MART_INPUTS:
-        candidate = built[mart]
-        n = counts[mart]
-        withheld = blocked[mart]
-        if not withheld:
-            sinks.publish(candidate, marts.mart_path(spark, root, mart))
-        out.append((mart, n, not withheld, ",".join(withheld)))
+    published = {m: built[m] for m in MART_INPUTS if not blocked[m]}
+    sinks.publish_models({**frames, **published}, marts.mart_path(spark, root, "").rstrip("/"))
+    out = [(mart, counts[mart], not blocked[mart], ",".join(blocked[mart])) for mart in MART_INPUTS]
     schema = StructType([StructField("mart", StringType()), StructField("rows", LongType()),
                          StructField("published", BooleanType()),
                          StructField("withheld_by", StringType())])
