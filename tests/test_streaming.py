@@ -122,3 +122,14 @@ def test_enrich_and_status_over_the_landed_tables(spark, small):
     same_rows(enriched, want, ["ts", "meter_id", "city", "power_kw", "voltage_v", "temp_c"])
     status = jobs.stream_meter_status(spark, small)
     assert status.count() == tables.meter_events(spark, small).select("meter_id").distinct().count()
+
+
+def test_keyed_log_compaction_keeps_the_current_table(spark):
+    log = KeyedLog(f"{run_dir(spark, 'test-log')}/t", ["k"])
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log.write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(map(tuple, log.current(spark).collect()))
+    assert log.compact(spark) == 1
+    log.write(spark.createDataFrame([("b", 3)], "k string, v long"), 2)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 2), ("b", 3)]
+    assert before == [("a", 2), ("b", 1)]
