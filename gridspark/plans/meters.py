@@ -118,7 +118,9 @@ def power_anomalies(telemetry: DataFrame, threshold: float = 4.0) -> DataFrame:
     p = F.col("power_kw").cast("double")
     stats = telemetry.groupBy("meter_id").agg(
         as_double(F.avg("power_kw")).alias("meter_mean"), F.stddev_pop(p).alias("meter_sd"))
-    stats = stats.where(F.col("meter_sd") > 0)
+    # One row per meter: materialized once so the size check does not
+    # re-aggregate the readings.
+    stats = reliable_checkpoint(stats.where(F.col("meter_sd") > 0))
     joined = telemetry.select("ts", "meter_id", "power_kw").join(broadcast_if_small(stats), "meter_id")
     dev = p - F.col("meter_mean")
     return (joined.where(F.abs(dev) > F.lit(threshold) * F.col("meter_sd"))
