@@ -40,3 +40,9 @@ def test_per_meter_windows_are_split_by_time_slice(spark, data_root, build):
         if re.search(r"Exchange hashpartitioning\(meter_id#\d+, \d+\)", line):
             above = [j for j in range(i) if "BroadcastExchange" in lines[j] and depth[j] < depth[i]]
             assert above, line
+
+
+def test_every_job_name_resolves():
+    from gridspark.jobs import JOBS, job
+    assert len(JOBS) == len(set(JOBS))
+    assert all(callable(job(name)) for name in JOBS)
