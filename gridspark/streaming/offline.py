@@ -10,12 +10,16 @@ streaming join (which can only add rows):
 * the current flagged rows.
 
 For each micro-batch, windows are recomputed only for meters with new
-events; windows that disappeared or changed drop their flagged rows,
+events; windows that disappeared or changed are recorded as removed,
 windows that are new or changed are joined to the logged readings of
 their meter and time range, and the batch's new readings are joined to
-the unchanged windows. Every state version is written to its own folder
-and committed last, so a retried batch rewrites the same folders and a
-restart resumes from the last committed version.
+the unchanged windows. Flagged rows and removed windows are append-only
+logs, one folder per micro-batch, so a batch writes only what changed.
+Because events are only ever added, a window that changed can never
+return, so the current flags are the logged rows of windows never
+removed. Every batch's folders are written before its commit record, so a
+retried batch rewrites the same folders and a restart resumes from the
+last commit.
 """
 
 from __future__ import annotations
@@ -64,8 +68,15 @@ class OfflineFlags:
         return self.spark.read.parquet(f"{self.path}/v{batch_id}/{name}")
 
     def flagged(self) -> DataFrame:
+        """The current flags: logged rows of windows never removed, up to the last commit."""
         last = self._last_commit()
-        return self._read("flagged", None if last is None else last["batch_id"], FLAG_COLS).select(
+        if last is None:
+            return self.spark.createDataFrame([], FLAG_COLS)
+        upto = last["batch_id"]
+        rows = self.spark.read.parquet(f"{self.path}/flagged").where(F.col("_batch") <= upto).drop("_batch")
+        gone = (self.spark.read.parquet(f"{self.path}/removed").where(F.col("_batch") <= upto)
+                .drop("_batch"))
+        return rows.join(gone, _same_window(rows, gone), "left_anti").select(
             "ts", "meter_id", "city", "power_kw", "offline_ts", "recovered_ts")
 
     # merge step ----------------------------------------------------------
@@ -90,7 +101,6 @@ class OfflineFlags:
         max_us = max([v for v in (newest, known) if v is not None], default=None)
 
         windows_old = self._read("windows", prev_id, WINDOW_COLS)
-        flagged_old = self._read("flagged", prev_id, FLAG_COLS)
         touched = events.select("meter_id").distinct()
 
         logged_events = (spark.read.parquet(f"{self.path}/events")
@@ -101,15 +111,16 @@ class OfflineFlags:
         removed = old_touched.join(fresh, _same_window(old_touched, fresh), "left_anti")
         added = fresh.join(old_touched, _same_window(fresh, old_touched), "left_anti")
         windows = windows_old.join(touched, "meter_id", "left_anti").unionByName(fresh)
-        unchanged = windows.join(added, _same_window(windows, added), "left_anti")
 
         v = f"{self.path}/v{batch_id}"
         windows.write.mode("overwrite").parquet(f"{v}/windows")
+        windows = spark.read.parquet(f"{v}/windows")
+        removed.write.mode("overwrite").parquet(f"{self.path}/removed/_batch={batch_id}")
         added.write.mode("overwrite").parquet(f"{v}/added")
         added = spark.read.parquet(f"{v}/added")
+        unchanged = windows.join(added, _same_window(windows, added), "left_anti")
 
-        kept = flagged_old.join(removed, _same_window(flagged_old, removed), "left_anti")
-        parts = [kept]
+        parts = []
         if max_us is not None:
             earliest = added.agg(F.min(F.unix_micros("offline_ts"))).first()[0]
             if earliest is not None:
@@ -122,9 +133,9 @@ class OfflineFlags:
                                                    "recovered_ts", open_until_us=max_us))
             parts.append(readings_in_intervals(readings, unchanged, "meter_id", "ts", "offline_ts",
                                                "recovered_ts", open_until_us=max_us))
-        flagged = parts[0]
-        for p in parts[1:]:
-            flagged = flagged.unionByName(p.select(*flagged.columns))
-        flagged.write.mode("overwrite").parquet(f"{v}/flagged")
+        new_rows = spark.createDataFrame([], FLAG_COLS)
+        for p in parts:
+            new_rows = new_rows.unionByName(p.select(*new_rows.columns))
+        new_rows.write.mode("overwrite").parquet(f"{self.path}/flagged/_batch={batch_id}")
         (spark.createDataFrame([(batch_id, max_us)], "batch_id long, max_reading_us long")
          .write.mode("append").parquet(f"{self.path}/commits"))
