@@ -51,8 +51,8 @@ def reporting_intervals(telemetry: DataFrame) -> DataFrame:
     gaps = (previous_timestamp(telemetry, ["meter_id"], "ts", "prev_ts")
             .where(F.col("prev_ts").isNotNull())
             .select("meter_id", elapsed_micros("prev_ts", "ts").alias("gap_us")))
-    # The quantile passes read the gaps twice; materialize them once.
-    gaps = reliable_checkpoint(gaps)
+    # The gaps are read by two counting passes and recomputed for the second:
+    # a local re-shuffle costs less than writing every gap to shared storage.
     q = exact_quantiles(gaps, ["meter_id"], "gap_us", {"_median": 0.5}, with_stats=True)
     return q.select("meter_id", F.col("n").cast("long").alias("intervals"),
                     _seconds(F.col("sum") / F.col("n")).alias("mean_interval_s"),
