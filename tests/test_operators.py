@@ -14,6 +14,14 @@ from gridspark.operators.timeseries import pair_outages, previous_timestamp, ses
 BASE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
+def _at(seconds):
+    return BASE + dt.timedelta(seconds=seconds)
+
+
+def _naive(t):
+    return t.replace(tzinfo=None) if t else None
+
+
 def naive_pairs(events):
     events = [(m, t.replace(tzinfo=None), e) for m, t, e in events]
     offs = {(m, t) for m, t, e in events if e == "offline"}
@@ -82,3 +90,42 @@ def test_results_ignore_partitioning(spark):
     one = sorted(pair_outages(df.coalesce(1)).collect())
     many = sorted(pair_outages(df.repartition(7)).collect())
     assert one == many
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["M1", "M0000"]), st.integers(0, 300)), min_size=1, max_size=40),
+       st.lists(st.tuples(st.sampled_from(["M1", "M0000"]), st.integers(0, 300),
+                          st.one_of(st.none(), st.integers(1, 200))), max_size=8),
+       st.sampled_from(["1 minute", "10 minutes", "1 hour"]))
+def test_interval_join_matches_brute_force(spark, readings, windows, width):
+    from gridspark.operators.timeseries import readings_in_intervals
+    r = [(m, _at(20 * s)) for m, s in readings]
+    w = [(m, _at(20 * s), None if d is None else _at(20 * (s + d))) for m, s, d in windows]
+    rdf = spark.createDataFrame(r, "meter_id string, ts timestamp")
+    wdf = spark.createDataFrame(w or [("none", BASE, BASE)], "meter_id string, offline_ts timestamp, end_ts timestamp")
+    got = sorted((x["meter_id"], x["ts"], x["offline_ts"], x["end_ts"])
+                 for x in readings_in_intervals(rdf, wdf, width=width).collect())
+    want = sorted((m, _naive(t), _naive(o), _naive(e)) for m, t in r for wm, o, e in w
+                  if wm == m and t > o and (e is None or t < e))
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["Austin", "Dallas", "austin "]), st.integers(0, 400)),
+                min_size=1, max_size=30),
+       st.lists(st.tuples(st.sampled_from(["Austin", "Dallas"]), st.integers(0, 40)), max_size=12))
+def test_weather_asof_matches_brute_force(spark, readings, weather):
+    from decimal import Decimal
+
+    from gridspark.plans.reports import weather_asof
+    w = {(c, _at(6000 * s)): Decimal(s) for c, s in weather}
+    wdf = spark.createDataFrame([(c, t, v, v) for (c, t), v in w.items()] or [("none", BASE, None, None)],
+                                "city string, ts timestamp, temperature_c decimal(18,6), humidity_pct decimal(18,6)")
+    r = [(_at(600 * s), "M1", c, Decimal(1)) for c, s in readings]
+    rdf = spark.createDataFrame(r, "ts timestamp, meter_id string, city string, power_kw decimal(18,6)")
+    got = sorted((x["city"], x["ts"], x["weather_ts"]) for x in weather_asof(rdf, wdf).collect())
+    want = []
+    for t, _, c, _ in r:
+        prior = [wt for (wc, wt) in w if wc == c and wt <= t]
+        want.append((c, t.replace(tzinfo=None), max(prior).replace(tzinfo=None) if prior else None))
+    assert got == sorted(want)
