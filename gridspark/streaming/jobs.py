@@ -115,8 +115,8 @@ def status_updates(events: DataFrame) -> DataFrame:
     return events.groupBy("meter_id").agg(latest.alias("_latest"))
 
 
-def meter_status(updates: DataFrame) -> DataFrame:
-    """Shape running status updates: online flag and the time of the deciding event.
+def shape_status(updates: DataFrame) -> DataFrame:
+    """Online flag and the time of the deciding event from ``status_updates`` rows.
 
     A meter with only other event types is online with a NULL time.
     """
@@ -125,13 +125,22 @@ def meter_status(updates: DataFrame) -> DataFrame:
                           F.col("_latest.ts").alias("status_ts"))
 
 
+def meter_status(events: DataFrame) -> DataFrame:
+    """Current online state per meter from lifecycle events, batch or streaming.
+
+    Only exact 'offline' and 'online' count; the latest decides and an
+    offline wins a tie. Arrival order does not matter.
+    """
+    return shape_status(status_updates(events))
+
+
 def start_meter_status(spark: SparkSession, events_src: str, target: str, checkpoint: str,
                        once: bool = True, interval_s: int = 5, events_glob: str | None = None):
     """Keep one status row per meter current; state holds one row per meter."""
     log = KeyedLog(target, ["meter_id"])
     updates = status_updates(stream_source(spark, events_src, schemas.METER_EVENTS, events_glob))
     def shaped(df: DataFrame, batch_id: int) -> None:
-        log.write(meter_status(df), batch_id)
+        log.write(shape_status(df), batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(shaped)
               .option("checkpointLocation", checkpoint))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import expected_power_kw
 from gridspark.plans import checks, marts, reports, staging
-from gridspark.streaming.jobs import status_updates
+from gridspark.streaming.jobs import meter_status
 from tests import fixtures as fx
 
 
@@ -133,7 +133,6 @@ def test_latest_temperature_lookup_and_expected_demand(spark):
 
 
 def test_meter_status_from_events(spark):
-    status = rows_by(status_updates(fx.events(spark)).select(
-        "meter_id", (F.coalesce(F.col("_latest.offline"), F.lit(0)) == 0).alias("online")), "meter_id")
+    status = rows_by(meter_status(fx.events(spark)), "meter_id")
     assert not status["M0001"]["online"]
     assert all(status[m]["online"] for m in ["M0000", "M0003", "M0004", "M0009"])
