@@ -141,8 +141,7 @@ def load_grid(spark: SparkSession, load: DataFrame, fuel: DataFrame, target: str
         conform_grid_rows(grid_rows(spark, load, fuel, hours, tz=tz).withColumnRenamed("ts", "bucket")),
         "grid_conditions", stamp)
     sinks.enforce_required(rows, "grid_conditions")
-    written = sinks.insert_if_absent(spark, rows, target, schemas.KEYS["grid_conditions"],
-                                     ["ts"], existing)
+    written = sinks.insert_if_absent(rows, target, schemas.KEYS["grid_conditions"], ["ts"], existing)
     return written, stamp
 
 
@@ -164,7 +163,7 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
         weather_rows(payloads).select("ts", "city", *[F.col(m).cast(schemas.MEASURE).alias(m) for m in measures]),
         "weather", stamp)
     sinks.enforce_required(rows, "weather")
-    written = sinks.insert_if_absent(spark, rows, target, schemas.KEYS["weather"], ["ts"], existing)
+    written = sinks.insert_if_absent(rows, target, schemas.KEYS["weather"], ["ts"], existing)
     return written, stamp
 
 

@@ -68,15 +68,15 @@ def absent_rows(batch: DataFrame, existing: DataFrame | None, keys: list[str],
     return batch.join(known, keys, "left_anti")
 
 
-def insert_if_absent(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
-                     order_by: list[str], existing: DataFrame | None = None,
-                     ts: str = "ts") -> int:
+def insert_if_absent(batch: DataFrame, target: str, keys: list[str], order_by: list[str],
+                     existing: DataFrame | None = None, ts: str = "ts") -> int:
     """Idempotent load: append rows whose key is neither stored nor beaten in the batch.
 
     Within the batch the first row by ``order_by`` wins; stored rows are never
     updated. ``existing`` defaults to the target itself; pass a union when the
     stored table spans several folders. Returns rows written.
     """
+    spark = batch.sparkSession
     if existing is None and table_exists(spark, target):
         existing = spark.read.parquet(target)
     winners = first_per_key(batch, keys, order_by)
