@@ -24,3 +24,15 @@ def test_held_out_error_on_planted_relation(spark):
     err = max(abs(r["predicted_ratio"] - r["actual_ratio"]) for r in rows)
     persistence = max(abs(r["strain_ratio"] - r["actual_ratio"]) for r in rows)
     assert err < 0.05 * persistence, (err, persistence)
+
+
+def test_beats_persistence_on_held_out_buckets(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+    out = forecast.strain_forecast_next_hour(spark, os.path.join(data_root, "sf0.01")).where(
+        "NOT in_training AND actual_ratio IS NOT NULL AND strain_ratio IS NOT NULL")
+    r = out.select(F.count(F.lit(1)).alias("n"),
+                   F.avg(F.abs(F.col("predicted_ratio") - F.col("actual_ratio"))).alias("model"),
+                   F.avg(F.abs(F.col("strain_ratio") - F.col("actual_ratio"))).alias("persistence")).first()
+    assert r["n"] > 50 and r["model"] < r["persistence"]
