@@ -1,4 +1,4 @@
-"""Small hand-built tables with edge cases (times on 2024-07-01, UTC)."""
+"""Small hand-built tables with edge cases (times on 2024-07-01, UTC), made up for the tests."""
 
 from __future__ import annotations
 

@@ -25,6 +25,7 @@ def test_grid_rows_capacity_fuel_hole_and_load_hole(spark):
 
 
 def test_weather_document_stops_at_shortest_array(spark):
+    # made-up documents for the test: one complete, one cut off mid-text, one error object
     body = ('{"hourly": {"time": ["2024-07-01T12:00", "2024-07-01T13:00", "2024-07-01T14:00"],'
             ' "temperature_2m": [30.5, null, 33.0], "relative_humidity_2m": [60, 58, 55],'
             ' "wind_speed_10m": [10.0, 12.0]}}')
@@ -61,6 +62,7 @@ def test_refresh_ingest_twice_over_the_same_input(spark, data_root):
 
 def test_documents_from_city_folders_and_defaults(spark):
     folder = run_dir(spark, "test-docs")
+    # made-up documents for the test, one per city folder
     for city, temp in (("Austin", 30.5), ("Dallas", 28.0)):
         os.makedirs(f"{folder}/city={city}")
         with open(f"{folder}/city={city}/doc-1.json", "w") as fh:
