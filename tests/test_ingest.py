@@ -91,3 +91,13 @@ def test_batch_with_null_required_column_is_rejected(spark):
     bad = spark.createDataFrame([(fx.at("12:00:00"), "ERCOT", None)], "ts timestamp, region string, load_mw double")
     with pytest.raises(ValueError):
         sinks.enforce_required(bad, "grid_conditions")
+
+
+def test_feeds_landed_as_csv(spark):
+    folder = run_dir(spark, "test-csv-feeds")
+    fx.load_feed(spark).coalesce(1).write.option("header", True).csv(f"{folder}/load")
+    fx.fuel_feed(spark).coalesce(1).write.option("header", True).csv(f"{folder}/fuel")
+    load, fuel = feeds.read_grid_feeds(spark, f"{folder}/load", f"{folder}/fuel", "csv",
+                                       header="true", inferSchema="true")
+    rows = ingest.grid_rows(spark, load, fuel, hours=24).collect()
+    assert sorted(r["ts"].strftime("%H:%M") for r in rows) == ["12:00", "12:05", "12:15"]

@@ -136,3 +136,10 @@ def test_meter_status_from_events(spark):
     status = rows_by(meter_status(fx.events(spark)), "meter_id")
     assert not status["M0001"]["online"]
     assert all(status[m]["online"] for m in ["M0000", "M0003", "M0004", "M0009"])
+
+
+def test_not_null_check_returns_offending_rows(spark):
+    from gridspark.operators.quality import check_not_null
+    grid = staging.stage_grid_conditions(fx.grid(spark))
+    assert check_not_null(grid, "capacity_mw").count() == 1
+    assert check_not_null(grid, "region").count() == 0

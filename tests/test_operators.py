@@ -6,7 +6,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from gridspark.operators.quantiles import exact_quantiles
 from gridspark.operators.timeseries import pair_outages, previous_timestamp, sessionize
