@@ -73,12 +73,15 @@ def test_sessions_and_previous_match_naive(spark, rows, width):
 def test_exact_quantiles_match_nearest_rank(spark, rows):
     data = [(g, v / 7.0) for g, v in rows] + [("hot", 1.0)] * 50
     df = spark.createDataFrame(data, "g string, v double")
-    got = {r["g"]: (r["n"], r["p50"], r["p95"]) for r in
-           exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}).collect()}
-    for g in {g for g, _ in data}:
-        vals = sorted(v for gg, v in data if gg == g)
-        n = len(vals)
-        assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1])
+    for small_group in (10**9, 3):  # every group in one buffer; most groups by histogram
+        got = {r["g"]: (r["n"], r["p50"], r["p95"], r["min"], r["max"]) for r in
+               exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, with_stats=True,
+                               small_group=small_group).collect()}
+        for g in {g for g, _ in data}:
+            vals = sorted(v for gg, v in data if gg == g)
+            n = len(vals)
+            assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1],
+                              vals[0], vals[-1])
 
 
 def test_results_ignore_partitioning(spark):
