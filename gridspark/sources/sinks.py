@@ -15,10 +15,18 @@ from gridspark.functions import utc_date
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+    except Exception:
+        # No JVM gateway (a Spark Connect session): ask the reader instead.
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
 
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> int:
