@@ -7,6 +7,8 @@ meter id such as a factory-default id can hold a large share of all rows.
 They work on time slices of each key, ``(key, slice)``, so a hot key is
 spread over as many tasks as it has slices, and then stitch the slices
 together through a small per-slice summary (one row per key and slice).
+Repeated copies of a row are collapsed by partial aggregation before any
+shuffle, so a large group of copies never reaches one task either.
 """
 
 from __future__ import annotations
@@ -38,15 +40,15 @@ def previous_timestamp(df: DataFrame, keys: list[str], ts: str = "ts", out: str
     """Distinct (keys, ts) rows with the latest earlier ``ts`` of the same key.
 
     Equivalent to ``lag(ts)`` over each key's distinct timestamps. Rows are
-    shuffled once, on (keys, time slice), where they are deduplicated and
-    the lag is taken within the slice. The first row of a slice takes the
+    first deduplicated with partial aggregation, so repeated copies of one
+    reading collapse on each task before any shuffle; the distinct rows are
+    then windowed on (keys, time slice). The first row of a slice takes the
     last timestamp of the key's previous non-empty slice, from a per-slice
     summary computed from the input with partial aggregation (a small
     shuffle). ``count`` names an optional column of input rows per ts.
     """
     raw = df.select(*keys, ts).withColumn(SLICE, time_slice(ts, width))
-    d = (raw.repartition(*keys, SLICE)
-         .groupBy(*keys, SLICE, ts).agg(F.count(F.lit(1)).alias(count or "_rows")))
+    d = raw.groupBy(*keys, SLICE, ts).agg(F.count(F.lit(1)).alias(count or "_rows"))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts)
     d = d.withColumn("_prev_in_slice", F.lag(ts).over(w))
     summary = raw.groupBy(*keys, SLICE).agg(F.max(ts).alias("_slice_max"))
@@ -92,18 +94,18 @@ def pair_outages(events: DataFrame, width: str = DEFAULT_SLICE,
     strictly later ts; ``recovered_ts`` is NULL when there is none. Several
     offlines before one online all pair with it.
 
-    Events are shuffled once, on (meter, time slice). Within a slice a
-    descending running minimum over online times of strictly later rows
-    gives the answer (so an online at the same instant does not close the
-    outage). An outage with no recovery in its own slice takes the earliest
+    Events are deduplicated per (meter, ts) with partial aggregation, so
+    repeated copies collapse before any shuffle, then windowed on (meter,
+    time slice). Within a slice a descending running minimum over online
+    times of strictly later rows gives the answer (so an online at the same
+    instant does not close the outage). An outage with no recovery in its own slice takes the earliest
     online of the meter's later slices, from a per-slice summary built with
     partial aggregation. Returns meter_id, offline_ts, recovered_ts.
     """
     typed = events.where(F.col("event_type").isin(offline, online)).select(
         "meter_id", "ts", "event_type", time_slice("ts", width).alias(SLICE))
     is_on = F.col("event_type") == online
-    marks = (typed.repartition("meter_id", SLICE)
-             .groupBy("meter_id", SLICE, "ts")
+    marks = (typed.groupBy("meter_id", SLICE, "ts")
              .agg(F.max((F.col("event_type") == offline).cast("int")).alias("_has_off"),
                   F.max(is_on.cast("int")).alias("_has_on")))
     w = (Window.partitionBy("meter_id", SLICE).orderBy(F.desc("ts"))

@@ -3,7 +3,7 @@ table and the incrementally merged meter-health table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -65,17 +65,18 @@ def first_arrived(telemetry: DataFrame) -> DataFrame:
     """One reading per (meter_id, ts): the earliest landed version.
 
     Ties go to the smaller power, then the smaller voltage (NULL last), then
-    the smaller city text; a NULL landing time sorts last. A ``row_number``
-    over (meter_id, ts): those keys are nearly unique, so every window
-    partition is a handful of rows however the meters are skewed, and the
-    plan avoids the sort-based aggregation a struct minimum would need.
+    the smaller city text; a NULL landing time sorts last. A minimum over a
+    struct led by the ordering fields: a partial aggregate, so even a huge
+    group of copies of one reading collapses on each task before the shuffle.
     """
-    order = Window.partitionBy("meter_id", "ts").orderBy(
-        F.col("ingested_at").asc_nulls_last(), F.col("power_kw").asc_nulls_last(),
-        F.col("voltage_v").asc_nulls_last(), F.col("city").asc_nulls_last())
-    return (telemetry.withColumn("_rn", F.row_number().over(order))
-            .where(F.col("_rn") == 1)
-            .select("ts", "meter_id", "city", "power_kw", "voltage_v", "ingested_at"))
+    order = F.struct(
+        F.col("ingested_at").isNull().alias("_late_unknown"), F.col("ingested_at"),
+        F.col("power_kw"), F.col("voltage_v").isNull().alias("_v_null"), F.col("voltage_v"),
+        F.col("city"))
+    return (telemetry.groupBy("meter_id", "ts").agg(F.min(order).alias("_k"))
+            .select("ts", "meter_id", F.col("_k.city").alias("city"),
+                    F.col("_k.power_kw").alias("power_kw"), F.col("_k.voltage_v").alias("voltage_v"),
+                    F.col("_k.ingested_at").alias("ingested_at")))
 
 
 def dedupe_telemetry(spark: SparkSession, root: str) -> DataFrame:

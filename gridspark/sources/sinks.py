@@ -140,11 +140,12 @@ def write_time_partitioned(df: DataFrame, target: str, ts: str = "ts",
     gives tight min/max statistics per row group on the clustering columns,
     so per-meter reads skip unrelated row groups. Range partitioning on
     (date, cluster columns, ts) gives each task a contiguous slice, so one
-    very large meter is split over several files instead of one task.
+    very large meter is split over several files instead of one task; a
+    seeded random last key splits even a large group of identical copies.
     """
     cluster = list(cluster_by or [])
     out = df.withColumn("ts_date", utc_date(ts))
-    (out.repartitionByRange("ts_date", *cluster, ts)
+    (out.repartitionByRange("ts_date", *cluster, ts, F.rand(seed=17))
         .sortWithinPartitions("ts_date", *cluster, ts)
         .write.mode(mode).partitionBy("ts_date").parquet(target))
 

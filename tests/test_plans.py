@@ -46,3 +46,32 @@ def test_every_job_name_resolves():
     from gridspark.jobs import JOBS, job
     assert len(JOBS) == len(set(JOBS))
     assert all(callable(job(name)) for name in JOBS)
+
+
+def _raw_shuffles(text):
+    """Exchanges whose input reaches a scan without passing an aggregate."""
+    lines = text.split("\n")
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange" not in line or "BroadcastExchange" in line or "ReusedExchange" in line:
+            continue
+        sub = []
+        for j in range(i + 1, len(lines)):
+            if depth[j] <= depth[i]:
+                break
+            sub.append(lines[j])
+        first_agg = next((k for k, s in enumerate(sub) if "Aggregate" in s), None)
+        first_scan = next((k for k, s in enumerate(sub) if "Scan" in s), None)
+        if first_scan is not None and (first_agg is None or first_agg > first_scan):
+            found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize("build", [meters.meter_sessions, meters.meter_reporting_intervals,
+                                   outages.outage_pairs, marts.meter_health_frame,
+                                   marts.demand_weather_frame])
+def test_copies_collapse_before_every_shuffle(spark, data_root, build):
+    """A large group of identical rows must be combined on each task before it is shuffled."""
+    text = plan(build(spark, os.path.join(data_root, "sf0.001")))
+    assert _raw_shuffles(text) == []
