@@ -1,5 +1,6 @@
 """Operators against brute-force versions on generated rows."""
 
+import contextlib
 import datetime as dt
 import math
 import random
@@ -8,11 +9,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridspark.operators.quantiles import exact_quantiles
+from gridspark.operators import timeseries
 from gridspark.operators.timeseries import pair_outages, previous_timestamp, sessionize
 
 BASE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
+@contextlib.contextmanager
+def heavy_slices(rows):
+    """Temporarily treat slices above ``rows`` rows as heavy (None: the default bound)."""
+    saved = timeseries.HEAVY_SLICE_ROWS
+    if rows is not None:
+        timeseries.HEAVY_SLICE_ROWS = rows
+    try:
+        yield
+    finally:
+        timeseries.HEAVY_SLICE_ROWS = saved
+
+
 def _at(seconds):
     return BASE + dt.timedelta(seconds=seconds)
 
@@ -37,26 +51,28 @@ event_rows = st.lists(st.tuples(st.sampled_from(["M1", "M2", "M0000"]),
 
 
 @settings(max_examples=15, deadline=None)
-@given(event_rows, st.sampled_from(["1 minute", "10 minutes", "1 hour"]))
-def test_pair_outages_matches_naive_pairing(spark, rows, width):
+@given(event_rows, st.sampled_from(["1 minute", "10 minutes", "1 hour"]), st.sampled_from([None, 2]))
+def test_pair_outages_matches_naive_pairing(spark, rows, width, heavy):
     events = [(m, BASE + dt.timedelta(minutes=3 * k), e) for m, k, e in rows]
     df = spark.createDataFrame(events or [("M1", BASE, "fault")],
                                "meter_id string, ts timestamp, event_type string")
-    got = {(r["meter_id"], r["offline_ts"]): r["recovered_ts"] for r in pair_outages(df, width).collect()}
+    with heavy_slices(heavy):
+        got = {(r["meter_id"], r["offline_ts"]): r["recovered_ts"] for r in pair_outages(df, width).collect()}
     want = naive_pairs(events)
     assert {k: v for k, v in got.items()} == want
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 500)), min_size=1, max_size=60),
-       st.sampled_from(["1 minute", "1 hour"]))
-def test_sessions_and_previous_match_naive(spark, rows, width):
+       st.sampled_from(["10 minutes", "1 hour"]), st.sampled_from([None, 3]))
+def test_sessions_and_previous_match_naive(spark, rows, width, heavy):
     pts = sorted({(k, BASE + dt.timedelta(seconds=30 * s)) for k, s in rows})
     df = spark.createDataFrame(pts, "key string, ts timestamp")
-    prev = {(r["key"], r["ts"]): r["prev_ts"] for r in
-            previous_timestamp(df, ["key"], "ts", "prev_ts", width).collect()}
-    sess = {(r["key"], r["ts"]): r["session_start"] for r in
-            sessionize(df, ["key"], 60, "ts", "session_start", width).collect()}
+    with heavy_slices(heavy):
+        prev = {(r["key"], r["ts"]): r["prev_ts"] for r in
+                previous_timestamp(df, ["key"], "ts", "prev_ts", width).collect()}
+        sess = {(r["key"], r["ts"]): r["session_start"] for r in
+                sessionize(df, ["key"], 60, "ts", "session_start", width).collect()}
     last, start = {}, {}
     for k, t in pts:
         p = last.get(k)
