@@ -40,20 +40,17 @@ def slice_ids(df: DataFrame, keys: list[str], ts: str, width: str = DEFAULT_SLIC
     slice is its ``width`` slice, except in the rare (key, slice) holding
     more than ``heavy_rows`` rows, which is cut into ``fine`` slices so no
     window partition receives a burst of one key whole. The heavy slices
-    are found with one partial count; when there are none (the usual case)
-    rows are only tagged with their coarse slice.
+    come from a partial count over the input in the same plan. Their number
+    is at most (input rows / heavy_rows), about a million even for 2e12
+    rows, which bounds the broadcast.
     """
     heavy_rows = HEAVY_SLICE_ROWS if heavy_rows is None else heavy_rows
     ratio = width_micros(width) // width_micros(fine)
-    coarse = time_slice(ts, width)
-    counts = (df.select(*keys, coarse.alias("_coarse"))
-              .groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows")))
-    heavy = counts.where(F.col("_rows") > heavy_rows).select(*keys, "_coarse")
-    tagged = df.withColumn("_coarse", coarse)
-    if heavy.limit(1).count() == 0:
-        return tagged.withColumn(SLICE, F.col("_coarse") * F.lit(ratio)).drop("_coarse")
-    marked = reliable_checkpoint(heavy).withColumn("_heavy", F.lit(True))
-    return (tagged.join(broadcast_if_small(marked), [*keys, "_coarse"], "left")
+    tagged = df.withColumn("_coarse", time_slice(ts, width))
+    heavy = (tagged.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > heavy_rows)
+             .select(*keys, "_coarse", F.lit(True).alias("_heavy")))
+    return (tagged.join(F.broadcast(heavy), [*keys, "_coarse"], "left")
             .withColumn(SLICE, F.when(F.col("_heavy"), time_slice(ts, fine))
                         .otherwise(F.col("_coarse") * F.lit(ratio)))
             .drop("_coarse", "_heavy"))

@@ -11,7 +11,7 @@ from gridspark import schemas
 from gridspark.functions import as_double, elapsed_micros, expected_readings
 from gridspark.operators.timeseries import pair_outages
 from gridspark.plans import marts
-from gridspark.session import run_dir, use_utc, warehouse_dir
+from gridspark.session import reliable_checkpoint, run_dir, use_utc, warehouse_dir
 from gridspark.sources import sinks, tables
 
 RAW_TABLES = ["grid_conditions", "weather", "meter_telemetry", "meter_events"]
@@ -159,7 +159,10 @@ class HealthStore:
         all_events = (self.spark.read.parquet(f"{self.path}/events")
                       .where(F.col("_v") <= new).drop("_v"))
         touched = fresh.select("meter_id").distinct()
-        totals = marts.outage_totals(pair_outages(all_events.join(touched, "meter_id", "left_semi")))
+        # Events of the meters with new events: read by several branches of
+        # the pairing, so materialized once.
+        theirs = reliable_checkpoint(all_events.join(touched, "meter_id", "left_semi"))
+        totals = marts.outage_totals(pair_outages(theirs))
 
         stats = marts.reading_stats(readings).select(
             "meter_id", "readings_count", "first_seen", "last_seen",
