@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ class _Kinds(dict):
         return out
 
 
+@cache
+def _known_kinds() -> _Kinds:
+    """Shared by the tasks that one worker process runs."""
+    return _Kinds()
+
+
 def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Hash, kind and bare text of each template word; words of punctuation alone are left out."""
     if len(kinds) > _CACHED:
@@ -73,7 +80,7 @@ def _windows(texts: DataFrame, size: int, least_literal: int, bitmap=None) -> Da
     than ``least_literal`` literal words say too little and are left out.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = _Kinds()
+        kinds = _known_kinds()
         for batch in batches:
             owner, at, window, slots = [], [], [], []
             for i, text in enumerate(texts_of(batch.column(1))):

@@ -17,12 +17,17 @@ that very many documents share is ranked by many tasks.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache, partial
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,38 +35,59 @@ from gridspark.llm.text import texts_of
 from gridspark.session import reliable_checkpoint
 
 _CACHED = 1 << 20
+END_OF_TEXT = "<|endoftext|>"
+# How a text is split into groups before byte pairs are merged.
+_GROUPS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
-class Chunks(dict):
-    """Remembers the token ids, as little-endian 32-bit integers, of stretches of text.
+class Vocabulary(dict):
+    """Remembers the token ids of words, as little-endian 32-bit integers.
 
     A single space between two other characters always starts a new token
-    group in a byte-level vocabulary, so texts may be encoded piece by piece.
+    group in a byte-level vocabulary, so a text may be encoded word by word.
+    Words are kept without that space; a text's first word, which has none, is
+    kept behind a space instead. New words are encoded together, one call per
+    text, and their ids told apart by the number of bytes that each id covers.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        self.encode = partial(tiktoken.Encoding(path, pat_str=_GROUPS, mergeable_ranks=ranks, special_tokens=special).encode,
+                              allowed_special="all")
+        self.n_bytes = np.zeros(len(ranks) + 1, np.int64)
+        self.n_bytes[[*ranks.values(), *special.values()]] = [*map(len, ranks), *map(len, special)]
+
+    def learn(self, words: list[str]) -> None:
+        chunks = [w[1:] if w[0] == " " else " " + w for w in words]
+        ids = np.array(self.encode("".join(chunks)), "<u4")
+        ends = np.cumsum([len(c.encode()) for c in chunks])
+        cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right").tolist()
+        self.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, [0, *cuts], cuts))
 
-    def __missing__(self, chunk: str) -> bytes:
+    def ids(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        bare = text.split()
+        if sum(map(len, bare)) + len(bare) - 1 == len(text):  # only single white space, between words
+            words = text.split(" ")
+            words[0] = " " + words[0]
+        else:
+            first, *rest = _WORD_START.split(text)
+            words = [" " + first, *(w[1:] for w in rest)]
         if len(self) > _CACHED:
             self.clear()
-        self[chunk] = ids = np.array(self.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        if new := [*filterfalse(self.__contains__, dict.fromkeys(words))]:
+            self.learn(new)
+        return b"".join(map(self.__getitem__, words))
 
-    def ids(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        parts = text.split(" ")
-        chunks, open_run = [parts[0]], not parts[0] or parts[0][-1].isspace()
-        for part in parts[1:]:
-            if open_run or not part or part[0].isspace():
-                chunks[-1] += " " + part
-            else:
-                chunks.append(" " + part)
-            open_run = not part or part[-1].isspace()
-        return b"".join(map(self.__getitem__, chunks))
+
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary in ``path``, shared by the tasks that one worker process runs."""
+    return Vocabulary(path)
 
 
 def valuable_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -169,20 +195,20 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
 
     Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and
     offset. A document's ids are those of its text (null: empty) and a closing
-    0. ``tokenizer`` is a byte-level vocabulary file, by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names. Within a
+    0. ``tokenizer`` is a file of byte-level ranks, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names. Within a
     sequence, pieces follow each other without gaps from offset 0. Rows that
     repeat an identifier are packed like any others.
     """
     spark = docs.sparkSession
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = Chunks(path)
+        known = vocabulary(path)
         for batch in batches:
             owner, rows = [], []
             for i, text in enumerate(texts_of(batch.column(1))):
-                ids = chunks.ids(text.decode("utf-8", "replace")) + b"\0\0\0\0"
+                ids = known.ids(text.decode("utf-8", "replace")) + b"\0\0\0\0"
                 n = len(ids) // 4
                 half = n - n % capacity + capacity // 2
                 starts = [*range(0, n, capacity), *([half] if half < n else [])]
