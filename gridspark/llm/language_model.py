@@ -135,8 +135,16 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                  .groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    known = counts.filter(F.length("word") <= LONGEST_KEPT).orderBy(F.length("word") > 0, F.desc("n"), "word").limit(lookup).toPandas()
-    known_words = [bytes(w) for w in known["word"]]
+    # Frequencies in steps of an eighth of a power of two: the highest steps that hold at most ``lookup`` words.
+    step = F.floor(8 * F.log2("n"))
+    short = counts.filter(F.length("word") <= LONGEST_KEPT)
+    steps = short.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
+    held = np.cumsum([r.words for r in steps])
+    least = min((r.step for r, n in zip(steps, held) if n <= lookup), default=0)
+    known = short.filter((step >= least) | (F.length("word") == 0)).toPandas()
+    known["word"] = known["word"].map(bytes)
+    known = known.sort_values(["n", "word"], ascending=[False, True])
+    known_words = known["word"].tolist()
     known_n = known["n"].to_numpy(np.int64)
     # A word that is not frequent belongs to the unit of its last two bytes, marked by a space.
     whole = [w for w in known_words[:frequent] if w != END]

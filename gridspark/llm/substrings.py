@@ -29,7 +29,8 @@ from gridspark.llm.text import texts_of, window_hashes, word_hashes
 from gridspark.session import reliable_checkpoint
 
 _BLOCK = 1 << 16  # cells per block of the sketch
-_ROWS = 2
+# One odd multiplier per row of the sketch.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -59,9 +60,9 @@ def _anchor_runs(words: np.ndarray, size: int, anchor: int) -> np.ndarray:
 
 def _cells(anchors: np.ndarray, cells: int) -> list[np.ndarray]:
     """The cell of each anchor in each row of the sketch; ``cells`` is a power of two."""
-    half = np.uint64(cells // _ROWS - 1)
-    return [((anchors >> np.uint64(shift)) & half) + np.uint64(row * (cells // _ROWS))
-            for row, shift in enumerate((0, 32))]
+    width = cells // len(_MIXERS)
+    shift = np.uint64(65 - width.bit_length())
+    return [((anchors * mixer) >> shift) + np.uint64(row * width) for row, mixer in enumerate(_MIXERS)]
 
 
 def _sketch_part(batches: Iterator[pa.RecordBatch], size: int, anchor: int, cells: int) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,7 @@ def _digest(words: list[bytes]) -> bytes:
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 35,
-                anchor: int = 12, cells: int = 1 << 26) -> DataFrame:
+                anchor: int = 12, cells: int = 1 << 28) -> DataFrame:
     """For each row of ``docs``: (doc_id, n_words, n_removed, kept, kept_digest).
 
     ``kept`` is the text that is left, its words joined by one space, or null
