@@ -46,9 +46,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in texts_of(batch.column(0)):
             counts.update(text.lower().split())
             counts[END] += 1
-        if len(counts) > 1_000_000:
-            yield _pairs(counts)
-            counts = Counter()
+            if len(counts) > 100_000:  # Spark adds up the parts
+                yield _pairs(counts)
+                counts = Counter()
     yield _pairs(counts)
 
 
@@ -176,11 +176,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         units = Units(words, unit_names)
         pairs = np.zeros(n_units * n_units, np.int64)
         for batch in batches:
-            tokens = [END]
+            chain = [to_units(np.array([units[END]]), unit_of)]
             for text in texts_of(batch.column(0)):
-                tokens += text.lower().split()
+                tokens = text.lower().split()
                 tokens.append(END)
-            chain = to_units(np.fromiter(map(units.__getitem__, tokens), np.int64, len(tokens)), unit_of)
+                chain.append(to_units(np.fromiter(map(units.__getitem__, tokens), np.int64, len(tokens)), unit_of))
+            chain = np.concatenate(chain)
             pairs += np.bincount(chain[:-1] * n_units + chain[1:], minlength=len(pairs))
         at = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])

@@ -11,7 +11,7 @@ are a tenth as many anchors as windows. Each partition sends the cells that it
 touched, and the merged sketch keeps one bit per cell: counted at least twice.
 Its size is fixed by ``cells``. The second pass sends on only the windows whose
 anchor was counted twice in every row of the sketch, and Spark counts those
-exactly by a 128-bit hash. On a corpus with far more anchors than cells, more
+exactly by a 96-bit hash. On a corpus with far more anchors than cells, more
 windows reach the exact count; the result stays the same.
 """
 
@@ -160,11 +160,12 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 at = np.flatnonzero(_maybe_repeated(hashes[0], sketch.value, size, anchor))
                 found.append(np.stack([at.astype(np.uint64), *(window_hashes(h, size)[at] for h in hashes)]))
             owner = np.repeat(np.arange(len(found) - 1), [f.shape[1] for f in found[1:]])
-            at, a, b = np.concatenate(found, axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(at), pa.array(a), pa.array(b)],
+            at, a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(a.view(np.int64)),
+                                              pa.array((b >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                                              ["digest", "at", "a", "b"])
 
-    places = distinct.select("digest", "line").mapInArrow(windows, "digest binary, at long, a long, b long")
+    places = distinct.select("digest", "line").mapInArrow(windows, "digest binary, at int, a long, b int")
     repeated = places.groupBy("a", "b").agg(F.count("*").alias("n")).filter("n > 1").select("a", "b")
     starts = places.join(repeated, ["a", "b"]).groupBy("digest").agg(F.collect_list("at").alias("starts"))
 
