@@ -83,7 +83,6 @@ LICENSES = {
 
 # (confidence, expression around a name): earlier ones have priority.
 NOTICES = [
-    (1.0, "spdx license identifier {}"),
     (0.95, "licen[cs]ed under (the )?(terms of )?(the )?{}( licen[cs]e)?"),
     (0.9, "(released|distributed|available|published) under (the )?(terms of )?(the )?{} licen[cs]e"),
     (0.8, "licen[cs]e {}"),
@@ -97,7 +96,9 @@ SIGNS = ["licen", "cc by", "cc0", "public domain", "rights reserved"]
 
 def signature_rules() -> list[tuple[str, str, int, str, float]]:
     """All rules: (keyword, expression, priority, label, confidence)."""
-    rules = [(word, notice.format(f"({name})"), label, sure) for sure, notice in NOTICES
+    rules = [("spdx", "spdx license identifier " + re.sub("[-.]", " ", label) + "( 0)?( only| or later)?", label, 1.0)
+             for label in LICENSES]
+    rules += [(word, notice.format(f"({name})"), label, sure) for sure, notice in NOTICES
              for label, (word, name) in LICENSES.items()]
     rules += [(word, name, label, 0.6) for label, (word, name) in LICENSES.items() if re.search(_SPEAKING, name)]
     return [(word, f"(?<= ){text}(?= )", i, label, sure) for i, (word, text, label, sure) in enumerate(rules)]

@@ -79,7 +79,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def fit_rows(rows: list[np.ndarray], grades: np.ndarray, bits: int, features: int = 4000, penalty: float = 1e-4,
+def fit_rows(rows: list[np.ndarray], grades: np.ndarray, bits: int, features: int = 500, penalty: float = 1e-4,
              steps: int = 300) -> OrdinalModel:
     """Fits weights and thresholds to the features and grades (0, 1, ...) of some texts."""
     top = int(grades.max()) if len(grades) else 0
