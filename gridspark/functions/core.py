@@ -72,7 +72,8 @@ def strain_level(ratio, elevated: str = schemas.ELEVATED_AT,
     Compare exact decimals: pass the decimal mean, not a double, so that a
     mean of exactly 0.9 reads as CRITICAL.
     """
-    r = _col(ratio)
+    # The mean of thirds can end a digit below the exact value.
+    r = F.round(_col(ratio), 18)
     return (F.when(r >= F.lit(Decimal(critical)), F.lit("CRITICAL"))
             .when(r >= F.lit(Decimal(elevated)), F.lit("ELEVATED"))
             .otherwise(F.lit("NORMAL")))

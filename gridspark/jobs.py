@@ -1,6 +1,6 @@
 """Every job by name, and a command line to run one.
 
-    python -m gridspark JOB ROOT [--out PATH] [--show N]
+    python -m gridspark JOB ROOT [--out PATH] [--store PATH] [--show N]
 
 ROOT holds the landed tables (``{ROOT}/{table}.parquet``). The job's result
 is written to PATH as Parquet (replacing it) or its first N rows are shown.
@@ -63,9 +63,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("root", help="folder holding the landed tables")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--store", help="folder of the tables that loads and streams add to and all jobs read")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"gridspark-{args.job}").getOrCreate()
+    if args.store:
+        spark.conf.set("spark.gridspark.store", args.store)
     result = job(args.job)(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -8,9 +8,8 @@ change of the ratio over the hour:
                                   + b2 * (ratio(t) - ratio(t - 1h))
                                   + b3 * relative change of mean meter power over the last hour
 
-``temp`` is the statewide forward-hour temperature of the index, which the
-weather table carries into forecast hours, so the temperature change is a
-forecast at issue time. Training uses the buckets before a time cutoff;
+``temp(t)`` is the statewide mean temperature of the hour from ``t`` and ``temp(t
++ 1h)`` that of the hour after it, both from weather rows that had landed by ``t``. Training uses the buckets before a time cutoff;
 the rest are held out. The fit is closed-form ridge least squares from
 per-hour sums of products: one partial aggregate, then a 4x4 solve per
 hour of day on the driver (24 small systems, not data).
@@ -38,17 +37,32 @@ def _level(ratio) -> F.Column:
             .when(r >= F.lit(float(schemas.ELEVATED_AT)), "ELEVATED").otherwise("NORMAL"))
 
 
-def forecast_rows(index: DataFrame, telemetry: DataFrame, horizon_s: int = 3600) -> DataFrame:
+def expected_temperature(weather: DataFrame, horizon_s: int = 3600) -> DataFrame:
+    """Per bucket, the mean temperature expected for the hour that starts ``horizon_s`` later.
+
+    Only weather rows that had landed by the bucket's time count, so the
+    newest buckets have a forecast and past ones no hindsight.
+    """
+    step = F.expr("INTERVAL 5 MINUTES")
+    last = time_bucket(shift_time("ts", -horizon_s), "5 minutes")
+    return (weather.where("temperature_c IS NOT NULL")
+            .select("temperature_c", "ingested_at", F.explode(F.sequence(last - F.expr("INTERVAL 55 MINUTES"), last, step)).alias("bucket"))
+            .where(F.col("ingested_at") <= F.col("bucket"))
+            .groupBy("bucket").agg(F.avg("temperature_c").cast("double").alias("expected")))
+
+
+def forecast_rows(index: DataFrame, telemetry: DataFrame, weather: DataFrame, horizon_s: int = 3600) -> DataFrame:
     """Features and target per bucket, from exact bucket-offset equi-joins."""
-    idx = index.select("bucket", F.col("strain_ratio").alias("ratio"),
-                       F.col("statewide_temp_c").alias("temp"))
+    idx = index.select("bucket", F.col("strain_ratio").alias("ratio"))
     ahead = idx.select(shift_time("bucket", -horizon_s).alias("bucket"), F.lit(True).alias("has_next"),
-                       F.col("ratio").alias("ratio_next"), F.col("temp").alias("temp_next"))
+                       F.col("ratio").alias("ratio_next"))
     behind = idx.select(shift_time("bucket", horizon_s).alias("bucket"), F.col("ratio").alias("ratio_prev"))
     power = (telemetry.groupBy(time_bucket("ts", "5 minutes").alias("bucket"))
              .agg(F.avg(F.col("power_kw").cast("double")).alias("kw")))
     power_prev = power.select(shift_time("bucket", horizon_s).alias("bucket"), F.col("kw").alias("kw_prev"))
     return (idx.join(ahead, "bucket", "left").join(behind, "bucket", "left")
+            .join(expected_temperature(weather, 0).withColumnRenamed("expected", "temp"), "bucket", "left")
+            .join(expected_temperature(weather, horizon_s).withColumnRenamed("expected", "temp_next"), "bucket", "left")
             .join(power, "bucket", "left").join(power_prev, "bucket", "left")
             .withColumn("hour_of_day", hour_of_day("bucket"))
             .withColumn("d_temp", F.coalesce(F.col("temp_next") - F.col("temp"), F.lit(0.0)))
@@ -80,10 +94,10 @@ def fit(rows: DataFrame, ridge: float = 1e-3) -> list[tuple]:
     return coefs
 
 
-def strain_forecast(spark: SparkSession, index: DataFrame, telemetry: DataFrame,
+def strain_forecast(spark: SparkSession, index: DataFrame, telemetry: DataFrame, weather: DataFrame,
                     train_fraction: float = 0.7, horizon_s: int = 3600) -> DataFrame:
     """Next-hour ratio and level per issue bucket, with the actual outcome when known."""
-    rows = forecast_rows(index, telemetry, horizon_s)
+    rows = forecast_rows(index, telemetry, weather, horizon_s)
     span = rows.agg(F.min(F.unix_micros("bucket")).alias("lo"), F.max(F.unix_micros("bucket")).alias("hi")).first()
     if span["lo"] is None:
         return rows.limit(0)
@@ -109,4 +123,5 @@ def strain_forecast(spark: SparkSession, index: DataFrame, telemetry: DataFrame,
 def strain_forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
     """Predict each bucket's strain one hour ahead from load, weather forecasts and history."""
     use_utc(spark)
-    return strain_forecast(spark, marts.grid_strain_frame(spark, root), tables.meter_telemetry(spark, root))
+    return strain_forecast(spark, marts.grid_strain_frame(spark, root), tables.meter_telemetry(spark, root),
+                           tables.weather(spark, root))

@@ -17,7 +17,7 @@ from gridspark import schemas
 from gridspark.functions import utc_date
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.operators.timeseries import resample_mean
-from gridspark.session import run_dir, use_utc
+from gridspark.session import run_dir, store_dir, use_utc
 from gridspark.sources import feeds, sinks, tables
 
 # Capacity approximation: headroom over the day's highest 5-minute mean load.
@@ -170,8 +170,12 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
 # ----------------------------------------------------------------------- jobs
 
 def _stored(spark: SparkSession, landed: DataFrame, appended: str) -> DataFrame:
-    """The stored table: the landed rows plus what this store has appended."""
-    if sinks.table_exists(spark, appended):
+    """The stored table: the landed rows plus what this store has appended.
+
+    ``landed`` already holds the rows of the session's own store.
+    """
+    own = store_dir(spark)
+    if not (own and appended.startswith(f"{own}/")) and sinks.table_exists(spark, appended):
         return landed.unionByName(spark.read.parquet(appended))
     return landed
 
@@ -188,12 +192,12 @@ def _written(spark: SparkSession, target: str, stamp: dt.datetime, measures: lis
 def ingest_grid(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the system-load and fuel-mix feeds into grid_conditions.
 
-    New rows go to ``target`` (a fresh folder per run unless given); rows
+    New rows go to ``target`` (the session's store, else a fresh folder per run, unless given); rows
     whose (ts, region) is stored, in the landed table or in ``target``, are
     skipped. Returns the rows this run wrote.
     """
     use_utc(spark)
-    target = target or f"{run_dir(spark, 'ingest-grid')}/grid_conditions"
+    target = target or f"{store_dir(spark) or run_dir(spark, 'ingest-grid')}/grid_conditions"
     landed = tables.grid_conditions(spark, root)
     _, stamp = load_grid(spark, tables.load_feed(spark, root), tables.fuel_feed(spark, root),
                          target, _stored(spark, landed, target))
@@ -211,7 +215,7 @@ def ingest_weather(spark: SparkSession, root: str, target: str | None = None) ->
     Unreadable documents are skipped. Returns the rows this run wrote.
     """
     use_utc(spark)
-    target = target or f"{run_dir(spark, 'ingest-weather')}/weather"
+    target = target or f"{store_dir(spark) or run_dir(spark, 'ingest-weather')}/weather"
     landed = tables.weather(spark, root)
     _, stamp = load_weather(spark, tables.weather_payloads(spark, root), target,
                             _stored(spark, landed, target))
@@ -231,7 +235,7 @@ def refresh_ingest(spark: SparkSession, root: str, store: str | None = None) ->
     Returns rows written per target.
     """
     use_utc(spark)
-    store = store or run_dir(spark, "refresh-ingest")
+    store = store or store_dir(spark) or run_dir(spark, "refresh-ingest")
     results, errors = [], []
     for name, loader, source in (
         ("grid_conditions", lambda t, e: load_grid(spark, tables.load_feed(spark, root),

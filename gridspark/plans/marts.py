@@ -133,8 +133,7 @@ def meter_health(stg_telemetry: DataFrame, stg_events: DataFrame,
     """Per-meter reporting health.
 
     ``expected_readings = max(span - recovered downtime, 0) / interval + 1``
-    and ``reporting_rate = readings_count / expected_readings``, both exact
-    decimals until output. Open outages and other event types are ignored;
+    and ``reporting_rate = readings_count / expected_readings``. Open outages and other event types are ignored;
     meters with events only have no row.
     """
     joined = attach_outage_totals(reading_stats(stg_telemetry),
@@ -147,7 +146,7 @@ def meter_health(stg_telemetry: DataFrame, stg_events: DataFrame,
                     (F.coalesce("offline_us", F.lit(0)).cast("decimal(20,0)") / F.lit(1_000_000))
                     .cast("double").alias("total_offline_seconds"),
                     as_double("_expected").alias("expected_readings"),
-                    as_double(F.try_divide(F.col("readings_count").cast("decimal(20,0)"), "_expected"))
+                    F.try_divide(F.col("readings_count").cast("double"), as_double("_expected"))
                     .alias("reporting_rate")))
 
 

@@ -101,19 +101,19 @@ def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return event_counts(tables.meter_events(spark, root))
 
 
-def offline_readings_by_city(flagged: DataFrame) -> DataFrame:
+def offline_readings_by_city(telemetry: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per exact city text and UTC day: readings sent inside outage windows.
 
-    A reading inside two windows counts once here; ``meters`` counts meter
-    ids with such readings.
+    A reading inside two windows counts once and a repeated reading once per
+    copy; ``meters`` counts meter ids with such readings.
     """
-    distinct = flagged.select("ts", "meter_id", "city", "power_kw").distinct()
-    return (distinct.withColumn("day", utc_date("ts"))
+    offline = telemetry.join(flagged.select("meter_id", "ts").distinct(), ["meter_id", "ts"], "left_semi")
+    return (offline.withColumn("day", utc_date("ts"))
             .groupBy("city", "day")
             .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("meter_id").alias("meters")))
 
 
 def meter_outage_readings_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Where collectors keep sending while a meter is reported offline."""
-    flagged = check_offline_telemetry(tables.meter_telemetry(spark, root), tables.meter_events(spark, root))
-    return offline_readings_by_city(flagged)
+    telemetry = tables.meter_telemetry(spark, root)
+    return offline_readings_by_city(telemetry, check_offline_telemetry(telemetry, tables.meter_events(spark, root)))

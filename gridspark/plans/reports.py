@@ -129,9 +129,10 @@ def demand_temperature_corr(demand: DataFrame) -> DataFrame:
     NULL when fewer than two hours or either series is constant.
     """
     rows = demand.where(F.col("avg_temp_c").isNotNull())
+    spread = F.stddev_pop("avg_power_kw") * F.stddev_pop("avg_temp_c")
     return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("hours"),
-        F.when(F.count(F.lit(1)) >= 2, F.corr("avg_power_kw", "avg_temp_c")).alias("corr"))
+        F.try_divide(F.covar_pop("avg_power_kw", "avg_temp_c"), spread).alias("corr"))
 
 
 def demand_temperature_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -25,5 +25,5 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Jobs that have a SQL statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Jobs that have a SQL statement; ``outage_spans`` is a part of several."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "outage_spans")

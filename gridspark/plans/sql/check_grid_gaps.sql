@@ -1,8 +1,5 @@
--- Grid rows more than 20 minutes after the previous row of their region.
-WITH ordered AS (
-    SELECT ts, region, lag(ts) OVER (PARTITION BY region ORDER BY ts) AS prev_ts
-    FROM grid_conditions
-)
-SELECT make_timestamp(epoch_us(ts)) AS ts, region, make_timestamp(epoch_us(prev_ts)) AS prev_ts
-FROM ordered
-WHERE prev_ts IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) > 1200000000
+-- Each row meets the newest earlier row of its region in an as-of join.
+SELECT make_timestamp(epoch_us(g.ts)) AS ts, g.region, make_timestamp(epoch_us(p.ts)) AS prev_ts
+FROM (SELECT DISTINCT ts, region FROM grid_conditions) g
+ASOF JOIN (SELECT ts, region FROM grid_conditions) p ON g.region = p.region AND g.ts > p.ts
+WHERE epoch_us(g.ts) - epoch_us(p.ts) > 20 * 60 * 1000000

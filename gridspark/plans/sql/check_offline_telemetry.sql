@@ -1,17 +1,5 @@
--- Readings strictly inside an outage window of their meter; a window opens at
--- each distinct offline and closes at the meter's first strictly later online,
--- or never.
-WITH offline_windows AS (
-    SELECT o.meter_id, o.ts AS offline_ts, min(r.ts) AS recovered_ts
-    FROM (SELECT DISTINCT meter_id, ts FROM meter_events WHERE event_type = 'offline') o
-    LEFT JOIN meter_events r
-      ON r.meter_id = o.meter_id AND r.event_type = 'online' AND r.ts > o.ts
-    GROUP BY o.meter_id, o.ts
-)
+-- An as-of join gives each outage its end. A reading is offline in every outage that it falls strictly into.
 SELECT make_timestamp(epoch_us(t.ts)) AS ts, t.meter_id, t.city, t.power_kw,
-       make_timestamp(epoch_us(w.offline_ts)) AS offline_ts,
-       make_timestamp(epoch_us(w.recovered_ts)) AS recovered_ts
-FROM meter_telemetry t
-JOIN offline_windows w
-  ON t.meter_id = w.meter_id AND t.ts > w.offline_ts
- AND (w.recovered_ts IS NULL OR t.ts < w.recovered_ts)
+       make_timestamp(epoch_us(o.went)) AS offline_ts, make_timestamp(epoch_us(o.back)) AS recovered_ts
+FROM ({outage_spans}) o JOIN meter_telemetry t ON t.meter_id = o.meter_id
+WHERE t.ts > o.went AND t.ts < coalesce(o.back, TIMESTAMPTZ '9999-01-01')

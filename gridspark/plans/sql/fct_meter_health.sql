@@ -1,29 +1,13 @@
--- Per-meter reporting health with outages paired by a self-join: each
--- distinct offline takes the earliest strictly later online of its meter.
-WITH readings AS (
-    SELECT meter_id, count(*) AS readings_count, min(ts) AS first_seen, max(ts) AS last_seen
-    FROM meter_telemetry GROUP BY meter_id
-),
-offline_events AS (SELECT DISTINCT meter_id, ts AS offline_ts FROM meter_events WHERE event_type = 'offline'),
-online_events AS (SELECT meter_id, ts AS online_ts FROM meter_events WHERE event_type = 'online'),
-paired AS (
-    SELECT o.meter_id, o.offline_ts, min(r.online_ts) AS recovered_ts
-    FROM offline_events o
-    LEFT JOIN online_events r ON r.meter_id = o.meter_id AND r.online_ts > o.offline_ts
-    GROUP BY o.meter_id, o.offline_ts
-),
-durations AS (
-    SELECT meter_id, count(*) AS n, sum(epoch_us(recovered_ts) - epoch_us(offline_ts)) AS off_us
-    FROM paired WHERE recovered_ts IS NOT NULL GROUP BY meter_id
-)
-SELECT r.meter_id,
-       r.readings_count,
-       make_timestamp(epoch_us(r.last_seen)) AS last_seen,
-       coalesce(d.n, 0) AS offline_events_count,
-       CAST(coalesce(d.off_us, 0) AS DOUBLE) / 1e6 AS total_offline_seconds,
-       greatest(epoch_us(r.last_seen) - epoch_us(r.first_seen) - coalesce(d.off_us, 0), 0) / 5e6 + 1
-           AS expected_readings,
-       r.readings_count / (greatest(epoch_us(r.last_seen) - epoch_us(r.first_seen) - coalesce(d.off_us, 0), 0) / 5e6 + 1)
-           AS reporting_rate
-FROM readings r
-LEFT JOIN durations d USING (meter_id)
+-- Readings and closed outages are stacked as one list of facts and summed per meter.
+SELECT meter_id, readings_count, make_timestamp(last_us) AS last_seen, outages AS offline_events_count,
+       CAST(off_us AS DOUBLE) / 1e6 AS total_offline_seconds,
+       greatest(last_us - first_us - off_us, 0) / 5e6 + 1 AS expected_readings,
+       readings_count / (greatest(last_us - first_us - off_us, 0) / 5e6 + 1) AS reporting_rate
+FROM (
+    SELECT meter_id, count(at) AS readings_count, min(at) AS first_us, max(at) AS last_us,
+           count(off) AS outages, coalesce(sum(off), 0) AS off_us
+    FROM (SELECT meter_id, epoch_us(ts) AS at, NULL::BIGINT AS off FROM meter_telemetry
+          UNION ALL
+          SELECT meter_id, NULL, epoch_us(back) - epoch_us(went) FROM ({outage_spans}) WHERE back IS NOT NULL)
+    GROUP BY meter_id)
+WHERE readings_count > 0

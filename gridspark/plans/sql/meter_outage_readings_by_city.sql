@@ -1,3 +1,5 @@
-WITH f AS (SELECT DISTINCT ts, meter_id, city, power_kw FROM ({check_offline_telemetry}))
 SELECT city, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT meter_id) AS meters
-FROM f GROUP BY 1, 2
+FROM meter_telemetry t
+WHERE EXISTS (SELECT 1 FROM ({outage_spans}) o
+              WHERE o.meter_id = t.meter_id AND t.ts > o.went AND (o.back IS NULL OR t.ts < o.back))
+GROUP BY 1, 2

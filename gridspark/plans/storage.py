@@ -206,7 +206,7 @@ class HealthStore:
                         (F.coalesce("offline_us", F.lit(0)).cast("decimal(20,0)") / F.lit(1_000_000))
                         .cast("double").alias("total_offline_seconds"),
                         as_double("_expected").alias("expected_readings"),
-                        as_double(F.try_divide(F.col("readings_count").cast("decimal(20,0)"), "_expected"))
+                        F.try_divide(F.col("readings_count").cast("double"), as_double("_expected"))
                         .alias("reporting_rate")))
 
 

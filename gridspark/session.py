@@ -47,11 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
+    if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gridspark-checkpoint-")
-    if sc is not None:
-        sc.setCheckpointDir(local)
-    else:
-        spark.conf.set("spark.checkpoint.dir", local)
+    sc.setCheckpointDir(local)
     return local
 
 
@@ -72,17 +71,28 @@ def reliable_checkpoint(df):
 
 def _root_tag(root: str) -> str:
     base = os.path.basename(os.path.normpath(root)) or "root"
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    place = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"{base}-{digest}"
 
 
+def store_dir(spark: SparkSession) -> str | None:
+    """The folder that ``spark.gridspark.store`` names, or None.
+
+    Loads and streams append to tables there, and every job reads them
+    together with the landed ones.
+    """
+    configured = spark.conf.get("spark.gridspark.store", None)
+    return configured.rstrip("/") if configured else None
+
+
 def warehouse_dir(spark: SparkSession, root: str) -> str:
     """Stable folder for the tables a job stores for the input under ``root``.
 
     Re-running a job on the same input reuses this folder, which is what
     makes idempotent loads and full-replace marts observable.
     """
-    return f"{shared_dir(spark)}/gridspark-warehouse/{_root_tag(root)}"
+    return f"{store_dir(spark) or shared_dir(spark) + '/gridspark-warehouse'}/marts/{_root_tag(root)}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

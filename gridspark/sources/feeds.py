@@ -74,8 +74,11 @@ def unpack_hourly(payloads: DataFrame) -> DataFrame:
     payload_id, position, city, fetched_at, ts, temperature_c, humidity_pct,
     wind_speed_kmh.
     """
-    doc = F.from_json(F.col("body"), HOURLY_DOCUMENT, {"mode": "PERMISSIVE"})
-    parsed = payloads.select("payload_id", "city", "fetched_at", doc.alias("_doc"))
+    # As a field of another object, a body with anything before or after its own object does not parse.
+    whole = F.concat(F.lit('{"document":'), F.col("body"), F.lit("}"))
+    doc = F.from_json(whole, StructType([StructField("document", HOURLY_DOCUMENT)]),
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = payloads.select("payload_id", "city", "fetched_at", doc["document"].alias("_doc"))
     arrays = [F.col(f"_doc.hourly.{a}") for a in HOURLY_ARRAYS]
     complete = parsed.where(F.col("_doc.hourly").isNotNull())
     for a in arrays:

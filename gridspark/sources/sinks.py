@@ -6,6 +6,7 @@ file writes; the only driver-side values are row counts and time bounds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +15,14 @@ from gridspark.functions import utc_date
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table; any other storage error is raised."""
     try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
-    except Exception:
-        # No JVM gateway (a Spark Connect session): ask the reader instead.
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
+        raise
 
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> int:

@@ -13,7 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import schemas
-from gridspark.session import use_utc
+from gridspark.session import store_dir, use_utc
+from gridspark.sources.sinks import table_exists
+
+# Tables that loads and streams add rows to.
+LOADED = ("grid_conditions", "weather", "meter_telemetry", "meter_events")
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,13 +25,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def scan_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one landed table, with its fixed schema when it has one."""
+    """Read one landed table and what the store has of it, with its fixed schema when it has one."""
     use_utc(spark)
     reader = spark.read
     schema = schemas.RAW_SCHEMAS.get(table)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, table))
+    landed = reader.parquet(table_path(root, table))
+    store = store_dir(spark)
+    if store and table in LOADED and table_exists(spark, f"{store}/{table}"):
+        return landed.unionByName(reader.parquet(f"{store}/{table}"))
+    return landed
 
 
 def grid_conditions(spark, root):

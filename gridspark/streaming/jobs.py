@@ -15,15 +15,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gridspark import schemas
 from gridspark.functions import as_double, safe_ratio, strain_level, time_bucket
 from gridspark.plans.reports import enrich_latest_temp
-from gridspark.session import run_dir, use_utc
+from gridspark.session import run_dir, store_dir, use_utc
 from gridspark.sources import tables
 from gridspark.streaming.common import KeyedLog, stream_source, with_trigger
 from gridspark.streaming.offline import OfflineFlags
 
 
-def _landing(root: str, table: str) -> tuple[str, str]:
-    """The landing folder and file-name filter of a table under ``root``."""
-    return root, f"{table}.parquet"
+def _landing(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder where files of a table arrive, and a filter on their names.
+
+    A table stored as a folder is that folder; one stored as a single file is
+    picked out of ``root`` by name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, table))
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    return (tables.table_path(root, table), None) if status.isDirectory() else (root, f"{table}.parquet")
 
 
 # ------------------------------------------------------------- meter ingest
@@ -56,11 +62,15 @@ def start_meter_ingest(spark: SparkSession, telemetry_src: str, events_src: str,
 
 
 def stream_meter_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Run the meter ingest over everything landed and report rows per target."""
+    """Run the meter ingest over everything landed and report rows per target.
+
+    With a store, arriving files are added to its tables and a later run takes
+    only new files. ``root`` is then where files arrive, not the landed tables.
+    """
     use_utc(spark)
-    work = work or run_dir(spark, "meter-ingest")
-    t_src, t_glob = _landing(root, "meter_telemetry")
-    e_src, e_glob = _landing(root, "meter_events")
+    work = work or store_dir(spark) or run_dir(spark, "meter-ingest")
+    t_src, t_glob = _landing(spark, root, "meter_telemetry")
+    e_src, e_glob = _landing(spark, root, "meter_events")
     targets = {"meter_telemetry": f"{work}/meter_telemetry", "meter_events": f"{work}/meter_events"}
     for q in start_meter_ingest(spark, t_src, e_src, targets["meter_telemetry"],
                                 targets["meter_events"], f"{work}/checkpoints", True, 5,
@@ -97,7 +107,7 @@ def stream_enrich_temp(spark: SparkSession, root: str, work: str | None = None)
     """Enrich every landed reading with its city's newest temperature (30 by default)."""
     use_utc(spark)
     work = work or run_dir(spark, "enrich-temp")
-    src, glob = _landing(root, "meter_telemetry")
+    src, glob = _landing(spark, root, "meter_telemetry")
     q = start_enrich_temp(spark, src, tables.table_path(root, "weather"), f"{work}/enriched",
                           f"{work}/checkpoint", True, 5, glob)
     q.awaitTermination()
@@ -151,7 +161,7 @@ def stream_meter_status(spark: SparkSession, root: str, work: str | None = None)
     """Current online state per meter from all landed lifecycle events."""
     use_utc(spark)
     work = work or run_dir(spark, "meter-status")
-    src, glob = _landing(root, "meter_events")
+    src, glob = _landing(spark, root, "meter_events")
     start_meter_status(spark, src, f"{work}/status", f"{work}/checkpoint", True, 5, glob).awaitTermination()
     return KeyedLog(f"{work}/status", ["meter_id"]).current(spark)
 
@@ -181,7 +191,7 @@ def stream_hourly_city_demand(spark: SparkSession, root: str, work: str | None =
     """Hourly readings and mean power per city over all landed readings."""
     use_utc(spark)
     work = work or run_dir(spark, "hourly-demand")
-    src, glob = _landing(root, "meter_telemetry")
+    src, glob = _landing(spark, root, "meter_telemetry")
     start_hourly_city_demand(spark, src, f"{work}/demand", f"{work}/checkpoint", True, 5,
                              glob).awaitTermination()
     return KeyedLog(f"{work}/demand", ["hour", "city"]).current(spark)
@@ -212,7 +222,7 @@ def stream_strain_rollup(spark: SparkSession, root: str, work: str | None = None
     """The five-minute strain index over all landed grid rows."""
     use_utc(spark)
     work = work or run_dir(spark, "strain-rollup")
-    src, glob = _landing(root, "grid_conditions")
+    src, glob = _landing(spark, root, "grid_conditions")
     start_strain_rollup(spark, src, f"{work}/strain", f"{work}/checkpoint", True, 5,
                         glob).awaitTermination()
     return KeyedLog(f"{work}/strain", ["bucket"]).current(spark)
@@ -240,8 +250,8 @@ def stream_offline_telemetry(spark: SparkSession, root: str, work: str | None =
     """Readings sent while their meter was offline, over all landed input."""
     use_utc(spark)
     work = work or run_dir(spark, "offline-telemetry")
-    t_src, t_glob = _landing(root, "meter_telemetry")
-    e_src, e_glob = _landing(root, "meter_events")
+    t_src, t_glob = _landing(spark, root, "meter_telemetry")
+    e_src, e_glob = _landing(spark, root, "meter_events")
     start_offline_telemetry(spark, t_src, e_src, f"{work}/store", f"{work}/checkpoint", True, 5,
                             t_glob, e_glob).awaitTermination()
     return OfflineFlags(spark, f"{work}/store").flagged()

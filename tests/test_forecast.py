@@ -18,7 +18,10 @@ def test_held_out_error_on_planted_relation(spark):
         [(BASE + dt.timedelta(minutes=5 * i), 0.0, ratios[i], "NORMAL", temps[i]) for i in range(n)],
         "bucket timestamp, load_mw double, strain_ratio double, strain_level string, statewide_temp_c double")
     readings = fx.telemetry(spark)
-    out = forecast.strain_forecast(spark, index, readings).where("NOT in_training AND actual_ratio IS NOT NULL")
+    weather = spark.createDataFrame(
+        [(BASE + dt.timedelta(minutes=5 * i), temps[i % n], BASE - dt.timedelta(days=1)) for i in range(n + 24)],
+        "ts timestamp, temperature_c double, ingested_at timestamp")
+    out = forecast.strain_forecast(spark, index, readings, weather).where("NOT in_training AND actual_ratio IS NOT NULL")
     rows = out.collect()
     assert len(rows) > 100
     err = max(abs(r["predicted_ratio"] - r["actual_ratio"]) for r in rows)
