@@ -208,12 +208,11 @@ def blocking_checks(report_rows: list[dict]) -> dict[str, list[str]]:
 
 # ----------------------------------------------------------------------- jobs
 
-def _models(spark: SparkSession, root: str, materialize: bool,
+def _models(spark: SparkSession, frames: dict[str, DataFrame], materialize: bool,
             counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    """Staging frames plus the three marts. With ``materialize`` each mart is
+    """Staging frames plus the three marts built from them. With ``materialize`` each mart is
     written once to a run folder (its row count observed on the write), so
     every check reads it without recomputing it."""
-    frames = staging.staged(spark, root)
     built = marts.build_marts(frames)
     if materialize:
         scratch = run_dir(spark, "marts")
@@ -227,7 +226,7 @@ def _models(spark: SparkSession, root: str, materialize: bool,
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in each not-null column of the staged tables and the marts."""
-    return required_columns(_models(spark, root, materialize=False))
+    return required_columns(_models(spark, staging.staged(spark, root), materialize=False))
 
 
 def check_mart_keys_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -261,26 +260,26 @@ def check_offline_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the 23 checks, store the report (replaced in full) and return it."""
-    report = quality_counts(spark, _models(spark, root, materialize=True))
+    report = quality_counts(spark, _models(spark, staging.staged(spark, root), materialize=True))
     target = f"{warehouse_dir(spark, root)}/quality_report"
     report.coalesce(1).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def transform_models(spark: SparkSession, root: str) -> DataFrame:
-    """Whole model build with the quality gate.
+def gated_build(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Builds the marts from ``frames`` and publishes those that pass their checks.
 
     Exposes the four staging views and checks staging first; then builds
     each mart once into a run folder and checks it; stores the quality
     report; and overwrites a published mart in full only when no error-level
     check blocks it, leaving a withheld mart's stored version untouched.
-    Returns one row per mart: rows, published, withheld_by.
+    Returns one row per mart (rows, published, withheld_by) and the marts as
+    built, published or not.
     """
-    frames = staging.staged(spark, root)
     staging.expose_views(frames)
     staged_report = [r.asDict() for r in staging_checks(spark, frames).collect()]
     counts: dict[str, int] = {}
-    built = _only(_models(spark, root, materialize=True, counts=counts), MART_INPUTS)
+    built = _only(_models(spark, frames, materialize=True, counts=counts), MART_INPUTS)
     mart_report = [r.asDict() for r in mart_checks(spark, built).collect()]
     report_rows = staged_report + mart_report
     report_target = f"{warehouse_dir(spark, root)}/quality_report"
@@ -293,4 +292,9 @@ def transform_models(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType([StructField("mart", StringType()), StructField("rows", LongType()),
                          StructField("published", BooleanType()),
                          StructField("withheld_by", StringType())])
-    return spark.createDataFrame(out, schema)
+    return spark.createDataFrame(out, schema), built
+
+
+def transform_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whole model build with the quality gate: per mart its rows and what withheld it."""
+    return gated_build(spark, root, staging.staged(spark, root))[0]

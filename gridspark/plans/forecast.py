@@ -18,14 +18,15 @@ hour of day on the driver (24 small systems, not data).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from gridspark import schemas
 from gridspark.functions import hour_of_day, shift_time, time_bucket
 from gridspark.plans import marts
-from gridspark.session import use_utc
+from gridspark.session import reliable_checkpoint, use_utc
 from gridspark.sources import tables
 
 FEATURES = ["d_temp", "momentum", "d_power"]
@@ -120,6 +121,65 @@ def strain_forecast(spark: SparkSession, index: DataFrame, telemetry: DataFrame,
                     "in_training"))
 
 
+def walk_forward(index: DataFrame, telemetry: DataFrame, weather: DataFrame, horizon_s: int = 3600,
+                 ridge: float = 1e-3) -> DataFrame:
+    """(bucket, predicted_level) where each bucket's model has learned only from outcomes known by then.
+
+    The sums of products behind each fit are running sums per hour of day.
+    An outcome counts from the bucket in which it is observed.
+    """
+    rows = forecast_rows(index, telemetry, weather, horizon_s)
+    xs = [F.lit(1.0)] + [F.col(f) for f in FEATURES]
+    k = len(xs)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    products = [F.lit(1.0), *[xs[i] * xs[j] for i, j in pairs], *[x * F.col("target") for x in xs]]
+    # One row per bucket: an hour of day has twelve a day, however large the tables are.
+    known = (Window.partitionBy("hour_of_day").orderBy(F.unix_seconds("bucket"))
+             .rangeBetween(Window.unboundedPreceding, -horizon_s))
+    sums = F.array(*[F.coalesce(F.sum(F.when(F.col("target").isNotNull(), p)).over(known), F.lit(0.0)) for p in products])
+
+    @F.pandas_udf("double")
+    def change(sums: pd.Series, features: pd.Series) -> pd.Series:
+        if not len(sums):
+            return pd.Series([], dtype=float)
+        s, x = np.stack(sums.to_numpy()), np.stack(features.to_numpy())
+        a = np.zeros((len(s), k, k))
+        for at, (i, j) in enumerate(pairs, 1):
+            a[:, i, j] = a[:, j, i] = s[:, at]
+        free = np.eye(k)
+        free[0, 0] = 0.0
+        a += ridge * np.maximum(1.0, s[:, 0])[:, None, None] * free
+        beta = np.einsum("nij,nj->ni", np.linalg.pinv(a, hermitian=True), s[:, 1 + len(pairs):])
+        return pd.Series((beta * x).sum(axis=1))
+
+    return (rows.select("bucket", "ratio", sums.alias("sums"), F.array(*xs).alias("features"))
+            .withColumn("predicted", F.col("ratio") + change("sums", "features"))
+            .select("bucket", _level("predicted").alias("predicted_level")))
+
+
+def forecast_skill(index: DataFrame, telemetry: DataFrame, weather: DataFrame, horizon_s: int = 3600) -> DataFrame:
+    """Share of next-hour levels that the forecast and persistence get right, per level and hour of day."""
+    index = reliable_checkpoint(index)  # one row per bucket, read several times
+    later = index.select(shift_time("bucket", -horizon_s).alias("bucket"), F.col("bucket").alias("later"),
+                         F.col("strain_level").alias("actual"))
+    cases = (index.select("bucket", "strain_level").join(later, "bucket")
+             .join(walk_forward(index, telemetry, weather, horizon_s), "bucket"))
+
+    def share(hit) -> F.Column:
+        return F.avg(hit.cast("double"))
+
+    return (cases.groupBy(F.col("actual").alias("strain_level"), hour_of_day("later").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("cases"),
+                 share(cases["strain_level"] == F.col("actual")).alias("persistence_hit_rate"),
+                 share(F.col("predicted_level") == F.col("actual")).alias("forecast_hit_rate")))
+
+
+def strain_forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rates of the next-hour forecast and of persistence, without hindsight."""
+    use_utc(spark)
+    return forecast_skill(marts.grid_strain_frame(spark, root), tables.meter_telemetry(spark, root), tables.weather(spark, root))
+
+
 def strain_forecast_next_hour(spark: SparkSession, root: str) -> DataFrame:
     """Predict each bucket's strain one hour ahead from load, weather forecasts and history."""
     use_utc(spark)

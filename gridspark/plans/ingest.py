@@ -169,7 +169,7 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
 
 # ----------------------------------------------------------------------- jobs
 
-def _stored(spark: SparkSession, landed: DataFrame, appended: str) -> DataFrame:
+def with_appended(spark: SparkSession, landed: DataFrame, appended: str) -> DataFrame:
     """The stored table: the landed rows plus what this store has appended.
 
     ``landed`` already holds the rows of the session's own store.
@@ -200,7 +200,7 @@ def ingest_grid(spark: SparkSession, root: str, target: str | None = None) -> Da
     target = target or f"{store_dir(spark) or run_dir(spark, 'ingest-grid')}/grid_conditions"
     landed = tables.grid_conditions(spark, root)
     _, stamp = load_grid(spark, tables.load_feed(spark, root), tables.fuel_feed(spark, root),
-                         target, _stored(spark, landed, target))
+                         target, with_appended(spark, landed, target))
     measures = ["load_mw", "capacity_mw", "wind_mw", "solar_mw"]
     out = _written(spark, target, stamp, measures, ["ts", "region"])
     if out is None:
@@ -218,7 +218,7 @@ def ingest_weather(spark: SparkSession, root: str, target: str | None = None) ->
     target = target or f"{store_dir(spark) or run_dir(spark, 'ingest-weather')}/weather"
     landed = tables.weather(spark, root)
     _, stamp = load_weather(spark, tables.weather_payloads(spark, root), target,
-                            _stored(spark, landed, target))
+                            with_appended(spark, landed, target))
     measures = ["temperature_c", "humidity_pct", "wind_speed_kmh"]
     out = _written(spark, target, stamp, measures, ["ts", "city"])
     if out is None:
@@ -246,7 +246,7 @@ def refresh_ingest(spark: SparkSession, root: str, store: str | None = None) ->
     ):
         target = f"{store}/{name}"
         try:
-            written, _ = loader(target, _stored(spark, source(spark, root), target))
+            written, _ = loader(target, with_appended(spark, source(spark, root), target))
             results.append((name, int(written)))
         except Exception as exc:  # keep the other target's load
             errors.append((name, exc))

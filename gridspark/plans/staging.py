@@ -36,16 +36,22 @@ def stage_meter_events(raw: DataFrame) -> DataFrame:
     return raw.select("ts", "meter_id", "event_type", "detail")
 
 
-def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def stage_all(grid: DataFrame, weather: DataFrame, telemetry: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
     """The four staging frames keyed by model name."""
     return {
-        "stg_grid_conditions": stage_grid_conditions(tables.grid_conditions(spark, root)),
-        "stg_weather": stage_weather(tables.weather(spark, root)),
-        "stg_meter_telemetry": stage_meter_telemetry(tables.meter_telemetry(spark, root)),
-        "stg_meter_events": stage_meter_events(tables.meter_events(spark, root)),
+        "stg_grid_conditions": stage_grid_conditions(grid),
+        "stg_weather": stage_weather(weather),
+        "stg_meter_telemetry": stage_meter_telemetry(telemetry),
+        "stg_meter_events": stage_meter_events(events),
     }
 
 
+def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The staging frames of the tables under ``root``."""
+    return stage_all(tables.grid_conditions(spark, root), tables.weather(spark, root),
+                     tables.meter_telemetry(spark, root), tables.meter_events(spark, root))
+
+
 def stg_grid_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Staged grid rows; the ratio is reported as a double."""
     df = stage_grid_conditions(tables.grid_conditions(spark, root))

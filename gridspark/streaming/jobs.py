@@ -168,18 +168,18 @@ def stream_meter_status(spark: SparkSession, root: str, work: str | None = None)
 
 # ----------------------------------------------------- hourly city demand
 
-def start_hourly_city_demand(spark: SparkSession, telemetry_src: str, target: str, checkpoint: str,
-                             once: bool = True, interval_s: int = 5,
-                             telemetry_glob: str | None = None):
-    """Running readings and mean power per (hour, city); no watermark, so late
-    rows update their hour. State holds one row per hour and city."""
-    log = KeyedLog(target, ["hour", "city"])
+def start_city_demand(spark: SparkSession, telemetry_src: str, target: str, checkpoint: str,
+                      once: bool = True, interval_s: int = 5, telemetry_glob: str | None = None,
+                      width: str = "1 hour", start: str = "hour"):
+    """Running readings and mean power per (time of ``width``, city); no watermark, so
+    late rows update their time. State holds one row per time and city."""
+    log = KeyedLog(target, [start, "city"])
     stream = stream_source(spark, telemetry_src, schemas.METER_TELEMETRY, telemetry_glob)
-    running = (stream.withColumn("hour", time_bucket("ts", "1 hour"))
-               .groupBy("hour", "city")
+    running = (stream.withColumn(start, time_bucket("ts", width))
+               .groupBy(start, "city")
                .agg(F.count(F.lit(1)).alias("readings"), F.avg("power_kw").alias("_avg")))
     def shaped(df: DataFrame, batch_id: int) -> None:
-        log.write(df.select("hour", "city", "readings", as_double("_avg").alias("avg_power_kw")),
+        log.write(df.select(start, "city", "readings", as_double("_avg").alias("avg_power_kw")),
                   batch_id)
 
     writer = (running.writeStream.outputMode("update").foreachBatch(shaped)
@@ -187,6 +187,13 @@ def start_hourly_city_demand(spark: SparkSession, telemetry_src: str, target: st
     return with_trigger(writer, once, interval_s).start()
 
 
+def start_hourly_city_demand(spark: SparkSession, telemetry_src: str, target: str, checkpoint: str,
+                             once: bool = True, interval_s: int = 5,
+                             telemetry_glob: str | None = None):
+    """Running readings and mean power per (hour, city)."""
+    return start_city_demand(spark, telemetry_src, target, checkpoint, once, interval_s, telemetry_glob)
+
+
 def stream_hourly_city_demand(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Hourly readings and mean power per city over all landed readings."""
     use_utc(spark)
@@ -256,3 +263,30 @@ def stream_offline_telemetry(spark: SparkSession, root: str, work: str | None =
                             t_glob, e_glob).awaitTermination()
     return OfflineFlags(spark, f"{work}/store").flagged()
 
+
+# ---------------------------------------------------------- dispatch signal
+
+def dispatch_signal(demand: DataFrame, strain: DataFrame) -> DataFrame:
+    """Each city's demand beside the grid's strain in the same five minutes."""
+    return demand.join(strain.select("bucket", "strain_ratio", "strain_level"), "bucket", "left").select(
+        "bucket", "city", "readings", "avg_power_kw", "strain_ratio", "strain_level")
+
+
+def stream_dispatch_signal(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The signal a battery fleet dispatches against, over all landed grid rows and readings.
+
+    Each stream keeps its own table current and the signal is their join when
+    it is read. A late row of either one revises every row that it bears on.
+    Given the same ``work`` folder, a later call goes on where this one ended.
+    """
+    use_utc(spark)
+    work = work or run_dir(spark, "dispatch-signal")
+    t_src, t_glob = _landing(spark, root, "meter_telemetry")
+    g_src, g_glob = _landing(spark, root, "grid_conditions")
+    running = [start_city_demand(spark, t_src, f"{work}/demand", f"{work}/checkpoints/demand", True, 5, t_glob,
+                                 "5 minutes", "bucket"),
+               start_strain_rollup(spark, g_src, f"{work}/strain", f"{work}/checkpoints/strain", True, 5, g_glob)]
+    for query in running:
+        query.awaitTermination()
+    return dispatch_signal(KeyedLog(f"{work}/demand", ["bucket", "city"]).current(spark),
+                           KeyedLog(f"{work}/strain", ["bucket"]).current(spark))
