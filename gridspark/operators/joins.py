@@ -16,6 +16,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     lookup. Beyond the bound the plain DataFrame is returned and Spark picks
     a shuffle join, with adaptive execution splitting skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.functions import elapsed_micros
 from gridspark.operators.timeseries import (
     DEFAULT_SLICE,
+    INTERVAL_SLICE,
     pair_outages,
     previous_timestamp,
     readings_in_intervals,
@@ -63,7 +64,7 @@ def offline_windows(events: DataFrame, width: str = DEFAULT_SLICE) -> DataFrame:
 
 
 def check_offline_telemetry(telemetry: DataFrame, events: DataFrame,
-                            width: str = DEFAULT_SLICE) -> DataFrame:
+                            width: str = INTERVAL_SLICE) -> DataFrame:
     """Readings sent strictly inside an outage window of their meter.
 
     Open windows last forever. A reading inside two windows is reported

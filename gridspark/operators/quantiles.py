@@ -1,10 +1,7 @@
 """Exact nearest-rank quantiles per group without gathering a large group in one task.
 
-Groups of at most ``SMALL_GROUP`` values use Spark's ``percentile_disc``,
-which keeps a group's values in one bounded buffer. A very large group (a
-city-day, a shared meter id) would not fit one task that way, so groups
-above the bound, found with one partial count and broadcast as a short
-list, take the k-th smallest value in two counting passes instead:
+A very large group (a city-day, a shared meter id) would not fit one task's
+buffer, so every group takes its k-th smallest value in two counting passes:
 
 1. Each value gets an order-preserving bucket that does not depend on the
    data (sign, then 16 steps per power of two of the magnitude). Counts per
@@ -19,9 +16,7 @@ one bucket (a ~4% relative range), not the size of the group.
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +24,6 @@ from pyspark.sql import functions as F
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.session import reliable_checkpoint
 
-# Values per group up to which a group is ranked in one buffer.
-SMALL_GROUP = 100_000
-
 STEPS_PER_OCTAVE = 16
 _OFFSET = 1100 * STEPS_PER_OCTAVE
 
@@ -43,17 +35,8 @@ def order_bucket(value) -> F.Column:
     return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("long")
 
 
-def _rank_fraction(q: float) -> float:
-    """The largest double not above the decimal ``q``, so ceil(q * n) is never one too high."""
-    d = float(q)
-    if Fraction(d) > Fraction(str(q)):
-        d = math.nextafter(d, 0.0)
-    return d
-
-
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    quantiles: dict[str, float], with_stats: bool = False,
-                    small_group: int = SMALL_GROUP) -> DataFrame:
+                    quantiles: dict[str, float], with_stats: bool = False) -> DataFrame:
     """Per group of ``keys``: n (non-NULL count) and, for each named q, the
     ceil(q * n)-th smallest ``value`` counting repeats (nearest rank).
 
@@ -62,26 +45,6 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     Groups whose values are all NULL are absent.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    vtype = vals.schema["_v"].dataType
-    big = (vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > small_group).select(*keys))
-    # At most (values / small_group) rows: materialized once, read twice.
-    big = reliable_checkpoint(big)
-    big_b = broadcast_if_small(big)
-    small_vals = vals.join(big_b, keys, "left_anti")
-    disc = [F.expr(f"percentile_disc({_rank_fraction(q)!r}) WITHIN GROUP (ORDER BY _v)")
-            .cast(vtype).alias(name) for name, q in quantiles.items()]
-    stats = [F.sum("_v").alias("sum"), F.min("_v").alias("min"), F.max("_v").alias("max")] if with_stats else []
-    small = small_vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *disc, *stats)
-    if big.limit(1).count() == 0:
-        return small
-    large = _histogram_quantiles(vals.join(big_b, keys, "left_semi"), keys, quantiles, with_stats)
-    return small.unionByName(large.select(*small.columns))
-
-
-def _histogram_quantiles(vals: DataFrame, keys: list[str], quantiles: dict[str, float],
-                         with_stats: bool) -> DataFrame:
-    """The two counting passes over ``vals`` (keys, ``_v``), for large groups."""
     vals = vals.withColumn("_b", order_bucket("_v"))
     hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"),
                                          F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))

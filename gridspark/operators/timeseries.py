@@ -7,7 +7,6 @@ meter id such as a factory-default id can hold a large share of all rows.
 They work on time slices of each key, ``(key, slice)``, so a hot key is
 spread over as many tasks as it has slices, and then stitch the slices
 together through a small per-slice summary (one row per key and slice).
-A slice that still holds a burst of one key is cut finer (``slice_ids``).
 Repeated copies of a row are collapsed by partial aggregation before any
 shuffle, so a large group of copies never reaches one task either.
 """
@@ -24,36 +23,11 @@ from gridspark.session import reliable_checkpoint
 
 SLICE = "_slice"
 
-# Default slice width for per-key ordered operators.
-DEFAULT_SLICE = "1 hour"
+# Slice width of the per-key ordered operators, at any input size.
+DEFAULT_SLICE = "10 minutes"
 
-# A (key, slice) with more rows than this is split into FINE_SLICE pieces.
-HEAVY_SLICE_ROWS = 2_000_000
-FINE_SLICE = "1 minute"
-
-
-def slice_ids(df: DataFrame, keys: list[str], ts: str, width: str = DEFAULT_SLICE,
-              heavy_rows: int | None = None, fine: str = FINE_SLICE) -> DataFrame:
-    """Add the ordered slice id ``_slice`` used to split each key's rows by time.
-
-    Ids count ``fine`` units since the epoch, so they follow time. A row's
-    slice is its ``width`` slice, except in the rare (key, slice) holding
-    more than ``heavy_rows`` rows, which is cut into ``fine`` slices so no
-    window partition receives a burst of one key whole. The heavy slices
-    come from a partial count over the input in the same plan. Their number
-    is at most (input rows / heavy_rows), about a million even for 2e12
-    rows, which bounds the broadcast.
-    """
-    heavy_rows = HEAVY_SLICE_ROWS if heavy_rows is None else heavy_rows
-    ratio = width_micros(width) // width_micros(fine)
-    tagged = df.withColumn("_coarse", time_slice(ts, width))
-    heavy = (tagged.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > heavy_rows)
-             .select(*keys, "_coarse", F.lit(True).alias("_heavy")))
-    return (tagged.join(F.broadcast(heavy), [*keys, "_coarse"], "left")
-            .withColumn(SLICE, F.when(F.col("_heavy"), time_slice(ts, fine))
-                        .otherwise(F.col("_coarse") * F.lit(ratio)))
-            .drop("_coarse", "_heavy"))
+# Slice width that intervals are cut into; they may last for days.
+INTERVAL_SLICE = "1 hour"
 
 
 def _carry_from_earlier_slices(summary: DataFrame, keys: list[str], value: str,
@@ -76,7 +50,7 @@ def previous_timestamp(df: DataFrame, keys: list[str], ts: str = "ts", out: str
     summary computed from the input with partial aggregation (a small
     shuffle). ``count`` names an optional column of input rows per ts.
     """
-    raw = slice_ids(df.select(*keys, ts), keys, ts, width)
+    raw = df.select(*keys, ts, time_slice(ts, width).alias(SLICE))
     d = raw.groupBy(*keys, SLICE, ts).agg(F.count(F.lit(1)).alias(count or "_rows"))
     w = Window.partitionBy(*keys, SLICE).orderBy(ts)
     d = d.withColumn("_prev_in_slice", F.lag(ts).over(w))
@@ -131,8 +105,8 @@ def pair_outages(events: DataFrame, width: str = DEFAULT_SLICE,
     online of the meter's later slices, from a per-slice summary built with
     partial aggregation. Returns meter_id, offline_ts, recovered_ts.
     """
-    typed = slice_ids(events.where(F.col("event_type").isin(offline, online))
-                      .select("meter_id", "ts", "event_type"), ["meter_id"], "ts", width)
+    typed = (events.where(F.col("event_type").isin(offline, online))
+             .select("meter_id", "ts", "event_type", time_slice("ts", width).alias(SLICE)))
     is_on = F.col("event_type") == online
     marks = (typed.groupBy("meter_id", SLICE, "ts")
              .agg(F.max((F.col("event_type") == offline).cast("int")).alias("_has_off"),
@@ -158,7 +132,7 @@ def outage_log(events: DataFrame, width: str = DEFAULT_SLICE) -> DataFrame:
 
 def readings_in_intervals(readings: DataFrame, windows: DataFrame, key: str = "meter_id",
                           ts: str = "ts", start: str = "offline_ts", end: str = "end_ts",
-                          width: str = DEFAULT_SLICE, open_until_us: int | None = None) -> DataFrame:
+                          width: str = INTERVAL_SLICE, open_until_us: int | None = None) -> DataFrame:
     """Interval join: pairs of a reading and a window of the same key with start < ts < end.
 
     ``end`` may be NULL for a window that never closes. Windows are cut into

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.functions import time_slice, utc_date
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.session import reliable_checkpoint
-from gridspark.operators.timeseries import DEFAULT_SLICE, outage_log
+from gridspark.operators.timeseries import INTERVAL_SLICE, outage_log
 from gridspark.operators.quality import check_offline_telemetry
 from gridspark.plans.marts import events_of_type
 from gridspark.sources import tables
@@ -20,7 +20,7 @@ def outage_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_after_open(outages: DataFrame, telemetry: DataFrame,
-                        width: str = DEFAULT_SLICE) -> DataFrame:
+                        width: str = INTERVAL_SLICE) -> DataFrame:
     """For outages that never recovered: readings the meter sent afterwards.
 
     Readings strictly after ``offline_ts`` are those later in the outage's

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import as_double, time_bucket, time_slice, utc_date
 from gridspark.functions.core import width_micros
-from gridspark.operators.timeseries import DEFAULT_SLICE, pair_outages, previous_timestamp
+from gridspark.operators.timeseries import INTERVAL_SLICE, pair_outages, previous_timestamp
 from gridspark.plans import marts, reports
 from gridspark.session import use_utc
 from gridspark.sources import tables
@@ -54,7 +54,7 @@ def silences(telemetry: DataFrame, gap_seconds: float = 60) -> DataFrame:
     return gaps.join(city, ["meter_id", "start"])
 
 
-def session_gaps(telemetry: DataFrame, events: DataFrame, width: str = DEFAULT_SLICE) -> DataFrame:
+def session_gaps(telemetry: DataFrame, events: DataFrame, width: str = INTERVAL_SLICE) -> DataFrame:
     """Silences per (city, day of their start), their length, and the part spent offline.
 
     Outages that end with the same recovery overlap, so only the longest of

@@ -1,32 +1,19 @@
 """Operators against brute-force versions on generated rows."""
 
-import contextlib
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridspark.operators.quantiles import exact_quantiles
-from gridspark.operators import timeseries
 from gridspark.operators.timeseries import pair_outages, previous_timestamp, sessionize
 
 BASE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
-@contextlib.contextmanager
-def heavy_slices(rows):
-    """Temporarily treat slices above ``rows`` rows as heavy (None: the default bound)."""
-    saved = timeseries.HEAVY_SLICE_ROWS
-    if rows is not None:
-        timeseries.HEAVY_SLICE_ROWS = rows
-    try:
-        yield
-    finally:
-        timeseries.HEAVY_SLICE_ROWS = saved
-
-
 def _at(seconds):
     return BASE + dt.timedelta(seconds=seconds)
 
@@ -51,28 +38,26 @@ event_rows = st.lists(st.tuples(st.sampled_from(["M1", "M2", "M0000"]),
 
 
 @settings(max_examples=15, deadline=None)
-@given(event_rows, st.sampled_from(["1 minute", "10 minutes", "1 hour"]), st.sampled_from([None, 2]))
-def test_pair_outages_matches_naive_pairing(spark, rows, width, heavy):
+@given(event_rows, st.sampled_from(["1 minute", "10 minutes", "1 hour"]))
+def test_pair_outages_matches_naive_pairing(spark, rows, width):
     events = [(m, BASE + dt.timedelta(minutes=3 * k), e) for m, k, e in rows]
     df = spark.createDataFrame(events or [("M1", BASE, "fault")],
                                "meter_id string, ts timestamp, event_type string")
-    with heavy_slices(heavy):
-        got = {(r["meter_id"], r["offline_ts"]): r["recovered_ts"] for r in pair_outages(df, width).collect()}
+    got = {(r["meter_id"], r["offline_ts"]): r["recovered_ts"] for r in pair_outages(df, width).collect()}
     want = naive_pairs(events)
     assert {k: v for k, v in got.items()} == want
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 500)), min_size=1, max_size=60),
-       st.sampled_from(["10 minutes", "1 hour"]), st.sampled_from([None, 3]))
-def test_sessions_and_previous_match_naive(spark, rows, width, heavy):
+       st.sampled_from(["1 minute", "10 minutes", "1 hour"]))
+def test_sessions_and_previous_match_naive(spark, rows, width):
     pts = sorted({(k, BASE + dt.timedelta(seconds=30 * s)) for k, s in rows})
     df = spark.createDataFrame(pts, "key string, ts timestamp")
-    with heavy_slices(heavy):
-        prev = {(r["key"], r["ts"]): r["prev_ts"] for r in
-                previous_timestamp(df, ["key"], "ts", "prev_ts", width).collect()}
-        sess = {(r["key"], r["ts"]): r["session_start"] for r in
-                sessionize(df, ["key"], 60, "ts", "session_start", width).collect()}
+    prev = {(r["key"], r["ts"]): r["prev_ts"] for r in
+            previous_timestamp(df, ["key"], "ts", "prev_ts", width).collect()}
+    sess = {(r["key"], r["ts"]): r["session_start"] for r in
+            sessionize(df, ["key"], 60, "ts", "session_start", width).collect()}
     last, start = {}, {}
     for k, t in pts:
         p = last.get(k)
@@ -89,15 +74,19 @@ def test_sessions_and_previous_match_naive(spark, rows, width, heavy):
 def test_exact_quantiles_match_nearest_rank(spark, rows):
     data = [(g, v / 7.0) for g, v in rows] + [("hot", 1.0)] * 50
     df = spark.createDataFrame(data, "g string, v double")
-    for small_group in (10**9, 3):  # every group in one buffer; most groups by histogram
-        got = {r["g"]: (r["n"], r["p50"], r["p95"], r["min"], r["max"]) for r in
-               exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, with_stats=True,
-                               small_group=small_group).collect()}
-        for g in {g for g, _ in data}:
-            vals = sorted(v for gg, v in data if gg == g)
-            n = len(vals)
-            assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1],
-                              vals[0], vals[-1])
+    got = {r["g"]: (r["n"], r["p50"], r["p95"], r["min"], r["max"]) for r in
+           exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, with_stats=True).collect()}
+    for g in {g for g, _ in data}:
+        vals = sorted(v for gg, v in data if gg == g)
+        n = len(vals)
+        assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1],
+                          vals[0], vals[-1])
+
+
+def test_exact_quantiles_keep_every_digit(spark):
+    value = Decimal("123456789012.123457")
+    df = spark.createDataFrame([("g", value)], "g string, v decimal(18,6)")
+    assert exact_quantiles(df, ["g"], "v", {"p50": 0.5}).first()["p50"] == value
 
 
 def test_results_ignore_partitioning(spark):
