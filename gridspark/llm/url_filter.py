@@ -9,8 +9,8 @@ number of levels that accept it in a row is odd. This is exact because the
 levels are built over the complete set of keys in the corpus.
 
 Everything is DataFrame expressions. A filter is one array value that Spark
-hands to the tasks. Lists longer than ``slice_keys`` are split by key hash,
-and the table passes one bounded cascade after the other.
+hands to the tasks. Where a level would hold more than ``slice_keys``,
+keys are split by hash and the table passes one bounded cascade after the other.
 """
 
 from __future__ import annotations
@@ -109,13 +109,15 @@ def flag_listed(rows: DataFrame, key_col: str, listed: DataFrame, flag: str, sli
 
     ``listed`` has one column of keys; keys that ``rows`` lacks and repeated or
     null keys change nothing. A null key is never listed. ``slice_keys``
-    bounds the listed keys per cascade, hence the size of what tasks receive.
+    bounds the keys per level, hence the size of what tasks receive: the
+    listed ones and the unlisted ones that a level accepts, about one in 75.
     """
     known = listed.toDF("key").filter("key IS NOT NULL").withColumn("listed", F.lit(True))
     universe = rows.select(F.col(key_col).alias("key"), F.lit(False).alias("listed")).filter("key IS NOT NULL")
     universe = reliable_checkpoint(universe.distinct().union(known.distinct())
                                    .groupBy("key").agg(F.bool_or("listed").alias("listed")))
-    slices = max(1, math.ceil(universe.filter("listed").count() / slice_keys))
+    n_listed, n_other = universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    slices = max(1, math.ceil(max(n_listed, n_other / 50) / slice_keys))
     part = F.pmod(F.xxhash64(F.lit("slice"), F.col("key")), F.lit(slices))
     out = rows.withColumn(flag, F.lit(False))
     for i in range(slices):
