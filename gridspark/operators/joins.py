@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, in bytes of its rows as text, that a job broadcasts after measuring it.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows take at most ``max_bytes``.
 
-    The count is a small job over a side that is already aggregated or a
+    The size is a small job over a side that is already aggregated or a
     lookup. Beyond the bound the plain DataFrame is returned and Spark picks
     a shuffle join, with adaptive execution splitting skewed partitions.
     """
-    if df.count() <= max_rows:
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0]
+    if (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df

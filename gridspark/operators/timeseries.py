@@ -132,24 +132,27 @@ def outage_log(events: DataFrame, width: str = DEFAULT_SLICE) -> DataFrame:
 
 def readings_in_intervals(readings: DataFrame, windows: DataFrame, key: str = "meter_id",
                           ts: str = "ts", start: str = "offline_ts", end: str = "end_ts",
-                          width: str = INTERVAL_SLICE, open_until_us: int | None = None) -> DataFrame:
+                          width: str = INTERVAL_SLICE, span_us: tuple[int, int] | None = None) -> DataFrame:
     """Interval join: pairs of a reading and a window of the same key with start < ts < end.
 
     ``end`` may be NULL for a window that never closes. Windows are cut into
     the time slices they cover, open ones up to the key's last reading, and
     joined to readings on (key, slice), so the work grows with the readings
     and the covered slices rather than readings times windows of a key.
-    ``open_until_us`` caps open windows at a known newest reading time
-    instead of each key's last reading.
+    ``span_us`` gives the earliest and latest reading time where they are
+    known: then only the part of a window within them is cut into slices.
     """
-    if open_until_us is None:
+    if span_us is None:
         last = readings.groupBy(key).agg(F.max(ts).alias("_last_reading"))
-        win = windows.join(last, key, "inner")
+        win = (windows.join(last, key, "inner").withColumn("_lo", F.col(start))
+               .withColumn("_hi", F.coalesce(F.col(end), F.col("_last_reading"))))
     else:
-        win = windows.withColumn("_last_reading", F.timestamp_micros(F.lit(open_until_us)))
-    win = (win.withColumn("_hi", F.coalesce(F.col(end), F.col("_last_reading")))
-           .where(F.col("_hi") > F.col(start))
-           .withColumn(SLICE, F.explode(F.sequence(time_slice(start, width), time_slice("_hi", width)))))
+        first, last = (F.timestamp_micros(F.lit(us)) for us in span_us)
+        win = (windows.where((F.col(start) < last) & (F.col(end).isNull() | (F.col(end) > first)))
+               .withColumn("_lo", F.greatest(F.col(start), first))
+               .withColumn("_hi", F.least(F.col(end), last)))
+    win = (win.where(F.col("_hi") > F.col(start))
+           .withColumn(SLICE, F.explode(F.sequence(time_slice("_lo", width), time_slice("_hi", width)))))
     # Name-based join: window columns get a prefix so no column is ambiguous
     # even when both sides descend from the same tables.
     wcols = [c for c in windows.columns if c != key]

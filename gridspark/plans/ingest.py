@@ -17,7 +17,7 @@ from gridspark import schemas
 from gridspark.functions import utc_date
 from gridspark.operators.joins import broadcast_if_small
 from gridspark.operators.timeseries import resample_mean
-from gridspark.session import run_dir, store_dir, use_utc
+from gridspark.session import reliable_checkpoint, run_dir, store_dir, use_utc
 from gridspark.sources import feeds, sinks, tables
 
 # Capacity approximation: headroom over the day's highest 5-minute mean load.
@@ -162,6 +162,7 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
     rows = sinks.apply_defaults(
         weather_rows(payloads).select("ts", "city", *[F.col(m).cast(schemas.MEASURE).alias(m) for m in measures]),
         "weather", stamp)
+    rows = reliable_checkpoint(rows)  # each document is parsed once, then checked and stored
     sinks.enforce_required(rows, "weather")
     written = sinks.insert_if_absent(rows, target, schemas.KEYS["weather"], ["ts"], existing)
     return written, stamp

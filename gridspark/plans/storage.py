@@ -3,7 +3,7 @@ table and the incrementally merged meter-health table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -89,18 +89,27 @@ def dedupe_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ incremental health
 
-def _batch_of(df: DataFrame) -> DataFrame:
-    """Batch id of a landed row: the UTC day it landed ('unknown' without a landing time)."""
-    return df.withColumn("_batch", F.coalesce(
-        F.date_format(F.col("ingested_at"), "yyyy-MM-dd"), F.lit("unknown")))
+def landing_days(df: DataFrame) -> DataFrame:
+    """The distinct batch ids of landed rows: the UTC day they landed ('unknown' without a landing time)."""
+    return df.select(_landing_day().alias("batch_id")).distinct()
 
 
-def _in_batch(df: DataFrame, batch_id: str) -> DataFrame:
-    """Rows of one landing-day batch, as a range filter Parquet can push down."""
-    if batch_id == "unknown":
-        return df.where(F.col("ingested_at").isNull())
-    day = F.to_timestamp(F.lit(batch_id))
-    return df.where((F.col("ingested_at") >= day) & (F.col("ingested_at") < day + F.expr("INTERVAL 1 DAY")))
+def _landing_day() -> Column:
+    return F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd"), F.lit("unknown"))
+
+
+def landed_on(df: DataFrame, batch_ids: list[str]) -> DataFrame:
+    """Rows of the given landing days. Their range is a filter that Parquet can use."""
+    days = [b for b in batch_ids if b != "unknown"]
+    wanted = F.col("ingested_at").isNull() if len(days) < len(batch_ids) else F.lit(False)
+    if days:
+        end = F.to_timestamp(F.lit(max(days))) + F.expr("INTERVAL 1 DAY")
+        wanted |= (F.col("ingested_at") >= F.to_timestamp(F.lit(min(days)))) & (F.col("ingested_at") < end)
+    return df.where(wanted & _landing_day().isin(batch_ids))
+
+
+STATE_COLS = ("meter_id string, readings_count long, first_seen timestamp, last_seen timestamp, "
+              "offline_events_count long, offline_us long")
 
 
 class HealthStore:
@@ -110,8 +119,8 @@ class HealthStore:
     mergeable reading statistics (count, first and last reading) and the
     recovered outage totals, plus the published health table; and an
     append-only log of the offline/online events seen so far. Each merge
-    writes a new version and records its batch id, so merging a batch again
-    is a no-op. Reading statistics merge by sum/min/max; outage totals are
+    takes all batches that are new, writes one new version and records their
+    ids, so merging a batch again is a no-op. Reading statistics merge by sum/min/max; outage totals are
     recomputed only for meters with new events, from all their events, so an
     online arriving in a later batch closes an earlier outage.
     """
@@ -139,13 +148,16 @@ class HealthStore:
     def _state(self, name: str, version: int) -> DataFrame | None:
         return self.spark.read.parquet(f"{self.path}/v{version}/{name}") if version else None
 
-    def health(self) -> DataFrame | None:
-        return self._state("health", self.version())
+    def health(self) -> DataFrame:
+        stored = self._state("health", self.version())
+        return self._publish(self.spark.createDataFrame([], STATE_COLS)) if stored is None else stored
 
-    def merge(self, batch_id: str, readings: DataFrame, events: DataFrame) -> bool:
-        """Merge one batch; returns False when it was merged before."""
-        if batch_id in self.merged():
-            return False
+    def merge(self, batch_ids: list[str], readings: DataFrame, events: DataFrame) -> list[str]:
+        """Merge the rows of those landing days that were not merged before; returns these days."""
+        batch_ids = sorted(set(batch_ids) - set(self.merged()))
+        if not batch_ids:
+            return []
+        readings, events = landed_on(readings, batch_ids), landed_on(events, batch_ids)
         old = self.version()
         new = old + 1
         out = f"{self.path}/v{new}"
@@ -189,10 +201,12 @@ class HealthStore:
         state.write.mode("overwrite").parquet(f"{out}/state")
         state = self.spark.read.parquet(f"{out}/state")
         self._publish(state).write.mode("overwrite").parquet(f"{out}/health")
-        (self.spark.createDataFrame([(batch_id, new)], "batch_id string, version long")
+        commits = [(b, new) for b in batch_ids]
+        # One file, so that a merge is recorded as a whole or not at all.
+        (self.spark.createDataFrame(commits, "batch_id string, version long").coalesce(1)
          .write.mode("append").parquet(f"{self.path}/batches"))
-        self._log = self._commits() + [(batch_id, new)]
-        return True
+        self._log = self._commits() + commits
+        return batch_ids
 
     def _publish(self, state: DataFrame) -> DataFrame:
         """Health rows for meters with readings, from the merged state."""
@@ -211,20 +225,15 @@ class HealthStore:
 
 
 def upsert_meter_health(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge readings and events batch by batch (by landing day) into the health table.
+    """Merge the readings and events of new landing days into the health table.
 
-    The batch ids are the landing days present in the input, found with one
-    small distinct query; each batch is merged in landing order. Returns the
-    final health table, equal to a full rebuild.
+    A batch is what landed on one day. All batches that the table has not
+    seen are merged in one pass, so catching up reads the input once. Returns
+    the health table, equal to a full rebuild.
     """
     use_utc(spark)
     health = HealthStore(spark, store or run_dir(spark, "meter-health"))
-    readings = _batch_of(tables.meter_telemetry(spark, root))
-    events = _batch_of(tables.meter_events(spark, root))
-    ids = sorted({r["_batch"] for r in readings.select("_batch").union(events.select("_batch"))
-                  .distinct().collect()}, key=lambda b: (b == "unknown", b))
-    raw_readings = tables.meter_telemetry(spark, root)
-    raw_events = tables.meter_events(spark, root)
-    for batch_id in ids:
-        health.merge(batch_id, _in_batch(raw_readings, batch_id), _in_batch(raw_events, batch_id))
+    readings, events = tables.meter_telemetry(spark, root), tables.meter_events(spark, root)
+    days = landing_days(readings).union(landing_days(events)).distinct()
+    health.merge([r["batch_id"] for r in days.collect()], readings, events)
     return health.health()

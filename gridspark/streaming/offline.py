@@ -2,23 +2,22 @@
 
 Outage windows can change after the fact: a late online event closes a
 window earlier, a late offline opens a new one. So the flagged table is
-maintained per micro-batch from three pieces of state instead of a
-streaming join (which can only add rows):
-
-* append-only logs of the readings and the offline/online events seen,
-* the current outage windows per meter,
-* the current flagged rows.
+maintained per micro-batch from append-only logs instead of a streaming
+join (which can only add rows). There is a log of the readings and one of
+the offline/online events seen, of outage windows added and removed, and of
+flagged rows, each with one folder per micro-batch.
 
 For each micro-batch, windows are recomputed only for meters with new
-events; windows that disappeared or changed are recorded as removed,
-windows that are new or changed are joined to the logged readings of
-their meter and time range, and the batch's new readings are joined to
-the unchanged windows. Flagged rows and removed windows are append-only
-logs, one folder per micro-batch, so a batch writes only what changed.
+events. Windows that disappeared or changed are logged as removed. New or
+changed ones are logged as added and joined to the logged readings of their
+meter and time range. The batch's new readings are joined to the other
+windows, of which only the part within the batch's own time range is cut
+into slices. So a batch writes only what it changed.
+
 Because events are only ever added, a window that changed can never
-return, so the current flags are the logged rows of windows never
-removed. Every batch's folders are written before its commit record, so a
-retried batch rewrites the same folders and a restart resumes from the
+return, so the current windows and flags are the logged ones of windows
+never removed. Every batch's folders are written before its commit record, so
+a retried batch rewrites the same folders and a restart resumes from the
 last commit.
 """
 
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators.timeseries import pair_outages, readings_in_intervals
+from gridspark.session import reliable_checkpoint
 from gridspark.sources import sinks
 
 WINDOW_KEY = ["meter_id", "offline_ts", "recovered_ts"]
@@ -62,22 +62,19 @@ class OfflineFlags:
         row = commits.orderBy(F.desc("batch_id")).limit(1).collect()
         return row[0] if row else None
 
-    def _read(self, name: str, batch_id: int | None, schema: str) -> DataFrame:
-        if batch_id is None:
+    def _standing(self, name: str, upto: int | None, schema: str) -> DataFrame:
+        """Logged rows of windows that were not removed up to a micro-batch."""
+        if upto is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/v{batch_id}/{name}")
+        rows, gone = (self.spark.read.parquet(f"{self.path}/{log}").where(F.col("_batch") <= upto).drop("_batch")
+                      for log in (name, "removed"))
+        return rows.join(gone, _same_window(rows, gone), "left_anti")
 
     def flagged(self) -> DataFrame:
-        """The current flags: logged rows of windows never removed, up to the last commit."""
+        """The current flags."""
         last = self._last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], FLAG_COLS)
-        upto = last["batch_id"]
-        rows = self.spark.read.parquet(f"{self.path}/flagged").where(F.col("_batch") <= upto).drop("_batch")
-        gone = (self.spark.read.parquet(f"{self.path}/removed").where(F.col("_batch") <= upto)
-                .drop("_batch"))
-        return rows.join(gone, _same_window(rows, gone), "left_anti").select(
-            "ts", "meter_id", "city", "power_kw", "offline_ts", "recovered_ts")
+        flags = self._standing("flagged", None if last is None else last["batch_id"], FLAG_COLS)
+        return flags.select("ts", "meter_id", "city", "power_kw", "offline_ts", "recovered_ts")
 
     # merge step ----------------------------------------------------------
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,43 +93,36 @@ class OfflineFlags:
 
         prev = self._last_commit(before=batch_id)
         prev_id = None if prev is None else prev["batch_id"]
-        newest = readings.agg(F.max(F.unix_micros("ts"))).first()[0]
+        oldest, newest = readings.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
         known = None if prev is None else prev["max_reading_us"]
         max_us = max([v for v in (newest, known) if v is not None], default=None)
 
-        windows_old = self._read("windows", prev_id, WINDOW_COLS)
+        windows = self._standing("windows", prev_id, WINDOW_COLS).select(*WINDOW_KEY)
         touched = events.select("meter_id").distinct()
-
         logged_events = (spark.read.parquet(f"{self.path}/events")
                          .where(F.col("_batch") <= batch_id).drop("_batch"))
-        fresh = pair_outages(logged_events.join(touched, "meter_id", "left_semi"))
-        fresh = fresh.select(*WINDOW_KEY)
-        old_touched = windows_old.join(touched, "meter_id", "left_semi")
-        removed = old_touched.join(fresh, _same_window(old_touched, fresh), "left_anti")
-        added = fresh.join(old_touched, _same_window(fresh, old_touched), "left_anti")
-        windows = windows_old.join(touched, "meter_id", "left_anti").unionByName(fresh)
-
-        v = f"{self.path}/v{batch_id}"
-        windows.write.mode("overwrite").parquet(f"{v}/windows")
-        windows = spark.read.parquet(f"{v}/windows")
-        removed.write.mode("overwrite").parquet(f"{self.path}/removed/_batch={batch_id}")
-        added.write.mode("overwrite").parquet(f"{v}/added")
-        added = spark.read.parquet(f"{v}/added")
-        unchanged = windows.join(added, _same_window(windows, added), "left_anti")
+        theirs = reliable_checkpoint(logged_events.join(touched, "meter_id", "left_semi"))
+        fresh = reliable_checkpoint(pair_outages(theirs).select(*WINDOW_KEY))
+        before = reliable_checkpoint(windows.join(touched, "meter_id", "left_semi"))
+        removed, added = f"{self.path}/removed/_batch={batch_id}", f"{self.path}/windows/_batch={batch_id}"
+        before.join(fresh, _same_window(before, fresh), "left_anti").write.mode("overwrite").parquet(removed)
+        fresh.join(before, _same_window(fresh, before), "left_anti").write.mode("overwrite").parquet(added)
+        removed, added = spark.read.parquet(removed), spark.read.parquet(added)
 
         parts = []
-        if max_us is not None:
-            earliest = added.agg(F.min(F.unix_micros("offline_ts"))).first()[0]
-            if earliest is not None:
-                logged = (spark.read.parquet(f"{self.path}/readings")
-                          .where((F.col("_batch") <= batch_id)
-                                 & (F.col("ts") > F.timestamp_micros(F.lit(earliest))))
-                          .drop("_batch")
-                          .join(added.select("meter_id").distinct(), "meter_id", "left_semi"))
-                parts.append(readings_in_intervals(logged, added, "meter_id", "ts", "offline_ts",
-                                                   "recovered_ts", open_until_us=max_us))
+        earliest = added.agg(F.min(F.unix_micros("offline_ts"))).first()[0]
+        if max_us is not None and earliest is not None:
+            logged = (spark.read.parquet(f"{self.path}/readings")
+                      .where((F.col("_batch") <= batch_id)
+                             & (F.col("ts") > F.timestamp_micros(F.lit(earliest))))
+                      .drop("_batch")
+                      .join(added.select("meter_id").distinct(), "meter_id", "left_semi"))
+            parts.append(readings_in_intervals(logged, added, "meter_id", "ts", "offline_ts",
+                                               "recovered_ts", span_us=(earliest, max_us)))
+        if newest is not None:
+            unchanged = windows.join(removed, _same_window(windows, removed), "left_anti")
             parts.append(readings_in_intervals(readings, unchanged, "meter_id", "ts", "offline_ts",
-                                               "recovered_ts", open_until_us=max_us))
+                                               "recovered_ts", span_us=(oldest, newest)))
         new_rows = spark.createDataFrame([], FLAG_COLS)
         for p in parts:
             new_rows = new_rows.unionByName(p.select(*new_rows.columns))

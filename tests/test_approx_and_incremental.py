@@ -47,10 +47,11 @@ def test_incremental_health_equals_rebuild_and_rerun_is_noop(spark, data_root):
     cols = rebuilt.columns
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, rebuilt.collect()))
     health = storage.HealthStore(spark, store)
-    before = health.version()
-    t = storage._batch_of(tables.meter_telemetry(spark, root))
-    e = storage._batch_of(tables.meter_events(spark, root))
-    first = health.merged()[0]
-    assert not health.merge(first, t.where(F.col("_batch") == first).drop("_batch"),
-                            e.where(F.col("_batch") == first).drop("_batch"))
-    assert health.version() == before
+    days, t, e = health.merged(), tables.meter_telemetry(spark, root), tables.meter_events(spark, root)
+    assert len(days) > 1 and not health.merge(days, t, e) and health.version() == 1
+    # Merged in two steps, the table ends the same.
+    steps = storage.HealthStore(spark, run_dir(spark, "test-health"))
+    assert steps.health().count() == 0 and steps.health().columns == cols
+    assert steps.merge(sorted(days)[::2], t, e) == sorted(days)[::2]
+    assert steps.merge(days, t, e) == sorted(days)[1::2] and steps.version() == 2
+    assert sorted(map(tuple, steps.health().select(*cols).collect())) == sorted(map(tuple, rebuilt.collect()))
