@@ -5,8 +5,9 @@ placeholders, so a question asked again with other values has the same
 template. Names are capitalised words that do not open a sentence. Windows of
 template words are hashed and joined with those of the benchmark. Matches on
 one diagonal (the same offset between document and item) form a candidate
-copy. It counts only if its slots are consistent: each value of the item
-stands for one value in the document and the other way round.
+copy. Its slots must be consistent: each value of the item stands for one
+value in the document. A long run of words as they stand in the item counts
+whatever the slots elsewhere hold.
 
 Before the join, a bitmap of the benchmark's window hashes screens the
 documents' windows. Its size is fixed by ``bits``, so the documents send on
@@ -76,8 +77,9 @@ def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, list[s
 def _windows(texts: DataFrame, size: int, least_literal: int, bitmap=None) -> DataFrame:
     """(owner, at, window, slots) of each window, if its bit is set in ``bitmap``.
 
-    ``slots`` lists the values that placeholders stand for. Windows with fewer
-    than ``least_literal`` literal words say too little and are left out.
+    ``slots`` has the value that a placeholder stands for at its place in the
+    window, and null for literal words. Windows with fewer than
+    ``least_literal`` literal words say too little and are left out.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = _known_kinds()
@@ -97,7 +99,7 @@ def _windows(texts: DataFrame, size: int, least_literal: int, bitmap=None) -> Da
                     owner.append(i)
                     at.append(j)
                     window.append(int(hashes[j].view(np.int64)))
-                    slots.append([bare[k] for k in range(j, j + size) if kind[k] != _LITERAL])
+                    slots.append([bare[k] if kind[k] != _LITERAL else None for k in range(j, j + size)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()),
                  pa.array(slots, pa.list_(pa.string()))], ["owner", "at", "window", "slots"])
@@ -111,9 +113,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Benchmark items that documents repeat: (doc_id, item_id, at, matched_words, verbatim).
 
     A document repeats an item if it holds ``share`` of the item's words, or
-    ``enough`` of them, in their order, with consistent slots. ``at`` is the
-    first such word in the document and ``verbatim`` tells whether all slots
-    have the item's own values. Each pair of document and item is one row.
+    ``enough`` of them, in their order, with consistent slots. ``enough`` words
+    in a row with the item's own values suffice whatever the other slots hold.
+    ``at`` is the first such word in the document and ``verbatim`` tells whether
+    all slots have the item's own values. Each pair of document and item is one row.
     Null texts, and items with fewer than ``size`` words, match nothing.
     Documents without an identifier are reported under null.
     """
@@ -129,15 +132,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                            F.col(text_col).cast("string").alias("text"))
     found = _windows(numbered, size, least_literal, spark.sparkContext.broadcast(bitmap))
     items = known.select("window", F.col("owner").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    copies = (found.join(items, "window").filter("size(slots) = size(item_slots)")
-              .groupBy("owner", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-              .agg(F.min("at").alias("at"), (F.count("*") + size - 1).alias("matched_words"),
-                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    one_to_one = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
+    # One entry for each word of the item that a window covers: its place, its value there and the one found.
+    words = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, i: F.struct(
+        (F.col("item_at") + i).alias("place"), p["item_slots"].alias("value"), p["slots"].alias("found")))
+    copies = (found.join(items, "window")
+              .select("owner", "item_id", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
+              .groupBy("owner", "item_id", "offset").agg(F.collect_set("word").alias("words"))
+              .withColumn("at", F.array_min("words.place") + F.col("offset"))
+              .withColumn("matched_words", F.size("words").cast("long")))
+    slots = F.filter("words", lambda w: w["value"].isNotNull())
+    values = F.array_distinct(F.transform(slots, lambda w: w["value"]))
+    pairs = F.array_distinct(F.transform(slots, lambda w: F.struct(w["value"], w["found"])))
+    own = F.array_sort(F.transform(F.filter("words", lambda w: w["value"].eqNullSafe(w["found"])), lambda w: w["place"]))
+    copies = copies.withColumn("consistent", F.size(values) == F.size(pairs)).withColumn("own", own)
+    long_run = F.size(F.filter("own", lambda place, i: F.get("own", i + enough - 1) == place + enough - 1)) > 0
     long_enough = F.col("matched_words") >= F.least(F.lit(enough), F.col("n_words") * share)
-    verbatim = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
-    return (copies.filter(one_to_one).join(lengths.withColumnRenamed("owner", "item_id"), "item_id").filter(long_enough)
+    verbatim = F.size("own") == F.size("words")
+    return (copies.join(lengths.withColumnRenamed("owner", "item_id"), "item_id").filter((F.col("consistent") & long_enough) | long_run)
             .groupBy("owner", "item_id")
             .agg(F.min("at").alias("at"), F.max("matched_words").alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
             .select(F.col("owner.id").alias("doc_id"), "item_id", "at", "matched_words", "verbatim"))

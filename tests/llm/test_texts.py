@@ -79,6 +79,21 @@ def test_leaks(spark, no_docs):
     assert decontaminate.find_leaks(no_docs, benchmark, bits=1 << 16).count() == 0
 
 
+def leaking(spark, item, texts):
+    """The places of the texts that repeat ``item``."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id for r in decontaminate.find_leaks(docs, benchmark, bits=1 << 16).collect()}
+
+
+def test_leaks_with_merged_or_split_values(spark):
+    apples = "a farmer has 3 apples and 5 pears in the basket and wants to know how many fruits there are in all"
+    assert leaking(spark, apples, [apples.replace("3", "4").replace("5", "4")]) == {0}
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    words[10] = words[40] = "17"
+    assert leaking(spark, " ".join(words), [" ".join([*words[:40], "18", *words[41:]])]) == {0}
+
+
 def test_classifiers_on_held_out_documents(spark, data_root, docs):
     root = os.path.join(data_root, "sf0.01")
     texts, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
