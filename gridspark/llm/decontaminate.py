@@ -109,11 +109,13 @@ def _windows(texts: DataFrame, size: int, least_literal: int, bitmap=None) -> Da
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", size: int = 8, least_literal: int = 5,
-               share: float = 0.5, enough: int = 20, bits: int = 1 << 26) -> DataFrame:
+               share: float = 0.5, enough: int = 20, short: int = 16, whole: float = 0.85, bits: int = 1 << 26) -> DataFrame:
     """Benchmark items that documents repeat: (doc_id, item_id, at, matched_words, verbatim).
 
     A document repeats an item if it holds ``share`` of the item's words, or
-    ``enough`` of them, in their order, with consistent slots. ``enough`` words
+    ``enough`` of them, in their order, with consistent slots. Of an item of up
+    to ``short`` words it must hold the share ``whole``, and of a longer one no
+    fewer words than of one with ``short`` words. ``enough`` words
     in a row with the item's own values suffice whatever the other slots hold.
     ``at`` is the first such word in the document and ``verbatim`` tells whether
     all slots have the item's own values. Each pair of document and item is one row.
@@ -146,7 +148,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     own = F.array_sort(F.transform(F.filter("words", lambda w: w["value"].eqNullSafe(w["found"])), lambda w: w["place"]))
     copies = copies.withColumn("consistent", F.size(values) == F.size(pairs)).withColumn("own", own)
     long_run = F.size(F.filter("own", lambda place, i: F.get("own", i + enough - 1) == place + enough - 1)) > 0
-    long_enough = F.col("matched_words") >= F.least(F.lit(enough), F.col("n_words") * share)
+    least = F.greatest(F.col("n_words") * share, F.least("n_words", F.lit(short)) * whole)
+    long_enough = F.col("matched_words") >= F.least(F.lit(enough), least)
     verbatim = F.size("own") == F.size("words")
     return (copies.join(lengths.withColumnRenamed("owner", "item_id"), "item_id").filter((F.col("consistent") & long_enough) | long_run)
             .groupBy("owner", "item_id")

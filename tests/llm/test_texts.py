@@ -94,6 +94,12 @@ def test_leaks_with_merged_or_split_values(spark):
     assert leaking(spark, " ".join(words), [" ".join([*words[:40], "18", *words[41:]])]) == {0}
 
 
+def test_a_phrase_of_a_short_item_is_no_leak(spark):
+    item = "What is the name of the first president of the United States of America"
+    texts = ["He was the first president of the United States of America.", f"Tell me: {item}?"]
+    assert leaking(spark, item, texts) == {1}
+
+
 def test_classifiers_on_held_out_documents(spark, data_root, docs):
     root = os.path.join(data_root, "sf0.01")
     texts, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
