@@ -9,6 +9,10 @@ copy. Its slots must be consistent: each value of the item stands for one
 value in the document. A long run of words as they stand in the item counts
 whatever the slots elsewhere hold.
 
+A window with few literal words says little as a template, so it is hashed as
+written and found only with the same values. An item shorter than a window is
+one window of its own length.
+
 Before the join, a bitmap of the benchmark's window hashes screens the
 documents' windows. Its size is fixed by ``bits``, so the documents send on
 only their matches and a few chance hits.
@@ -59,52 +63,65 @@ def _known_kinds() -> _Kinds:
     return _Kinds()
 
 
-def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Hash, kind and bare text of each template word; words of punctuation alone are left out."""
+def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hash, hash as written, kind and bare text of each template word; words of punctuation alone are left out."""
     if len(kinds) > _CACHED:
         kinds.clear()
     found = [k for k in map(kinds.__getitem__, text.split()) if k[4]]
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), []
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), []
     hashes, kind, capital, ends, bare = zip(*found)
-    hashes, kind = np.array(hashes, np.uint64), np.array(kind)
+    written, kind = np.array(hashes, np.uint64), np.array(kind)
     opens = np.concatenate([[True], np.array(ends[:-1], bool)])
     kind[(kind == _LITERAL) & np.array(capital, bool) & ~opens] = _NAME
-    hashes[kind != _LITERAL] = kind[kind != _LITERAL]
-    return hashes, kind, bare
+    return np.where(kind == _LITERAL, written, kind.astype(np.uint64)), written, kind, bare
 
 
-def _windows(texts: DataFrame, size: int, least_literal: int, bitmap=None) -> DataFrame:
-    """(owner, at, window, slots) of each window, if its bit is set in ``bitmap``.
+def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int] | None = None, bitmap=None) -> DataFrame:
+    """(owner, at, window, as_written, n_words, slots) of each window.
 
-    ``slots`` has the value that a placeholder stands for at its place in the
-    window, and null for literal words. Windows with fewer than
-    ``least_literal`` literal words say too little and are left out.
+    Benchmark items have windows of ``size`` words, or one of all their words.
+    Each is hashed as a template if it has ``least_literal`` literal words, and
+    as written if it has fewer or is the only one. Documents are given with the
+    ``lengths`` of those windows and a ``bitmap`` of their hashes: they have
+    both hashes of every window, if the bit is set. ``slots`` has the value that
+    a placeholder stands for at its place in the window, and null for literal words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = _known_kinds()
         for batch in batches:
-            owner, at, window, slots = [], [], [], []
+            owner, at, window, as_written, n_words, slots = [], [], [], [], [], []
             for i, text in enumerate(texts_of(batch.column(1))):
-                words, kind, bare = template(text, kinds)
-                if len(words) < size:
-                    continue
-                hashes = window_hashes(words, size)
-                literal = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
-                wanted = literal[size:] - literal[:-size] >= least_literal
-                if bitmap is not None:
-                    bit = hashes % np.uint64(len(bitmap.value) * 8)
-                    wanted &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                for j in np.flatnonzero(wanted).tolist():
-                    owner.append(i)
-                    at.append(j)
-                    window.append(int(hashes[j].view(np.int64)))
-                    slots.append([bare[k] if kind[k] != _LITERAL else None for k in range(j, j + size)])
+                words, written, kind, bare = template(text, kinds)
+                n = len(words)
+                before = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
+                for length in [min(n, size)] if lengths is None else lengths:
+                    if not 0 < length <= n:
+                        continue
+                    literal = before[length:] - before[:-length]
+                    rich = literal >= least_literal
+                    if bitmap is None:
+                        plain = ~rich | (n <= size)
+                    else:
+                        plain = ~rich | (literal < length)  # otherwise both hashes are the same
+                    for exact, wanted, source in ((False, rich, words), (True, plain, written)):
+                        hashes = window_hashes(source, length)
+                        if bitmap is not None:
+                            bit = hashes % np.uint64(len(bitmap.value) * 8)
+                            wanted = wanted & ((bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+                        for j in np.flatnonzero(wanted).tolist():
+                            owner.append(i)
+                            at.append(j)
+                            window.append(int(hashes[j].view(np.int64)))
+                            as_written.append(exact)
+                            n_words.append(n)
+                            slots.append([bare[k] if kind[k] != _LITERAL else None for k in range(j, j + length)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()),
-                 pa.array(slots, pa.list_(pa.string()))], ["owner", "at", "window", "slots"])
+                 pa.array(as_written, pa.bool_()), pa.array(n_words, pa.int64()), pa.array(slots, pa.list_(pa.string()))],
+                ["owner", "at", "window", "as_written", "n_words", "slots"])
 
-    return texts.mapInArrow(rows, f"owner {texts.dtypes[0][1]}, at long, window long, slots array<string>")
+    return texts.mapInArrow(rows, f"owner {texts.dtypes[0][1]}, at long, window long, as_written boolean, n_words long, slots array<string>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -119,7 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     in a row with the item's own values suffice whatever the other slots hold.
     ``at`` is the first such word in the document and ``verbatim`` tells whether
     all slots have the item's own values. Each pair of document and item is one row.
-    Null texts, and items with fewer than ``size`` words, match nothing.
+    Null texts, and items without words, match nothing. An item of one or two
+    words is found wherever they stand.
     Documents without an identifier are reported under null.
     """
     spark = docs.sparkSession
@@ -129,17 +147,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     bitmap = np.zeros(bits // 8, np.uint8)
     for row in set_bits.groupBy("at").agg(F.bit_or("mask").alias("mask")).toLocalIterator():
         bitmap[row["at"]] = row["mask"]
-    lengths = known.groupBy("owner").agg((F.max("at") + size).alias("n_words"))
+    lengths = [r.length for r in known.select(F.size("slots").alias("length")).distinct().collect()]
     numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")).alias("owner"),
                            F.col(text_col).cast("string").alias("text"))
-    found = _windows(numbered, size, least_literal, spark.sparkContext.broadcast(bitmap))
-    items = known.select("window", F.col("owner").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    found = _windows(numbered, size, least_literal, lengths, spark.sparkContext.broadcast(bitmap)).select("owner", "at", "window", "slots")
+    items = known.select("window", "as_written", "n_words", F.col("owner").alias("item_id"), F.col("at").alias("item_at"),
+                         F.col("slots").alias("item_slots"))
     # One entry for each word of the item that a window covers: its place, its value there and the one found.
     words = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, i: F.struct(
-        (F.col("item_at") + i).alias("place"), p["item_slots"].alias("value"), p["slots"].alias("found")))
+        (F.col("item_at") + i).alias("place"), p["item_slots"].alias("value"),
+        F.when(F.col("as_written") | p["item_slots"].isNull(), p["item_slots"]).otherwise(p["slots"]).alias("found")))
     copies = (found.join(items, "window")
-              .select("owner", "item_id", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
-              .groupBy("owner", "item_id", "offset").agg(F.collect_set("word").alias("words"))
+              .select("owner", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
+              .groupBy("owner", "item_id", "n_words", "offset").agg(F.collect_set("word").alias("words"))
               .withColumn("at", F.array_min("words.place") + F.col("offset"))
               .withColumn("matched_words", F.size("words").cast("long")))
     slots = F.filter("words", lambda w: w["value"].isNotNull())
@@ -151,7 +171,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     least = F.greatest(F.col("n_words") * share, F.least("n_words", F.lit(short)) * whole)
     long_enough = F.col("matched_words") >= F.least(F.lit(enough), least)
     verbatim = F.size("own") == F.size("words")
-    return (copies.join(lengths.withColumnRenamed("owner", "item_id"), "item_id").filter((F.col("consistent") & long_enough) | long_run)
+    return (copies.filter((F.col("consistent") & long_enough) | long_run)
             .groupBy("owner", "item_id")
             .agg(F.min("at").alias("at"), F.max("matched_words").alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
             .select(F.col("owner.id").alias("doc_id"), "item_id", "at", "matched_words", "verbatim"))

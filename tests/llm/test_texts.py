@@ -100,6 +100,13 @@ def test_a_phrase_of_a_short_item_is_no_leak(spark):
     assert leaking(spark, item, texts) == {1}
 
 
+def test_items_of_few_words_are_found(spark):
+    capital = "What is the capital of France?"
+    assert leaking(spark, capital, [f"Question 4\n{capital} Paris", "The capital of France is large."]) == {0}
+    total = "Add 12 and 30 and 41 to 7 and 19 and 23"
+    assert leaking(spark, total, [f"Now {total.lower()} please", total.replace("30", "31")]) == {0}
+
+
 def test_classifiers_on_held_out_documents(spark, data_root, docs):
     root = os.path.join(data_root, "sf0.01")
     texts, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
