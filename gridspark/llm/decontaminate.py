@@ -27,9 +27,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.exact_dedup import text_digest
 from gridspark.llm.text import free_name, texts_of, window_hashes
 from gridspark.session import reliable_checkpoint
 
@@ -136,30 +137,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     in a row with the item's own values suffice whatever the other slots hold.
     ``at`` is the first such word in the document and ``verbatim`` tells whether
     all slots have the item's own values. Each pair of document and item is one row.
+    Documents and items without an identifier are reported under null, each on its own.
     Null texts, and items without words, match nothing. An item of one or two
     words is found wherever they stand.
-    Documents without an identifier are reported under null.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id_col).alias("owner"), F.col(item_text_col).cast("string").alias("text"))
+    numbered = docs.select(_numbered(id_col).alias("owner"), F.col(text_col).cast("string").alias("text"))
+    leaks = _copies(numbered, benchmark, item_id_col, item_text_col, size, least_literal, share, enough, short, whole, bits)
+    unnamed = F.when(F.col("item.id").isNull(), F.col("item.row")).alias("unnamed")
+    return (leaks.groupBy("owner", F.col("item.id").alias("item_id"), unnamed)
+            .agg(F.min("at").alias("at"), F.max("matched_words").alias("matched_words"), F.bool_or("verbatim").alias("verbatim"))
+            .select(F.col("owner.id").alias("doc_id"), "item_id", "at", "matched_words", "verbatim"))
+
+
+def _numbered(id_col: str) -> Column:
+    """The identifier with a number that tells rows apart which share it or have none."""
+    return F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
+
+
+def _copies(texts: DataFrame, benchmark: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text", size: int = 8,
+            least_literal: int = 5, share: float = 0.5, enough: int = 20, short: int = 16, whole: float = 0.85,
+            bits: int = 1 << 26) -> DataFrame:
+    """Places where ``texts`` (owner, text) repeat an item: (owner, item, at, matched_words, verbatim)."""
+    spark = texts.sparkSession
+    items = benchmark.select(_numbered(item_id_col).alias("owner"), F.col(item_text_col).cast("string").alias("text"))
     known = reliable_checkpoint(_windows(items, size, least_literal))
     set_bits = known.selectExpr(f"pmod(window, {bits}) AS bit").selectExpr("bit div 8 AS at", "1 << cast(bit % 8 AS int) AS mask")
     bitmap = np.zeros(bits // 8, np.uint8)
     for row in set_bits.groupBy("at").agg(F.bit_or("mask").alias("mask")).toLocalIterator():
         bitmap[row["at"]] = row["mask"]
     lengths = [r.length for r in known.select(F.size("slots").alias("length")).distinct().collect()]
-    numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")).alias("owner"),
-                           F.col(text_col).cast("string").alias("text"))
-    found = _windows(numbered, size, least_literal, lengths, spark.sparkContext.broadcast(bitmap)).select("owner", "at", "window", "slots")
-    items = known.select("window", "as_written", "n_words", F.col("owner").alias("item_id"), F.col("at").alias("item_at"),
+    found = _windows(texts, size, least_literal, lengths, spark.sparkContext.broadcast(bitmap)).select("owner", "at", "window", "slots")
+    items = known.select("window", "as_written", "n_words", F.col("owner").alias("item"), F.col("at").alias("item_at"),
                          F.col("slots").alias("item_slots"))
     # One entry for each word of the item that a window covers: its place, its value there and the one found.
     words = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, i: F.struct(
         (F.col("item_at") + i).alias("place"), p["item_slots"].alias("value"),
         F.when(F.col("as_written") | p["item_slots"].isNull(), p["item_slots"]).otherwise(p["slots"]).alias("found")))
     copies = (found.join(items, "window")
-              .select("owner", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
-              .groupBy("owner", "item_id", "n_words", "offset").agg(F.collect_set("word").alias("words"))
+              .select("owner", "item", "n_words", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
+              .groupBy("owner", "item", "n_words", "offset").agg(F.collect_set("word").alias("words"))
               .withColumn("at", F.array_min("words.place") + F.col("offset"))
               .withColumn("matched_words", F.size("words").cast("long")))
     slots = F.filter("words", lambda w: w["value"].isNotNull())
@@ -172,17 +188,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     long_enough = F.col("matched_words") >= F.least(F.lit(enough), least)
     verbatim = F.size("own") == F.size("words")
     return (copies.filter((F.col("consistent") & long_enough) | long_run)
-            .groupBy("owner", "item_id")
-            .agg(F.min("at").alias("at"), F.max("matched_words").alias("matched_words"), F.bool_or(verbatim).alias("verbatim"))
-            .select(F.col("owner.id").alias("doc_id"), "item_id", "at", "matched_words", "verbatim"))
+            .select("owner", "item", "at", "matched_words", verbatim.alias("verbatim")))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark item, columns unchanged.
 
-    Rows that share an identifier with such a document go with it. Rows
-    without an identifier stay, as nothing names them.
+    Each row is judged by its text alone, whatever its identifier.
     """
-    key = free_name(docs, "leaked_id")
-    leaked = find_leaks(docs, benchmark, id_col, text_col, **options).select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(leaked, docs[id_col] == leaked[key], "left_anti")
+    key = free_name(docs, "leaked_text")
+    text = docs[text_col].cast("string")
+    leaked = _copies(docs.select(text_digest(text).alias("owner"), text.alias("text")), benchmark, **options)
+    leaked = leaked.select(F.col("owner").alias(key)).distinct()
+    return docs.join(leaked, text_digest(text) == leaked[key], "left_anti")

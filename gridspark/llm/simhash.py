@@ -23,10 +23,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import connected_components
+from gridspark.llm.exact_dedup import text_digest
 from gridspark.llm.text import free_name, texts_of
 from gridspark.session import reliable_checkpoint
 
@@ -142,35 +143,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an identifier take part and get the component of their group,
     which is null only if no row of it has an identifier.
     """
+    rows, groups = _grouped(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")),
+                            F.col("doc_id"), shingle, distance, blocks)
+    return rows.join(groups, "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"))
+
+
+def _grouped(texts: DataFrame, order: Column, shingle: int, distance: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows (doc_id, first, print) of ``texts`` (doc_id, text), and (print, lowest) for each fingerprint.
+
+    ``first`` is the value of ``order``, and ``lowest`` the smallest one of the whole group.
+    """
     @F.arrow_udf("long")
     def prints_of(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle) for t in texts_of(texts)], pa.int64())
 
-    rows = reliable_checkpoint(docs.select(F.col(id_col).alias("doc_id"),
-                                           prints_of(F.col(text_col).cast("string")).alias("print")))
-    prints = reliable_checkpoint(rows.groupBy("print").agg(F.min("doc_id").alias("first")))
+    rows = reliable_checkpoint(texts.select("doc_id", order.alias("first"), prints_of("text").alias("print")))
+    prints = reliable_checkpoint(rows.groupBy("print").agg(F.min("first").alias("first")))
     roots = connected_components(close_links(prints, distance, blocks))
     roots = reliable_checkpoint(roots.union(roots.select("root", "root")).distinct()
                                 .join(prints, F.col("node") == F.col("print")).select("print", "root", "first"))
     named = (roots.join(roots.groupBy("root").agg(F.min("first").alias("lowest")), "root")
              .select("print", "lowest"))
-    components = prints.join(named, "print", "left").select(
-        "print", F.coalesce("lowest", "first").alias("component_id"))
-    return rows.join(components, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows, prints.join(named, "print", "left").select("print", F.coalesce("lowest", "first").alias("lowest"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
-                         distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, columns unchanged.
+                         distance: int = 4, blocks: int = 7) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, columns unchanged.
 
-    The document with the smallest identifier stays. Rows that share an
-    identifier are one document, which stays if any of its rows would. Rows
-    without an identifier stay.
+    The row with the smallest identifier stays. Rows without an identifier come
+    last, and of rows that share one, that with the smallest digest of its text stays.
     """
-    key = free_name(docs, "dropped_id")
-    dropped = (near_duplicates(docs, id_col, text_col, shingle, distance)
-               .filter(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias(key))
-               .agg(F.every(F.col("component_id") < F.col("doc_id")).alias("drop"))
-               .filter("drop").select(key))
-    return docs.join(dropped, docs[id_col] == dropped[key], "left_anti")
+    key = free_name(docs, "kept_row")
+
+    def named(identifier: Column, text: Column) -> Column:
+        return F.struct(identifier.isNull().alias("unnamed"), F.coalesce(identifier.cast("string"), F.lit("")).alias("name"),
+                        text_digest(text).alias("digest"))
+
+    texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_digest(F.col("text")).alias("digest"))
+    _, groups = _grouped(texts, order, shingle, distance, blocks)
+    kept = groups.select(named(F.col("lowest.doc_id"), F.lit("")).withField("digest", F.col("lowest.digest")).alias(key)).distinct()
+    # Rows that repeat both identifier and text share a key, of which one row stays.
+    marked = docs.withColumn(key, named(docs[id_col], docs[text_col].cast("string")))
+    return marked.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

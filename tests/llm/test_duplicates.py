@@ -30,6 +30,13 @@ def test_near_duplicates(docs, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(groups.values())
 
 
+def test_near_duplicates_without_identifier_are_dropped(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    table = [(None, text), (None, text), (None, text.upper()), (None, "another text"), (5, "a third one"), (None, "a  third one")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "another text"), (0, text), (5, "a third one")]
+
+
 def test_links_survive_small_chunks(spark):
     chance = random.Random(5)
     prints = {chance.getrandbits(64) for _ in range(40)}

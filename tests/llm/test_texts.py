@@ -107,6 +107,15 @@ def test_items_of_few_words_are_found(spark):
     assert leaking(spark, total, [f"Now {total.lower()} please", total.replace("30", "31")]) == {0}
 
 
+def test_leaks_are_told_by_text_not_by_identifier(spark):
+    item = "a farmer has 3 apples and 5 pears in the basket and wants to know how many fruits there are in all"
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert {r.text for r in decontaminate.drop_leaks(docs, benchmark, bits=1 << 16).collect()} == {"clean", "clean too"}
+    leaks = decontaminate.find_leaks(docs, benchmark, bits=1 << 16).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in leaks) == [(0, None), (1, None)]
+
+
 def test_classifiers_on_held_out_documents(spark, data_root, docs):
     root = os.path.join(data_root, "sf0.01")
     texts, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
