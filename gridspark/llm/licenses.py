@@ -90,8 +90,8 @@ NOTICES = [
 ]
 # Names that say by themselves that a text is licensed.
 _SPEAKING = r"licen\[?[cs]|^cc|rights|domain"
-# What every rule's match contains at least one of.
-SIGNS = ["licen", "cc by", "cc0", "public domain", "rights reserved"]
+# Names that mean something else without the word license.
+_NOT_ALONE = {"bsd-2-clause": ("|freebsd", ""), "psf-2": ("( license)?", " license")}
 
 
 def signature_rules() -> list[tuple[str, str, int, str, float]]:
@@ -100,10 +100,18 @@ def signature_rules() -> list[tuple[str, str, int, str, float]]:
              for label in LICENSES]
     rules += [(word, notice.format(f"({name})"), label, sure) for sure, notice in NOTICES
              for label, (word, name) in LICENSES.items()]
-    rules += [(word, name, label, 0.6) for label, (word, name) in LICENSES.items() if re.search(_SPEAKING, name)]
+    rules += [(word, name.replace(*_NOT_ALONE.get(label, ("", ""))), label, 0.6) for label, (word, name) in LICENSES.items()
+              if re.search(_SPEAKING, name)]
     return [(word, f"(?<= ){text}(?= )", i, label, sure) for i, (word, text, label, sure) in enumerate(rules)]
 
 
+def sign_of(keyword: str, expression: str) -> str:
+    """What a text must contain for a rule to match: "licen" if the expression demands it outside all groups, else the keyword."""
+    while (less := re.sub(r"\([^()]*\)", "", expression)) != expression:
+        expression = less
+    return "licen" if "licen" in expression else keyword
+
+
 def _may_contain(low: Column, sign: str) -> Column:
     """Whether the words of ``sign`` follow each other in ``low`` with anything but letters and digits between."""
     words = sign.split()
@@ -163,7 +171,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                F.lit(n).alias("label"), F.lit(s).alias("sure")) for k, p, i, n, s in rules])
     text = F.coalesce(F.col(text_col), F.lit(""))
     low = F.lower(text)
-    gate = reduce(Column.__or__, [_may_contain(low, sign) for sign in [*SIGNS, *phrases]])
+    gate = reduce(Column.__or__, [_may_contain(low, sign) for sign in sorted({sign_of(k, p) for k, p, *_ in rules} | {*phrases})])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.regexp_count(text, F.lit(_ANY_CASE_WORD)).cast("long").alias("n_words"),
                        F.when(gate, F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), F.lit(0)))
                        .otherwise(F.array().cast("array<string>")).alias("words"))

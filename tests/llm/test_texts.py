@@ -44,6 +44,16 @@ def test_licenses(docs, rows, spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def license_labels(spark, texts):
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.labels for r in found.orderBy("doc_id").collect()]
+
+
+def test_licenses_named_without_the_word(spark):
+    texts = ["Distributed under BSD 3-Clause", "Distributed under CeCILL 2.1", "a FreeBSD server"]
+    assert license_labels(spark, texts) == ["bsd-3-clause", "cecill-2", ""]
+
+
 @pytest.mark.parametrize("lookup", [1 << 18, 20])
 def test_language_model(docs, no_docs, rows, lookup):
     found = {r.doc_id: r for r in language_model.score_texts(docs, frequent=10, endings=5, classes=4, lookup=lookup).collect()}
