@@ -30,15 +30,15 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 # Label: (keyword, expression for the license's name).
 LICENSES = {
     "0bsd": ("0bsd", "0bsd"),
-    "afl-3": ("academic free", "academic free license( version| v)? 3( 0)?"),
-    "agpl-3": ("affero", "(gnu )?affero general public license( version| v)? 3( 0)?"),
-    "apache-1.1": ("apache", "apache (software )?license( version| v)? 1 1"),
-    "apache-2": ("apache", "apache (software )?license( version| v)? 2( 0)?"),
-    "artistic-2": ("artistic", "artistic license( version| v)? 2( 0)?"),
+    "afl-3": ("academic free", "academic free license( version)?( v ?| )3( 0)?"),
+    "agpl-3": ("affero", "(gnu )?affero general public license( version)?( v ?| )3( 0)?"),
+    "apache-1.1": ("apache", "apache (software )?license( version)?( v ?| )1 1"),
+    "apache-2": ("apache", "apache (software )?license( version)?( v ?| )2( 0)?"),
+    "artistic-2": ("artistic", "artistic license( version)?( v ?| )2( 0)?"),
     "bsd-2-clause": ("bsd", "(simplified bsd|bsd 2 clause|2 clause bsd|freebsd)( license)?"),
     "bsd-3-clause": ("bsd", "(new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)( license)?"),
     "bsd-4-clause": ("bsd", "(original bsd|bsd 4 clause|4 clause bsd)( license)?"),
-    "bsl-1": ("boost", "boost software license( version)?( 1 0)?"),
+    "bsl-1": ("boost", "boost software license(( version)?( v ?| )(1 0))?"),
     "cc-by": ("attribution", "(creative commons )?attribution( 2 0| 3 0| 4 0)( international| unported| generic)?"),
     "cc-by-4": ("cc by", "cc by( 2 0| 2 5| 3 0| 4 0)"),
     "cc-by-nc": ("cc by nc", "cc by nc( 2 0| 2 5| 3 0| 4 0)?"),
@@ -47,40 +47,64 @@ LICENSES = {
     "cc-by-nd": ("cc by nd", "cc by nd( 2 0| 2 5| 3 0| 4 0)?"),
     "cc-by-sa": ("cc by sa", "cc by sa( 2 0| 2 5| 3 0| 4 0)?"),
     "cc0-1": ("cc0", "cc0( 1 0)?( universal)?"),
-    "cddl-1": ("common development", "common development and distribution license( version)?( 1 0| 1 1)?"),
-    "cecill-2": ("cecill", "cecill( free software)?( license)?( version| v)?( 2 0| 2 1)?"),
-    "cpl-1": ("common public", "common public license( version| v)?( 1 0)?"),
-    "epl-1": ("eclipse", "eclipse public license( version| v)? 1( 0)?"),
-    "epl-2": ("eclipse", "eclipse public license( version| v)? 2( 0)?"),
-    "eupl-1.2": ("european union", "european union public licen[cs]e( version| v)?( 1 1| 1 2)?"),
-    "gfdl-1.3": ("free documentation", "(gnu )?free documentation license( version| v)?( 1 1| 1 2| 1 3)?"),
-    "gpl-2": ("general public", "(gnu )?general public license( version| v)? 2( 0)?"),
-    "gpl-3": ("general public", "(gnu )?general public license( version| v)? 3( 0)?"),
-    "gpl": ("gpl", "(gnu )?gpl( version| v)?( 2| 3)?( 0)?"),
+    "cddl-1": ("common development", "common development and distribution license(( version)?( v ?| )(1 0|1 1))?"),
+    "cecill-2": ("cecill", "cecill( free software)?( license)?(( version)?( v ?| )(2 0|2 1))?"),
+    "cpl-1": ("common public", "common public license(( version)?( v ?| )(1 0))?"),
+    "epl-1": ("eclipse", "eclipse public license( version)?( v ?| )1( 0)?"),
+    "epl-2": ("eclipse", "eclipse public license( version)?( v ?| )2( 0)?"),
+    "eupl-1.2": ("european union", "european union public licen[cs]e(( version)?( v ?| )(1 1|1 2))?"),
+    "gfdl-1.3": ("free documentation", "(gnu )?free documentation license(( version)?( v ?| )(1 1|1 2|1 3))?"),
+    "gpl-2": ("general public", "(gnu )?general public license( version)?( v ?| )2( 0)?"),
+    "gpl-3": ("general public", "(gnu )?general public license( version)?( v ?| )3( 0)?"),
+    "gpl": ("gpl", "(gnu )?gpl(( version)?( v ?| )(2|3))?( 0)?"),
     "isc": ("isc", "isc"),
-    "lgpl-2.1": ("lesser general", "(gnu )?lesser general public license( version| v)? 2( 1)?"),
-    "lgpl-3": ("lesser general", "(gnu )?lesser general public license( version| v)? 3( 0)?"),
-    "lppl": ("latex", "latex project public license( version| v)?( 1 3c?)?"),
+    "lgpl-2.1": ("lesser general", "(gnu )?lesser general public license( version)?( v ?| )2( 1)?"),
+    "lgpl-3": ("lesser general", "(gnu )?lesser general public license( version)?( v ?| )3( 0)?"),
+    "lppl": ("latex", "latex project public license(( version)?( v ?| )(1 3c?))?"),
     "mit": ("mit", "(mit|expat)"),
-    "mpl-1.1": ("mozilla", "mozilla public license( version| v)? 1( 0| 1)"),
-    "mpl-2": ("mozilla", "mozilla public license( version| v)? 2( 0)?"),
+    "mpl-1.1": ("mozilla", "mozilla public license( version)?( v ?| )1( 0| 1)"),
+    "mpl-2": ("mozilla", "mozilla public license( version)?( v ?| )2( 0)?"),
     "ms-pl": ("microsoft", "microsoft public license"),
     "ms-rl": ("microsoft", "microsoft reciprocal license"),
-    "odbl-1": ("open database", "open (data commons )?(open )?database license( version| v)?( 1 0)?"),
-    "ofl-1.1": ("open font", "(sil )?open font license( version| v)?( 1 0| 1 1)?"),
-    "osl-3": ("open software", "open software license( version| v)?( 3 0)?"),
+    "odbl-1": ("open database", "open (data commons )?(open )?database license(( version)?( v ?| )(1 0))?"),
+    "ofl-1.1": ("open font", "(sil )?open font license(( version)?( v ?| )(1 0|1 1))?"),
+    "osl-3": ("open software", "open software license(( version)?( v ?| )(3 0))?"),
     "postgresql": ("postgresql", "postgresql"),
-    "psf-2": ("python", "python software foundation( license)?( version| v)?( 2)?"),
+    "psf-2": ("python", "python software foundation( license)?(( version)?( v ?| )(2))?"),
     "public-domain": ("public domain", "public domain"),
     "ruby": ("ruby", "ruby"),
     "unlicense": ("unlicense", "unlicense"),
     "vim": ("vim", "vim"),
     "wtfpl": ("do what the", "do what the f[a-z]* you want to public license"),
     "zlib": ("zlib", "(zlib|libpng)"),
-    "zpl-2": ("zope", "zope public license( version| v)?( 2 0| 2 1)?"),
+    "zpl-2": ("zope", "zope public license(( version)?( v ?| )(2 0|2 1))?"),
     "all-rights-reserved": ("rights reserved", "all rights reserved"),
 }
 
+# Short names with a version, which may be joined to it: (label, keyword, expression).
+SHORT_NAMES = [(label, name, f"(gnu )?{name}( version)?( ?v ?| ){version}") for label, name, version in [
+    ("agpl-3", "agpl", "3( 0)?"), ("lgpl-3", "lgpl", "3( 0)?"), ("lgpl-2.1", "lgpl", "2( 1)?"), ("gpl-3", "gpl", "3( 0)?"),
+    ("gpl-2", "gpl", "2( 0)?"), ("apache-2", "apache", "2( 0)?"), ("apache-1.1", "apache", "1 1"), ("mpl-2", "mpl", "2( 0)?"),
+    ("mpl-1.1", "mpl", "1 1"), ("epl-2", "epl", "2( 0)?"), ("epl-1", "epl", "1( 0)?"), ("eupl-1.2", "eupl", "1 2"),
+    ("afl-3", "afl", "3( 0)?"), ("osl-3", "osl", "3( 0)?"), ("artistic-2", "artistic", "2( 0)?")]]
+
+# Sentences of the licenses themselves: (label, keyword, expression).
+_GNU = "modify it under the terms of the gnu {} as published by the free software foundation (either )?version {}"
+WORDINGS = [
+    ("mit", "associated documentation files", "to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd-3-clause", "endorse or promote products", "neither the name of .{1,200}? may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("isc", "with or without fee", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("zlib", "authors be held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("bsl-1", "accompanying documentation covered", "obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("agpl-3", "affero", _GNU.format("affero general public license", 3)),
+    ("lgpl-3", "lesser general", _GNU.format("lesser general public license", 3)),
+    ("lgpl-2.1", "lesser general", _GNU.format("lesser general public license", "2 1")),
+    ("gpl-3", "general public", _GNU.format("general public license", 3)),
+    ("gpl-2", "general public", _GNU.format("general public license", 2)),
+]
+
 # (confidence, expression around a name): earlier ones have priority.
 NOTICES = [
     (0.95, "licen[cs]ed under (the )?(terms of )?(the )?{}( licen[cs]e)?"),
@@ -98,8 +122,9 @@ def signature_rules() -> list[tuple[str, str, int, str, float]]:
     """All rules: (keyword, expression, priority, label, confidence)."""
     rules = [("spdx", "spdx license identifier " + re.sub("[-.]", " ", label) + "( 0)?( only| or later)?", label, 1.0)
              for label in LICENSES]
-    rules += [(word, notice.format(f"({name})"), label, sure) for sure, notice in NOTICES
-             for label, (word, name) in LICENSES.items()]
+    rules += [(word, text, label, 0.95) for label, word, text in WORDINGS]
+    names = [*SHORT_NAMES, *((label, word, name) for label, (word, name) in LICENSES.items())]
+    rules += [(word, notice.format(f"({name})"), label, sure) for sure, notice in NOTICES for label, word, name in names]
     rules += [(word, name.replace(*_NOT_ALONE.get(label, ("", ""))), label, 0.6) for label, (word, name) in LICENSES.items()
               if re.search(_SPEAKING, name)]
     return [(word, f"(?<= ){text}(?= )", i, label, sure) for i, (word, text, label, sure) in enumerate(rules)]

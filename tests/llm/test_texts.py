@@ -54,6 +54,12 @@ def test_licenses_named_without_the_word(spark):
     assert license_labels(spark, texts) == ["bsd-3-clause", "cecill-2", ""]
 
 
+def test_licenses_by_joined_version_and_by_their_own_wording(spark):
+    texts = ["Apache License v2.0", "GNU General Public License v3.0", "GPLv3 license", "licensed under LGPLv2.1",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"]
+    assert license_labels(spark, texts) == ["apache-2", "gpl-3", "gpl-3", "lgpl-2.1", "mit"]
+
+
 @pytest.mark.parametrize("lookup", [1 << 18, 20])
 def test_language_model(docs, no_docs, rows, lookup):
     found = {r.doc_id: r for r in language_model.score_texts(docs, frequent=10, endings=5, classes=4, lookup=lookup).collect()}
