@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import (decontaminate, exact_dedup, language_model, licenses, packing, quality, simhash, substrings,
-                           toxicity, url_filter)
+from gridspark.llm import (collocations, decontaminate, exact_dedup, language_model, licenses, packing, pieces, quality,
+                           simhash, substrings, toxicity, url_filter)
 from gridspark.sources.tables import table_path
 
 # Sections of hosts that are let through or blocked, whatever the blocklist says.
@@ -78,3 +78,16 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of equal texts and whether it is the one that stays."""
     groups = exact_dedup.copy_groups(_table(spark, root, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    encoded = pieces.encode_pieces(_table(spark, root, "documents"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces("ids"), 256).alias("decoded_sha256"))
