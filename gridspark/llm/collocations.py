@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from gridspark.session import reliable_checkpoint
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 LONGEST = 4
+_BATCH = 1 << 16
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS,
                         string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
 _ROW = "lang string, phrase binary, size int, n long"
@@ -46,13 +46,15 @@ class PhraseIndex:
 
     def __init__(self, sequence: np.ndarray):
         self.sequence = sequence
-        self._index = cache(self._build)
+        self._sides: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
 
-    def _build(self, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _index(self, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
         """The word before each suffix, in the order of suffixes, and where the suffix with that word stands.
 
         Suffixes are sorted by their first four words, as no phrase is longer.
         """
+        if backwards in self._sides:
+            return self._sides[backwards]
         text = self.sequence[::-1] if backwards else self.sequence
         rank = text
         for known in (1, 2):
@@ -63,6 +65,7 @@ class PhraseIndex:
         before = text[order - 1]
         place = np.empty_like(order)
         place[np.argsort(before, kind="stable")] = np.arange(len(order))
+        self._sides[backwards] = before, place
         return before, place
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,14 +153,16 @@ def _screened(words: list[tuple[str, bytes]], sequence: np.ndarray, bitmaps: lis
     return sequence[np.concatenate([[True], (sequence[1:] > 0) | (sequence[:-1] > 0)])]
 
 
-def _rows(words: list[tuple[str, bytes]], found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(words: list[tuple[str, bytes]], found: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Phrases, given as rows of word numbers, as text."""
     langs, texts = pa.array([x for x, _ in words], pa.string()), pa.array([w for _, w in words], pa.large_binary())
-    columns = [texts.take(pa.array(found[:, i])) for i in range(found.shape[1])]
-    phrase = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary())) if len(columns) > 1 else columns[0]
-    return pa.RecordBatch.from_arrays(
-        [langs.take(pa.array(found[:, 0])), phrase.cast(pa.binary()), pa.array(np.full(len(found), len(columns), np.int32)),
-         pa.array(counts)], ["lang", "phrase", "size", "n"])
+    space, size = pa.scalar(b" ", pa.large_binary()), found.shape[1]
+    for i in range(0, len(found), _BATCH):
+        part = found[i:i + _BATCH]
+        phrase = pc.binary_join_element_wise(*(texts.take(pa.array(part[:, k])) for k in range(size)), space)
+        yield pa.RecordBatch.from_arrays(
+            [langs.take(pa.array(part[:, 0])), phrase.cast(pa.binary()), pa.array(np.full(len(part), size, np.int32)),
+             pa.array(counts[i:i + _BATCH])], ["lang", "phrase", "size", "n"])
 
 
 def _count(texts: DataFrame, bitmaps: list[Broadcast], shard: int) -> DataFrame:
@@ -166,16 +171,16 @@ def _count(texts: DataFrame, bitmaps: list[Broadcast], shard: int) -> DataFrame:
         for words, sequence in _shards(batches, shard):
             if not bitmaps:
                 counts = np.bincount(sequence, minlength=len(words))[1:]
-                yield _rows(words, np.arange(1, len(words))[:, None], counts)
+                yield from _rows(words, np.arange(1, len(words))[:, None], counts)
                 continue
             index = PhraseIndex(_screened(words, sequence, [b.value for b in bitmaps]))
             found = index.extend(*index.words(), right=True)
             if len(bitmaps) == 1:
-                yield _rows(words, found[0], found[2])
+                yield from _rows(words, found[0], found[2])
                 continue
             for size in range(3, LONGEST + 1):
                 found = index.extend(*found, right=size % 2 == 0)
-                yield _rows(words, found[0], found[2])
+                yield from _rows(words, found[0], found[2])
 
     return (texts.mapInArrow(count, _ROW).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
 
@@ -195,7 +200,7 @@ def _part(words: str, start: Column | int, length: Column | int) -> Column:
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30, inside: int = 80,
-                 top: int = 2000, shard: int = 1 << 22, bits: int = 1 << 26) -> DataFrame:
+                 top: int = 2000, shard: int = 1 << 20, bits: int = 1 << 26) -> DataFrame:
     """The strongest phrases of two to four words in each language: (lang, rank, phrase, a, l, r, n, score).
 
     A phrase occurs ``a`` times, at least ``least``. It is cut where that gives the lowest score,

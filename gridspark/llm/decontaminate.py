@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,7 @@ meters metre metres kilometer kilometers kilometre kilometres mph kmh watt watts
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMERIC = re.compile(r"^[+-]?\d[\d.,:/]*$")
-_CACHED = 1 << 20
+_CACHED = 1 << 18
 
 
 class _Kinds(dict):
@@ -58,12 +57,6 @@ class _Kinds(dict):
         return out
 
 
-@cache
-def _known_kinds() -> _Kinds:
-    """Shared by the tasks that one worker process runs."""
-    return _Kinds()
-
-
 def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Hash, hash as written, kind and bare text of each template word; words of punctuation alone are left out."""
     if len(kinds) > _CACHED:
@@ -89,7 +82,7 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
     a placeholder stands for at its place in the window, and null for literal words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = _known_kinds()
+        kinds = _Kinds()
         for batch in batches:
             owner, at, window, as_written, n_words, slots = [], [], [], [], [], []
             for i, text in enumerate(texts_of(batch.column(1))):

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.text import texts_of
 from gridspark.session import reliable_checkpoint
 
-_CACHED = 1 << 20
+_CACHED = 1 << 18
 END_OF_TEXT = "<|endoftext|>"
 # How a text is split into groups before byte pairs are merged.
 _GROUPS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -205,20 +205,26 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokeni
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(path)
-        for batch in batches:
-            owner, rows = [], []
-            for i, text in enumerate(texts_of(batch.column(1))):
-                ids = known.ids(text.decode("utf-8", "replace")) + b"\0\0\0\0"
-                n = len(ids) // 4
-                half = n - n % capacity + capacity // 2
-                starts = [*range(0, n, capacity), *([half] if half < n else [])]
-                for start, end in zip(starts, [*starts[1:], n]):
-                    piece = ids[4 * start:4 * end]
-                    owner.append(i)
-                    rows.append((start, len(piece) // 4, zlib.crc32(piece), n))
-            columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), *columns],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        try:
+            for batch in batches:
+                yield pieces_of(batch, known)
+        finally:
+            known.clear()  # a worker process outlives its tasks
+
+    def pieces_of(batch: pa.RecordBatch, known: Vocabulary) -> pa.RecordBatch:
+        owner, rows = [], []
+        for i, text in enumerate(texts_of(batch.column(1))):
+            ids = known.ids(text.decode("utf-8", "replace")) + b"\0\0\0\0"
+            n = len(ids) // 4
+            half = n - n % capacity + capacity // 2
+            starts = [*range(0, n, capacity), *([half] if half < n else [])]
+            for start, end in zip(starts, [*starts[1:], n]):
+                piece = ids[4 * start:4 * end]
+                owner.append(i)
+                rows.append((start, len(piece) // 4, zlib.crc32(piece), n))
+        columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), *columns],
+                                          ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     id_type = docs.select(F.col(id_col)).dtypes[0][1]
     pieces = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(

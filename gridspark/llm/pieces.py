@@ -214,11 +214,10 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         try:
             for batch in batches:
                 found, held, first = [], 0, 0
-                texts = texts_of(batch.column(1))
-                for i, text in enumerate(texts):
+                for i, text in enumerate(texts_of(batch.column(1))):
                     found.append(known.encode(text))
                     held += len(text)
-                    if held > _CHUNK or i == len(texts) - 1:
+                    if held > _CHUNK or i == batch.num_rows - 1:
                         yield rows(batch.column(0).slice(first, len(found)), found)
                         found, held, first = [], 0, i + 1
         finally:

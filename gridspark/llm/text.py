@@ -7,6 +7,7 @@ how ``bytes.split`` cuts a text. Case is folded for A-Z only.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -31,9 +32,9 @@ def free_name(frame: DataFrame, base: str) -> str:
     return base
 
 
-def texts_of(column) -> list[bytes]:
-    """The texts of an Arrow column as bytes; a null is an empty text."""
-    return [t or b"" for t in column.cast("binary").to_pylist()]
+def texts_of(column) -> Iterator[bytes]:
+    """The texts of an Arrow column as bytes, one at a time; a null is an empty text."""
+    return (t.as_py() or b"" for t in column.cast("binary"))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
