@@ -7,7 +7,7 @@ extended together: from words to pairs to the right, to triples to the left,
 to four words to the right again. Spark adds up the counts of the shards.
 
 A phrase can only be frequent if its words and its pairs are. So words are
-counted first, then pairs of frequent words, then longer phrases made of
+counted first, then pairs of frequent words, then all phrases made of
 frequent pairs. Bitmaps of fixed size tell tasks what is frequent. A chance hit
 in them costs a surplus row, which its count removes, and never a phrase.
 """
@@ -31,6 +31,7 @@ from gridspark.session import reliable_checkpoint
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 LONGEST = 4
 _BATCH = 1 << 16
+_SLOTS = 1 << 40  # pairs that share one are counted together
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS,
                         string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
 _ROW = "lang string, phrase binary, size int, n long"
@@ -139,18 +140,24 @@ def _hit(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _screened(words: list[tuple[str, bytes]], sequence: np.ndarray, bitmaps: list[np.ndarray]) -> np.ndarray:
-    """The sequence with breaks in place of rare words and, given a second bitmap, between the words of rare pairs."""
+def _screened(words: list[tuple[str, bytes]], sequence: np.ndarray, bitmaps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence with breaks in place of rare words and, given a second bitmap, between the words of rare pairs.
+
+    Also the key of each word. The key of a pair follows from those of its words.
+    """
     seeds = {lang: xxhash.xxh64_intdigest(lang.encode(), 42) for lang in {lang for lang, _ in words}}
     keys = np.fromiter((xxhash.xxh64_intdigest(w, seeds[lang]) for lang, w in words), np.uint64, len(words))
     frequent = _hit(bitmaps[0], keys)
     frequent[0] = False
     sequence = np.where(frequent[sequence], sequence, 0)
     if len(bitmaps) > 1:
-        own = keys[sequence]
-        rare = ~_hit(bitmaps[1], own[:-1] << np.uint64(1) ^ own[1:])
+        rare = ~_hit(bitmaps[1], _pair_keys(keys[sequence[:-1]], keys[sequence[1:]]))
         sequence = np.insert(sequence, np.flatnonzero(rare) + 1, 0)
-    return sequence[np.concatenate([[True], (sequence[1:] > 0) | (sequence[:-1] > 0)])]
+    return sequence[np.concatenate([[True], (sequence[1:] > 0) | (sequence[:-1] > 0)])], keys
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left << np.uint64(1) ^ right) & np.uint64(_SLOTS - 1)
 
 
 def _rows(words: list[tuple[str, bytes]], found: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -165,24 +172,34 @@ def _rows(words: list[tuple[str, bytes]], found: np.ndarray, counts: np.ndarray)
              pa.array(counts[i:i + _BATCH])], ["lang", "phrase", "size", "n"])
 
 
-def _count(texts: DataFrame, bitmaps: list[Broadcast], shard: int) -> DataFrame:
-    """Counts (lang, phrase, size, n) of words, of pairs given one bitmap, or of longer phrases given two."""
+def _count(texts: DataFrame, shard: int, bitmaps: list[Broadcast] | None = None) -> DataFrame:
+    """Counts (lang, phrase, size, n) of all words, or of all phrases of frequent words and pairs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sequence in _shards(batches, shard):
-            if not bitmaps:
-                counts = np.bincount(sequence, minlength=len(words))[1:]
-                yield from _rows(words, np.arange(1, len(words))[:, None], counts)
-                continue
-            index = PhraseIndex(_screened(words, sequence, [b.value for b in bitmaps]))
-            found = index.extend(*index.words(), right=True)
-            if len(bitmaps) == 1:
-                yield from _rows(words, found[0], found[2])
+            if bitmaps is None:
+                yield from _rows(words, np.arange(1, len(words))[:, None], np.bincount(sequence, minlength=len(words))[1:])
                 continue
-            for size in range(3, LONGEST + 1):
+            index = PhraseIndex(_screened(words, sequence, [b.value for b in bitmaps])[0])
+            found = index.words()
+            for size in range(2, LONGEST + 1):
                 found = index.extend(*found, right=size % 2 == 0)
                 yield from _rows(words, found[0], found[2])
 
-    return (texts.mapInArrow(count, _ROW).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
+    return texts.mapInArrow(count, _ROW).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+
+def _count_pairs(texts: DataFrame, shard: int, frequent: Broadcast) -> DataFrame:
+    """Counts (key, n) of all pairs of frequent words, without their text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, sequence in _shards(batches, shard):
+            sequence, keys = _screened(words, sequence, [frequent.value])
+            index = PhraseIndex(sequence)
+            pairs, _, n = index.extend(*index.words(), right=True)
+            key = _pair_keys(keys[pairs[:, 0]], keys[pairs[:, 1]]).view(np.int64)
+            for i in range(0, len(n), _BATCH):
+                yield pa.RecordBatch.from_arrays([pa.array(key[i:i + _BATCH]), pa.array(n[i:i + _BATCH])], ["key", "n"])
+
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _bitmap(keys: DataFrame, bits: int) -> Broadcast:
@@ -213,16 +230,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
-    words = reliable_checkpoint(_count(texts, [], shard))
+    words = reliable_checkpoint(_count(texts, shard))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = words.filter(F.col("n") >= least)
     known = [_bitmap(words.select(F.xxhash64("lang", "phrase").alias("key")), bits)]
-    pairs = reliable_checkpoint(_count(texts, known, shard).filter(F.col("n") >= least))
-    halves = F.split(F.col("phrase").cast("string"), " ")
-    known.append(_bitmap(pairs.select(F.shiftleft(F.xxhash64("lang", halves[0]), 1)
-                                      .bitwiseXOR(F.xxhash64("lang", halves[1])).alias("key")), bits))
-    longer = _count(texts, known, shard).filter(F.col("n") >= least)
-    counts = reliable_checkpoint(words.union(pairs).union(longer).withColumn("phrase", F.col("phrase").cast("string")))
+    known.append(_bitmap(_count_pairs(texts, shard, known[0]).filter(F.col("n") >= least), bits))
+    longer = _count(texts, shard, known).filter(F.col("n") >= least)
+    counts = reliable_checkpoint(words.union(longer).withColumn("phrase", F.col("phrase").cast("string")))
 
     phrases = counts.filter("size > 1").withColumn("words", F.split("phrase", " "))
     # Of the phrases around one, those with a single further word occur most.
