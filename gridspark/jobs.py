@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 _MODULES = ["gridspark.plans.staging", "gridspark.plans.marts", "gridspark.plans.checks",
             "gridspark.plans.reports", "gridspark.plans.meters", "gridspark.plans.outages",
             "gridspark.plans.ingest", "gridspark.plans.storage", "gridspark.plans.forecast",
-            "gridspark.plans.outlook", "gridspark.plans.refresh", "gridspark.streaming.jobs"]
+            "gridspark.plans.outlook", "gridspark.plans.history", "gridspark.plans.shifts",
+            "gridspark.plans.refresh", "gridspark.streaming.jobs"]
 
 # Job names: each is a function (spark, root) -> DataFrame in one of the modules above.
 JOBS = [
@@ -45,6 +46,7 @@ JOBS = [
     "stream_meter_ingest", "stream_enrich_temp", "stream_meter_status",
     "stream_hourly_city_demand", "stream_strain_rollup", "stream_offline_telemetry",
     "stream_dispatch_signal", "stream_to_marts", "refresh_models",
+    "stream_silent_meters", "weather_history", "meter_load_shifts",
     "demand_outlook", "meter_session_gaps_by_city", "strain_drivers", "strain_forecast_skill",
 ]
 

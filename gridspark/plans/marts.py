@@ -106,9 +106,9 @@ def events_of_type(events: DataFrame, kind: str, out: str | None = None) -> Data
         "meter_id", F.col("ts").alias(out or f"{kind}_ts"))
 
 
-def reading_stats(stg_telemetry: DataFrame) -> DataFrame:
-    """Readings (repeats counted), first and last time per meter."""
-    return stg_telemetry.groupBy("meter_id").agg(
+def reading_stats(stg_telemetry: DataFrame, *keys: str) -> DataFrame:
+    """Readings (repeats counted), first and last time per meter, and per further ``keys``."""
+    return stg_telemetry.groupBy("meter_id", *keys).agg(
         F.count(F.lit(1)).alias("readings_count"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"))

@@ -11,7 +11,7 @@ from gridspark import schemas
 from gridspark.functions import as_double, elapsed_micros, expected_readings
 from gridspark.operators.timeseries import pair_outages
 from gridspark.plans import marts
-from gridspark.session import reliable_checkpoint, run_dir, use_utc, warehouse_dir
+from gridspark.session import reliable_checkpoint, root_tag, run_dir, store_dir, use_utc, warehouse_dir
 from gridspark.sources import sinks, tables
 
 RAW_TABLES = ["grid_conditions", "weather", "meter_telemetry", "meter_events"]
@@ -115,14 +115,12 @@ STATE_COLS = ("meter_id string, readings_count long, first_seen timestamp, last_
 class HealthStore:
     """Per-meter health kept up to date batch by batch.
 
-    State lives under ``path``: per version, one row per meter with the
-    mergeable reading statistics (count, first and last reading) and the
-    recovered outage totals, plus the published health table; and an
-    append-only log of the offline/online events seen so far. Each merge
-    takes all batches that are new, writes one new version and records their
-    ids, so merging a batch again is a no-op. Reading statistics merge by sum/min/max; outage totals are
-    recomputed only for meters with new events, from all their events, so an
-    online arriving in a later batch closes an earlier outage.
+    A batch is what landed on one day. Below ``path``, every merge adds a version of the reading
+    statistics and the offline/online events of the days that it takes in, and writes the health
+    table anew from one row per meter and day. The log of merges names each day's current version and how
+    many rows it had. A day that has not changed is not merged again; one on which more rows have landed since is
+    replaced. Outage totals are recomputed only for meters with events on
+    these days, from all their events, so an online arriving later closes an earlier outage.
     """
 
     def __init__(self, spark: SparkSession, path: str,
@@ -132,81 +130,72 @@ class HealthStore:
         self.interval_s = interval_s
         self._log = None
 
-    def _commits(self) -> list[tuple[str, int]]:
+    def _commits(self) -> dict[str, tuple[int, int]]:
+        """The current version and the rows of each merged day."""
         if self._log is None:
             p = f"{self.path}/batches"
-            self._log = ([] if not sinks.table_exists(self.spark, p) else
-                         [(r["batch_id"], r["version"]) for r in self.spark.read.parquet(p).collect()])
+            rows = self.spark.read.parquet(p).collect() if sinks.table_exists(self.spark, p) else []
+            self._log = {r["batch_id"]: (r["version"], r["rows"]) for r in sorted(rows, key=lambda r: r["version"])}
         return self._log
 
     def merged(self) -> list[str]:
-        return [b for b, _ in sorted(self._commits(), key=lambda c: c[1])]
+        return sorted(self._commits(), key=lambda b: self._commits()[b])
 
     def version(self) -> int:
-        return max((v for _, v in self._commits()), default=0)
-
-    def _state(self, name: str, version: int) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.path}/v{version}/{name}") if version else None
+        return max((v for v, _ in self._commits().values()), default=0)
 
     def health(self) -> DataFrame:
-        stored = self._state("health", self.version())
-        return self._publish(self.spark.createDataFrame([], STATE_COLS)) if stored is None else stored
+        if not self.version():
+            return self._publish(self.spark.createDataFrame([], STATE_COLS))
+        return self.spark.read.parquet(f"{self.path}/v{self.version()}/health")
+
+    def _current(self, name: str, commits: list[tuple[str, int, int]]) -> DataFrame:
+        """The rows of each day's current version. The list of days is short."""
+        current = self.spark.createDataFrame([c[:2] for c in commits], "batch_id string, _v int")
+        return self.spark.read.parquet(f"{self.path}/{name}").join(F.broadcast(current), ["batch_id", "_v"], "left_semi")
 
     def merge(self, batch_ids: list[str], readings: DataFrame, events: DataFrame) -> list[str]:
-        """Merge the rows of those landing days that were not merged before; returns these days."""
-        batch_ids = sorted(set(batch_ids) - set(self.merged()))
-        if not batch_ids:
-            return []
+        """Takes in those landing days that are new or have gained rows; returns these days."""
         readings, events = landed_on(readings, batch_ids), landed_on(events, batch_ids)
+        counts = (readings.select(_landing_day().alias("batch_id")).union(events.select(_landing_day().alias("batch_id")))
+                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).collect())
+        known = self._commits()
+        found = {r["batch_id"]: r["rows"] for r in counts if known.get(r["batch_id"], (0, 0))[1] != r["rows"]}
+        if not found:
+            return []
+        days = sorted(found)
+        readings, events = landed_on(readings, days), landed_on(events, days)
         old = self.version()
         new = old + 1
-        out = f"{self.path}/v{new}"
-
-        # Events are an append-only log, one folder per version; a retried
-        # merge overwrites its own folder.
-        fresh = (events.where(F.col("event_type").isin("offline", "online"))
-                 .select("meter_id", "ts", "event_type"))
-        fresh.write.mode("overwrite").parquet(f"{self.path}/events/_v={new}")
-        fresh = self.spark.read.parquet(f"{self.path}/events/_v={new}")
-        all_events = (self.spark.read.parquet(f"{self.path}/events")
-                      .where(F.col("_v") <= new).drop("_v"))
-        touched = fresh.select("meter_id").distinct()
-        # Events of the meters with new events: read by several branches of
-        # the pairing, so materialized once.
-        theirs = reliable_checkpoint(all_events.join(touched, "meter_id", "left_semi"))
-        totals = marts.outage_totals(pair_outages(theirs))
-
-        stats = marts.reading_stats(readings).select(
-            "meter_id", "readings_count", "first_seen", "last_seen",
-            F.lit(None).cast("long").alias("offline_events_count"),
-            F.lit(None).cast("long").alias("offline_us"))
-        prev = self._state("state", old)
-        if prev is not None:
-            # Totals of touched meters are replaced below, so drop the old ones.
-            prev = (prev.join(touched.withColumn("_t", F.lit(True)), "meter_id", "left")
-                    .withColumn("offline_events_count",
-                                F.when(F.col("_t"), None).otherwise(F.col("offline_events_count")))
-                    .withColumn("offline_us", F.when(F.col("_t"), None).otherwise(F.col("offline_us")))
-                    .drop("_t"))
-            stats = prev.unionByName(stats)
-        fresh_totals = totals.select(
-            "meter_id", F.lit(0).cast("long").alias("readings_count"),
-            F.lit(None).cast("timestamp").alias("first_seen"), F.lit(None).cast("timestamp").alias("last_seen"),
-            F.col("offline_events_count").cast("long"), F.col("offline_us").cast("long"))
-        state = (stats.unionByName(fresh_totals).groupBy("meter_id")
-                 .agg(F.sum("readings_count").alias("readings_count"),
-                      F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                      F.max("offline_events_count").alias("offline_events_count"),
-                      F.max("offline_us").alias("offline_us")))
-        state.write.mode("overwrite").parquet(f"{out}/state")
-        state = self.spark.read.parquet(f"{out}/state")
-        self._publish(state).write.mode("overwrite").parquet(f"{out}/health")
-        commits = [(b, new) for b in batch_ids]
+        commits = [(b, new, found[b]) for b in days]
+        current = [(b, v, n) for b, (v, n) in known.items() if b not in found] + commits
+
+        # A merge that is tried again overwrites its own folders.
+        (marts.reading_stats(readings.withColumn("batch_id", _landing_day()), "batch_id")
+         .write.mode("overwrite").parquet(f"{self.path}/readings/_v={new}"))
+        (events.where(F.col("event_type").isin("offline", "online"))
+         .select(_landing_day().alias("batch_id"), "meter_id", "ts", "event_type")
+         .write.mode("overwrite").parquet(f"{self.path}/events/_v={new}"))
+        # Earlier versions of these days count too, as an event may be gone from the new one.
+        touched = (self.spark.read.parquet(f"{self.path}/events").where(F.col("batch_id").isin(days))
+                   .select("meter_id").distinct())
+        # Read by several branches of the pairing, so materialized once.
+        theirs = reliable_checkpoint(self._current("events", current).join(touched, "meter_id", "left_semi"))
+        totals = marts.outage_totals(pair_outages(theirs)).select(
+            "meter_id", F.col("offline_events_count").cast("long"), F.col("offline_us").cast("long"))
+        if old:
+            totals = totals.unionByName(self.spark.read.parquet(f"{self.path}/v{old}/totals").join(touched, "meter_id", "left_anti"))
+        totals.write.mode("overwrite").parquet(f"{self.path}/v{new}/totals")
+        stats = (self._current("readings", current).groupBy("meter_id")
+                 .agg(F.sum("readings_count").alias("readings_count"), F.min("first_seen").alias("first_seen"),
+                      F.max("last_seen").alias("last_seen")))
+        state = stats.join(self.spark.read.parquet(f"{self.path}/v{new}/totals"), "meter_id", "left")
+        self._publish(state).write.mode("overwrite").parquet(f"{self.path}/v{new}/health")
         # One file, so that a merge is recorded as a whole or not at all.
-        (self.spark.createDataFrame(commits, "batch_id string, version long").coalesce(1)
+        (self.spark.createDataFrame(commits, "batch_id string, version int, rows long").coalesce(1)
          .write.mode("append").parquet(f"{self.path}/batches"))
-        self._log = self._commits() + commits
-        return batch_ids
+        self._log = {b: (v, n) for b, v, n in current}
+        return days
 
     def _publish(self, state: DataFrame) -> DataFrame:
         """Health rows for meters with readings, from the merged state."""
@@ -227,12 +216,13 @@ class HealthStore:
 def upsert_meter_health(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the readings and events of new landing days into the health table.
 
-    A batch is what landed on one day. All batches that the table has not
-    seen are merged in one pass, so catching up reads the input once. Returns
-    the health table, equal to a full rebuild.
+    A batch is what landed on one day. All batches that are new or have grown
+    are merged in one pass, so catching up reads the input once. Returns
+    the health table, equal to a full rebuild. With a store, the next call goes on from this one.
     """
     use_utc(spark)
-    health = HealthStore(spark, store or run_dir(spark, "meter-health"))
+    kept = f"{store_dir(spark)}/meter-health/{root_tag(root)}" if store_dir(spark) else run_dir(spark, "meter-health")
+    health = HealthStore(spark, store or kept)
     readings, events = tables.meter_telemetry(spark, root), tables.meter_events(spark, root)
     days = landing_days(readings).union(landing_days(events)).distinct()
     health.merge([r["batch_id"] for r in days.collect()], readings, events)

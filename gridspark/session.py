@@ -69,7 +69,8 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-def _root_tag(root: str) -> str:
+def root_tag(root: str) -> str:
+    """A short folder name that tells inputs apart."""
     base = os.path.basename(os.path.normpath(root)) or "root"
     place = root.rstrip("/") if "://" in root else os.path.abspath(root)
     digest = hashlib.sha1(place.encode()).hexdigest()[:10]
@@ -92,7 +93,7 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
     Re-running a job on the same input reuses this folder, which is what
     makes idempotent loads and full-replace marts observable.
     """
-    return f"{store_dir(spark) or shared_dir(spark) + '/gridspark-warehouse'}/marts/{_root_tag(root)}"
+    return f"{store_dir(spark) or shared_dir(spark) + '/gridspark-warehouse'}/marts/{root_tag(root)}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -71,12 +71,15 @@ class KeyedLog:
             return None
         return max(ids) if ids else None
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest row of each key; with ``before``, as it was before that micro-batch."""
         if not sinks.table_exists(spark, self.path):
             return None
         log = spark.read.parquet(self.path)
         upto = self._snapshot(spark)
-        if upto is not None:
+        if before is not None:
+            log = log.where(F.col("_batch") < before)
+        if upto is not None and (before is None or upto < before):
             base = spark.read.parquet(f"{self.snapshots}/upto={upto}").withColumn(
                 "_batch", F.lit(upto).cast(log.schema["_batch"].dataType))
             log = base.unionByName(log.where(F.col("_batch") > upto))

@@ -8,6 +8,8 @@ count, as the batch models count them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,10 +17,20 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gridspark import schemas
 from gridspark.functions import as_double, safe_ratio, strain_level, time_bucket
 from gridspark.plans.reports import enrich_latest_temp
-from gridspark.session import run_dir, store_dir, use_utc
+from gridspark.session import root_tag, run_dir, store_dir, use_utc
 from gridspark.sources import tables
 from gridspark.streaming.common import KeyedLog, stream_source, with_trigger
 from gridspark.streaming.offline import OfflineFlags
+from gridspark.streaming.silence import SilenceStore, start_silent_meters
+
+
+def _work_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Where a stream keeps its tables and checkpoint.
+
+    With a store that is a fixed folder of it, so the next call goes on where this one ended.
+    """
+    store = store_dir(spark)
+    return f"{store}/streams/{name}/{root_tag(root)}" if store else run_dir(spark, name)
 
 
 def _landing(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
@@ -83,20 +95,19 @@ def stream_meter_ingest(spark: SparkSession, root: str, work: str | None = None)
 
 # ------------------------------------------------------- temperature enrich
 
-def start_enrich_temp(spark: SparkSession, telemetry_src: str, weather_path: str, target: str,
+def start_enrich_temp(spark: SparkSession, telemetry_src: str, weather: Callable[[], DataFrame], target: str,
                       checkpoint: str, once: bool = True, interval_s: int = 5,
                       telemetry_glob: str | None = None):
     """Attach each city's newest stored temperature to arriving readings.
 
-    Weather is re-read for every micro-batch, so new forecasts apply from
-    the next batch on; each batch's output replaces its own folder.
+    ``weather`` reads the stored weather. It is called for every micro-batch, so new
+    forecasts apply from the next batch on; each batch's output replaces its own folder.
     """
     out = KeyedLog(target, [])
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        weather = spark.read.schema(schemas.WEATHER).parquet(weather_path)
         readings = batch.select("ts", "meter_id", "city", "power_kw", "voltage_v")
-        out.write(enrich_latest_temp(readings, weather), batch_id)
+        out.write(enrich_latest_temp(readings, weather()), batch_id, compact_every=0)
 
     stream = stream_source(spark, telemetry_src, schemas.METER_TELEMETRY, telemetry_glob)
     writer = stream.writeStream.foreachBatch(enrich).option("checkpointLocation", checkpoint)
@@ -106,9 +117,9 @@ def start_enrich_temp(spark: SparkSession, telemetry_src: str, weather_path: str
 def stream_enrich_temp(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Enrich every landed reading with its city's newest temperature (30 by default)."""
     use_utc(spark)
-    work = work or run_dir(spark, "enrich-temp")
+    work = work or _work_dir(spark, "enrich-temp", root)
     src, glob = _landing(spark, root, "meter_telemetry")
-    q = start_enrich_temp(spark, src, tables.table_path(root, "weather"), f"{work}/enriched",
+    q = start_enrich_temp(spark, src, lambda: tables.weather(spark, root), f"{work}/enriched",
                           f"{work}/checkpoint", True, 5, glob)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/enriched").select(
@@ -160,7 +171,7 @@ def start_meter_status(spark: SparkSession, events_src: str, target: str, checkp
 def stream_meter_status(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Current online state per meter from all landed lifecycle events."""
     use_utc(spark)
-    work = work or run_dir(spark, "meter-status")
+    work = work or _work_dir(spark, "meter-status", root)
     src, glob = _landing(spark, root, "meter_events")
     start_meter_status(spark, src, f"{work}/status", f"{work}/checkpoint", True, 5, glob).awaitTermination()
     return KeyedLog(f"{work}/status", ["meter_id"]).current(spark)
@@ -197,7 +208,7 @@ def start_hourly_city_demand(spark: SparkSession, telemetry_src: str, target: st
 def stream_hourly_city_demand(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Hourly readings and mean power per city over all landed readings."""
     use_utc(spark)
-    work = work or run_dir(spark, "hourly-demand")
+    work = work or _work_dir(spark, "hourly-demand", root)
     src, glob = _landing(spark, root, "meter_telemetry")
     start_hourly_city_demand(spark, src, f"{work}/demand", f"{work}/checkpoint", True, 5,
                              glob).awaitTermination()
@@ -207,10 +218,16 @@ def stream_hourly_city_demand(spark: SparkSession, root: str, work: str | None =
 # ------------------------------------------------------------- strain index
 
 def start_strain_rollup(spark: SparkSession, grid_src: str, target: str, checkpoint: str,
-                        once: bool = True, interval_s: int = 5, grid_glob: str | None = None):
-    """Running five-minute strain index; rows days late still update their bucket."""
+                        once: bool = True, interval_s: int = 5, grid_glob: str | None = None,
+                        loaded: str | None = None):
+    """Running five-minute strain index; rows days late still update their bucket.
+
+    ``loaded`` is a second folder of grid rows, that of the rows which batch ingest adds.
+    """
     log = KeyedLog(target, ["bucket"])
     stream = stream_source(spark, grid_src, schemas.GRID_CONDITIONS, grid_glob)
+    if loaded:
+        stream = stream.unionByName(stream_source(spark, loaded, schemas.GRID_CONDITIONS))
     running = (stream.withColumn("bucket", time_bucket("ts", "5 minutes"))
                .withColumn("_ratio", safe_ratio("load_mw", "capacity_mw"))
                .groupBy("bucket")
@@ -225,13 +242,23 @@ def start_strain_rollup(spark: SparkSession, grid_src: str, target: str, checkpo
     return with_trigger(writer, once, interval_s).start()
 
 
+def _loaded_grid(spark: SparkSession) -> str | None:
+    """The store's folder of grid rows, made if it is missing, as a stream cannot gain a source later."""
+    if not store_dir(spark):
+        return None
+    folder = f"{store_dir(spark)}/grid_conditions"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+    return folder
+
+
 def stream_strain_rollup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The five-minute strain index over all landed grid rows."""
     use_utc(spark)
-    work = work or run_dir(spark, "strain-rollup")
+    work = work or _work_dir(spark, "strain-rollup", root)
     src, glob = _landing(spark, root, "grid_conditions")
     start_strain_rollup(spark, src, f"{work}/strain", f"{work}/checkpoint", True, 5,
-                        glob).awaitTermination()
+                        glob, _loaded_grid(spark)).awaitTermination()
     return KeyedLog(f"{work}/strain", ["bucket"]).current(spark)
 
 
@@ -256,7 +283,7 @@ def start_offline_telemetry(spark: SparkSession, telemetry_src: str, events_src:
 def stream_offline_telemetry(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Readings sent while their meter was offline, over all landed input."""
     use_utc(spark)
-    work = work or run_dir(spark, "offline-telemetry")
+    work = work or _work_dir(spark, "offline-telemetry", root)
     t_src, t_glob = _landing(spark, root, "meter_telemetry")
     e_src, e_glob = _landing(spark, root, "meter_events")
     start_offline_telemetry(spark, t_src, e_src, f"{work}/store", f"{work}/checkpoint", True, 5,
@@ -264,6 +291,19 @@ def stream_offline_telemetry(spark: SparkSession, root: str, work: str | None =
     return OfflineFlags(spark, f"{work}/store").flagged()
 
 
+# ------------------------------------------------------------ silent meters
+
+def stream_silent_meters(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every silence of a meter by its landed readings, and whether the meter had reported itself offline."""
+    use_utc(spark)
+    work = work or _work_dir(spark, "silent-meters", root)
+    t_src, t_glob = _landing(spark, root, "meter_telemetry")
+    e_src, e_glob = _landing(spark, root, "meter_events")
+    start_silent_meters(spark, t_src, e_src, f"{work}/store", f"{work}/checkpoint", True, 5,
+                        t_glob, e_glob).awaitTermination()
+    return SilenceStore(spark, f"{work}/store").alerts()
+
+
 # ---------------------------------------------------------- dispatch signal
 
 def dispatch_signal(demand: DataFrame, strain: DataFrame) -> DataFrame:
@@ -280,12 +320,13 @@ def stream_dispatch_signal(spark: SparkSession, root: str, work: str | None = No
     Given the same ``work`` folder, a later call goes on where this one ended.
     """
     use_utc(spark)
-    work = work or run_dir(spark, "dispatch-signal")
+    work = work or _work_dir(spark, "dispatch-signal", root)
     t_src, t_glob = _landing(spark, root, "meter_telemetry")
     g_src, g_glob = _landing(spark, root, "grid_conditions")
     running = [start_city_demand(spark, t_src, f"{work}/demand", f"{work}/checkpoints/demand", True, 5, t_glob,
                                  "5 minutes", "bucket"),
-               start_strain_rollup(spark, g_src, f"{work}/strain", f"{work}/checkpoints/strain", True, 5, g_glob)]
+               start_strain_rollup(spark, g_src, f"{work}/strain", f"{work}/checkpoints/strain", True, 5, g_glob,
+                                   _loaded_grid(spark))]
     for query in running:
         query.awaitTermination()
     return dispatch_signal(KeyedLog(f"{work}/demand", ["bucket", "city"]).current(spark),

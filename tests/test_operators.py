@@ -110,10 +110,10 @@ def test_interval_join_matches_brute_force(spark, readings, windows, width):
     w = [(m, _at(20 * s), None if d is None else _at(20 * (s + d))) for m, s, d in windows]
     rdf = spark.createDataFrame(r, "meter_id string, ts timestamp")
     wdf = spark.createDataFrame(w or [("none", BASE, BASE)], "meter_id string, offline_ts timestamp, end_ts timestamp")
-    got = sorted((x["meter_id"], x["ts"], x["offline_ts"], x["end_ts"])
-                 for x in readings_in_intervals(rdf, wdf, width=width).collect())
-    want = sorted((m, _naive(t), _naive(o), _naive(e)) for m, t in r for wm, o, e in w
-                  if wm == m and t > o and (e is None or t < e))
+    got = sorted(((x["meter_id"], x["ts"], x["offline_ts"], x["end_ts"])
+                  for x in readings_in_intervals(rdf, wdf, width=width).collect()), key=str)
+    want = sorted(((m, _naive(t), _naive(o), _naive(e)) for m, t in r for wm, o, e in w
+                   if wm == m and t > o and (e is None or t < e)), key=str)
     assert got == want
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridspark.plans import ingest, marts
-from gridspark.session import _root_tag
+from gridspark.session import root_tag
 from gridspark.sources import sinks, tables
 from gridspark.streaming import jobs
 
@@ -68,6 +68,6 @@ def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
 
 
 def test_remote_roots_have_one_folder(monkeypatch, tmp_path):
-    first = _root_tag("s3a://bucket/landed")
+    first = root_tag("s3a://bucket/landed")
     monkeypatch.chdir(tmp_path)
-    assert _root_tag("s3a://bucket/landed/") == first
+    assert root_tag("s3a://bucket/landed/") == first
