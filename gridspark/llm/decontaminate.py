@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, units and names become typed
 placeholders, so a question asked again with other values has the same
-template. Names are capitalised words that do not open a sentence. Windows of
+template. Names are capitalised words. One that opens a sentence may be none, so
+items are hashed with their openers as names and as literal words. Windows of
 template words are hashed and joined with those of the benchmark. Matches on
 one diagonal (the same offset between document and item) form a candidate
 copy. Its slots must be consistent: each value of the item stands for one
@@ -11,7 +12,8 @@ whatever the slots elsewhere hold.
 
 A window with few literal words says little as a template, so it is hashed as
 written and found only with the same values. An item shorter than a window is
-one window of its own length.
+one window of its own length. Its few words stand in many texts, so it only counts
+where it makes up most of a line.
 
 Before the join, a bitmap of the benchmark's window hashes screens the
 documents' windows. Its size is fixed by ``bits``, so the documents send on
@@ -57,8 +59,11 @@ class _Kinds(dict):
         return out
 
 
-def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hash, hash as written, kind and bare text of each template word; words of punctuation alone are left out."""
+def template(text: bytes, kinds: _Kinds, openers: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hash, hash as written, kind and bare text of each template word; words of punctuation alone are left out.
+
+    With ``openers``, a capitalised word that opens a sentence is a name like any other.
+    """
     if len(kinds) > _CACHED:
         kinds.clear()
     found = [k for k in map(kinds.__getitem__, text.split()) if k[4]]
@@ -67,12 +72,18 @@ def template(text: bytes, kinds: _Kinds) -> tuple[np.ndarray, np.ndarray, np.nda
     hashes, kind, capital, ends, bare = zip(*found)
     written, kind = np.array(hashes, np.uint64), np.array(kind)
     opens = np.concatenate([[True], np.array(ends[:-1], bool)])
-    kind[(kind == _LITERAL) & np.array(capital, bool) & ~opens] = _NAME
+    kind[(kind == _LITERAL) & np.array(capital, bool) & (openers | ~opens)] = _NAME
     return np.where(kind == _LITERAL, written, kind.astype(np.uint64)), written, kind, bare
 
 
+def _line_words(text: bytes, kinds: _Kinds) -> np.ndarray:
+    """For each template word, how many its line has."""
+    counts = [sum(bool(kinds[w][4]) for w in line.split()) for line in text.splitlines()]
+    return np.repeat(counts, counts)
+
+
 def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int] | None = None, bitmap=None) -> DataFrame:
-    """(owner, at, window, as_written, n_words, slots) of each window.
+    """(owner, at, window, as_written, n_words, line_words, slots) of each window.
 
     Benchmark items have windows of ``size`` words, or one of all their words.
     Each is hashed as a template if it has ``least_literal`` literal words, and
@@ -84,10 +95,12 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = _Kinds()
         for batch in batches:
-            owner, at, window, as_written, n_words, slots = [], [], [], [], [], []
-            for i, text in enumerate(texts_of(batch.column(1))):
-                words, written, kind, bare = template(text, kinds)
-                n = len(words)
+            owner, at, window, as_written, n_words, line_words, slots = [], [], [], [], [], [], []
+            variants = ((i, t, openers) for i, t in enumerate(texts_of(batch.column(1)))
+                        for openers in ((False, True) if bitmap is None else (True,)))
+            for i, text, openers in variants:
+                words, written, kind, bare = template(text, kinds, openers)
+                n, lines = len(words), None
                 before = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
                 for length in [min(n, size)] if lengths is None else lengths:
                     if not 0 < length <= n:
@@ -104,6 +117,9 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
                             bit = hashes % np.uint64(len(bitmap.value) * 8)
                             wanted = wanted & ((bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
                         for j in np.flatnonzero(wanted).tolist():
+                            if length < size and lines is None:
+                                lines = _line_words(text, kinds)
+                            line_words.append(int(lines[j]) if length < size else 0)
                             owner.append(i)
                             at.append(j)
                             window.append(int(hashes[j].view(np.int64)))
@@ -112,10 +128,10 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
                             slots.append([bare[k] if kind[k] != _LITERAL else None for k in range(j, j + length)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()),
-                 pa.array(as_written, pa.bool_()), pa.array(n_words, pa.int64()), pa.array(slots, pa.list_(pa.string()))],
-                ["owner", "at", "window", "as_written", "n_words", "slots"])
+                 pa.array(as_written, pa.bool_()), pa.array(n_words, pa.int64()), pa.array(line_words, pa.int64()), pa.array(slots, pa.list_(pa.string()))],
+                ["owner", "at", "window", "as_written", "n_words", "line_words", "slots"])
 
-    return texts.mapInArrow(rows, f"owner {texts.dtypes[0][1]}, at long, window long, as_written boolean, n_words long, slots array<string>")
+    return texts.mapInArrow(rows, f"owner {texts.dtypes[0][1]}, at long, window long, as_written boolean, n_words long, line_words long, slots array<string>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,8 +147,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``at`` is the first such word in the document and ``verbatim`` tells whether
     all slots have the item's own values. Each pair of document and item is one row.
     Documents and items without an identifier are reported under null, each on its own.
-    Null texts, and items without words, match nothing. An item of one or two
-    words is found wherever they stand.
+    Null texts, and items without words, match nothing. An item with fewer than ``size``
+    words is found where it makes up at least ``share`` of a line's words.
     """
     numbered = docs.select(_numbered(id_col).alias("owner"), F.col(text_col).cast("string").alias("text"))
     leaks = _copies(numbered, benchmark, item_id_col, item_text_col, size, least_literal, share, enough, short, whole, bits)
@@ -159,7 +175,7 @@ def _copies(texts: DataFrame, benchmark: DataFrame, item_id_col: str = "item_id"
     for row in set_bits.groupBy("at").agg(F.bit_or("mask").alias("mask")).toLocalIterator():
         bitmap[row["at"]] = row["mask"]
     lengths = [r.length for r in known.select(F.size("slots").alias("length")).distinct().collect()]
-    found = _windows(texts, size, least_literal, lengths, spark.sparkContext.broadcast(bitmap)).select("owner", "at", "window", "slots")
+    found = _windows(texts, size, least_literal, lengths, spark.sparkContext.broadcast(bitmap)).select("owner", "at", "window", "line_words", "slots")
     items = known.select("window", "as_written", "n_words", F.col("owner").alias("item"), F.col("at").alias("item_at"),
                          F.col("slots").alias("item_slots"))
     # One entry for each word of the item that a window covers: its place, its value there and the one found.
@@ -167,19 +183,20 @@ def _copies(texts: DataFrame, benchmark: DataFrame, item_id_col: str = "item_id"
         (F.col("item_at") + i).alias("place"), p["item_slots"].alias("value"),
         F.when(F.col("as_written") | p["item_slots"].isNull(), p["item_slots"]).otherwise(p["slots"]).alias("found")))
     copies = (found.join(items, "window")
-              .select("owner", "item", "n_words", (F.col("at") - F.col("item_at")).alias("offset"), F.explode(words).alias("word"))
-              .groupBy("owner", "item", "n_words", "offset").agg(F.collect_set("word").alias("words"))
+              .select("owner", "item", "n_words", (F.col("at") - F.col("item_at")).alias("offset"), "line_words", F.explode(words).alias("word"))
+              .groupBy("owner", "item", "n_words", "offset").agg(F.collect_set("word").alias("words"), F.min("line_words").alias("line_words"))
               .withColumn("at", F.array_min("words.place") + F.col("offset"))
-              .withColumn("matched_words", F.size("words").cast("long")))
+              .withColumn("matched_words", F.size(F.array_distinct("words.place")).cast("long")))
     slots = F.filter("words", lambda w: w["value"].isNotNull())
     values = F.array_distinct(F.transform(slots, lambda w: w["value"]))
     pairs = F.array_distinct(F.transform(slots, lambda w: F.struct(w["value"], w["found"])))
-    own = F.array_sort(F.transform(F.filter("words", lambda w: w["value"].eqNullSafe(w["found"])), lambda w: w["place"]))
+    own = F.array_sort(F.array_distinct(F.transform(F.filter("words", lambda w: w["value"].eqNullSafe(w["found"])), lambda w: w["place"])))
     copies = copies.withColumn("consistent", F.size(values) == F.size(pairs)).withColumn("own", own)
     long_run = F.size(F.filter("own", lambda place, i: F.get("own", i + enough - 1) == place + enough - 1)) > 0
     least = F.greatest(F.col("n_words") * share, F.least("n_words", F.lit(short)) * whole)
     long_enough = F.col("matched_words") >= F.least(F.lit(enough), least)
-    verbatim = F.size("own") == F.size("words")
+    verbatim = F.size("own") == F.col("matched_words")
+    long_enough &= (F.col("n_words") >= size) | (F.col("n_words") >= F.col("line_words") * share)
     return (copies.filter((F.col("consistent") & long_enough) | long_run)
             .select("owner", "item", "at", "matched_words", verbatim.alias("verbatim")))
 

@@ -123,6 +123,20 @@ def test_items_of_few_words_are_found(spark):
     assert leaking(spark, total, [f"Now {total.lower()} please", total.replace("30", "31")]) == {0}
 
 
+def test_a_word_of_a_text_is_no_leak(spark):
+    texts = ["It is true that the answer lies elsewhere.", "Is water wet?\nTrue", "true"]
+    assert leaking(spark, "True", texts) == {1, 2}
+
+
+def test_names_that_open_sentences_may_change(spark):
+    """A made-up question asked again with other numbers and names."""
+    marbles = ("Tom has 12 marbles in his bag. Anna takes 5 of them away. Tom finds 3 more under the table. "
+               "How many marbles does Tom have now?")
+    again = marbles.replace("Tom", "Ravi").replace("Anna", "Lena").replace("12", "40").replace("5", "9").replace("3", "6")
+    other = "Tom has a dog in his garden. Anna takes it for a walk. Tom finds a ball under the table. How old is Tom now?"
+    assert leaking(spark, marbles, [marbles.lower(), again, other]) == {0, 1}
+
+
 def test_leaks_are_told_by_text_not_by_identifier(spark):
     item = "a farmer has 3 apples and 5 pears in the basket and wants to know how many fruits there are in all"
     docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too")], "doc_id long, text string")
