@@ -1,24 +1,28 @@
 """Language-model scores from a Brown class-based bigram model.
 
-The model sees a text as a chain of units. A unit is one of the ``frequent``
-most frequent words, or, for every other word, its last two bytes. Exchange
-clustering puts the units into classes: sweep by sweep, each unit moves to
-the class that raises the likelihood of the class bigrams most. A token's
-probability is that of its class after the previous token's class, times that
-of its unit within the class, times that of the word within the unit:
-
-    P(w | v) = P(class(w) | class(v)) * P(unit(w) | class(w)) * P(w | unit(w))
-
-All counts cover all training documents and are gathered by Spark. Only two
-summaries reach the driver, both bounded by parameters: the unit bigrams, and
-the counts of the ``lookup`` most frequent words, which tasks keep in memory.
-Counts of all rarer words are joined.
+Every word has a class, and a token's probability is that of its class after
+the previous token's class, times that of the word within the class:
+
+    P(w | v) = P(class(w) | class(v)) * P(w | class(w))
+
+Exchange clustering puts the ``frequent`` most frequent words into classes:
+sweep by sweep, each moves to the class that raises the likelihood of the class
+bigrams most. Spark then counts the classes on both sides of all other words,
+and each word joins the class under which its occurrences are likeliest. Words
+seen less than ``least`` times say too little about their class. They have one
+of their own, which also stands for words never seen.
+
+All counts cover all training documents and are gathered by Spark. What reaches
+the driver is bounded by parameters: the bigrams of the frequent words and of the
+classes, and the ``lookup`` most frequent words, which tasks keep in memory.
+Counts and classes of all rarer words are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -33,6 +37,7 @@ END = b""  # ends each text and stands before its first word; no word is empty
 LONGEST_KEPT = 64  # bytes of a word that tasks may keep in memory
 _SMOOTH = 0.1
 _BACK_OFF = 5.0
+_PAIR = "left binary, left_class int, right binary, right_class int, times long"
 
 
 def held_out(identifier: Column) -> Column:
@@ -57,18 +62,35 @@ def _pairs(counts: dict) -> pa.RecordBatch:
                                       ["word", "n"])
 
 
-class Units(dict):
-    """Maps a word to its number: known words from 0 up, all others to -1 minus their unit."""
+def _pair_rows(pairs: list[tuple[bytes, int, bytes, int]], times: list[int]) -> pa.RecordBatch:
+    left, left_class, right, right_class = zip(*pairs) if pairs else [()] * 4
+    return pa.RecordBatch.from_arrays(
+        [pa.array(left, pa.binary()), pa.array(left_class, pa.int32()), pa.array(right, pa.binary()),
+         pa.array(right_class, pa.int32()), pa.array(times, pa.int64())], ["left", "left_class", "right", "right_class", "times"])
 
-    def __init__(self, words: list[bytes], unit_names: list[bytes]):
-        super().__init__((w, i) for i, w in enumerate(words))
-        self.endings = {name: i for i, name in enumerate(unit_names)}
 
-    def ending(self, word: bytes) -> int:
-        return self.endings.get(b" " + word[-2:], self.endings[b" "])
+class Reader:
+    """Cuts texts into tokens and finds the group of each: that of its word, or ``other`` for words not in ``words``."""
 
-    def __missing__(self, word: bytes) -> int:
-        return -1 - self.ending(word)
+    def __init__(self, words: list[bytes], groups: np.ndarray, other: int):
+        self.numbers = {w: i for i, w in enumerate(words)}
+        self.groups = np.append(groups, other)  # the number of an unlisted word is -1
+        self.start = self.groups[[self.numbers[END]]]
+
+    def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of ``text``, their numbers, the group before each and its own group."""
+        tokens = text.lower().split()
+        tokens.append(END)
+        numbers = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), np.int64, len(tokens))
+        own = self.groups[numbers]
+        return tokens, numbers, np.concatenate([self.start, own[:-1]]), own
+
+
+def _open_pairs(tokens: list[bytes], before: np.ndarray, own: np.ndarray) -> Iterator[tuple[bytes, int, bytes, int]]:
+    """(left, left_class, right, right_class) where a class is unknown (-1); the word of a known class is left out."""
+    for j in np.flatnonzero((before < 0) | (own < 0)).tolist():
+        v, w = int(before[j]), int(own[j])
+        yield (tokens[j - 1] if v < 0 else END), v, (tokens[j] if w < 0 else END), w
 
 
 def exchange_clusters(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -117,8 +139,112 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np
     return of
 
 
+def _cluster_frequent(training: DataFrame, words: list[bytes], classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each of ``words`` and the bigrams of classes, all other words being the last class."""
+    spark = training.sparkSession
+    size = len(words) + 1
+    shared = spark.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(shared.value, np.arange(size - 1), size - 1)
+        pairs = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for text in texts_of(batch.column(0)):
+                _, _, before, own = reader.read(text)
+                np.add.at(pairs, before * size + own, 1)
+        at = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])
+
+    bigrams = _matrix(training.mapInArrow(count, "pair long, n long"), size)
+    of = exchange_clusters(bigrams, classes)
+    of[-1] = of.max() + 1
+    of = np.unique(of, return_inverse=True)[1]
+    one = np.eye(of.max() + 1)[of]
+    return of[:-1], one.T @ bigrams @ one
+
+
+def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
+    """The ``size`` x ``size`` matrix of sums of n, from rows (pair, n)."""
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(size * size)
+    sums[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return sums.reshape(size, size)
+
+
+def _follow(table: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 probability of each class (column) after each class (row), backing off to its ``share`` of all tokens."""
+    return np.log10((table + _BACK_OFF * share) / (table.sum(axis=1, keepdims=True) + _BACK_OFF))
+
+
+def _classify_others(training: DataFrame, words: list[bytes], of: np.ndarray, table: np.ndarray, least: int) -> DataFrame:
+    """(word, class) for all words but the frequent ones that occur ``least`` times, from the classes beside them."""
+    size = len(table)
+    shared = training.sparkSession.sparkContext.broadcast((words, of))
+    mass = table.sum(axis=0) + _SMOOTH
+    follow = _follow(table, mass / mass.sum())
+    # What an occurrence between two classes adds to the log-likelihood of each class for its word.
+    fits = (follow[:, None, :] + follow.T[None, :, :] - np.log10(mass)).reshape(size * size, size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(*shared.value, size - 1)
+        counts: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([w for w, _ in counts], pa.binary()), pa.array([a for _, a in counts], pa.int32()),
+                 pa.array(list(counts.values()), pa.int64())], ["word", "beside", "n"])
+
+        for batch in batches:
+            for text in texts_of(batch.column(0)):
+                tokens, _, before, own = reader.read(text)
+                at = np.flatnonzero(own == size - 1)  # never the last token, which is an end
+                counts.update(zip(map(tokens.__getitem__, at.tolist()), (before[at] * size + own[at + 1]).tolist()))
+                if len(counts) > 100_000:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), 200):
+                batch = whole.slice(k, 200)
+                places = batch.column(1)
+                starts = np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy())[:-1]])
+                beside, n = (x.to_numpy() for x in places.flatten().flatten())
+                best = np.add.reduceat(fits[beside] * n[:, None], starts).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int32())], ["word", "class"])
+
+    beside = training.mapInArrow(count, "word binary, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    return (beside.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("places"), F.sum("n").alias("n"))
+            .filter(F.col("n") >= least).select("word", "places").mapInArrow(choose, "word binary, class int"))
+
+
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` of the short ``words`` (word, n), by frequency in steps of an eighth of a power of two."""
+    step = F.floor(8 * F.log2("n"))
+    short = words.filter((F.length("word") <= LONGEST_KEPT) & (F.length("word") > 0))
+    steps = short.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
+    held = np.cumsum([r.words for r in steps])
+    fitting = [r.step for r, n in zip(steps, held) if n <= most]
+    return short.filter(step >= min(fitting)) if fitting else short.limit(0)
+
+
+def _with_classes(pairs: DataFrame, words: DataFrame, other: int) -> DataFrame:
+    """``pairs`` with unknown classes filled in from ``words`` and ``n``, the count of the right word (0 if never seen)."""
+    left = words.select(F.col("word").alias("left"), F.col("class").alias("of_left"))
+    right = words.select(F.col("word").alias("right"), F.col("class").alias("of_right"), "n")
+
+    def known(side: str) -> Column:
+        return F.when(F.col(f"{side}_class") >= 0, F.col(f"{side}_class")).otherwise(F.coalesce(f"of_{side}", F.lit(other)))
+
+    return (pairs.join(left, "left", "left").join(right, "right", "left")
+            .withColumn("new", F.col("right_class") < 0).withColumn("n", F.coalesce("n", F.lit(0)))
+            .withColumn("left_class", known("left")).withColumn("right_class", known("right"))
+            .drop("left", "right", "of_left", "of_right"))
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 768,
-                endings: int = 255, classes: int = 64, lookup: int = 1 << 18) -> DataFrame:
+                classes: int = 64, least: int = 2, lookup: int = 1 << 18) -> DataFrame:
     """Scores each row of ``docs`` by a model of the documents that are not held out.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens
@@ -133,121 +259,96 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     training = texts.filter("NOT held_out").select("text")
     counts = reliable_checkpoint(training.mapInArrow(_count_words, "word binary, n long")
                                  .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                       F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
+
+    top = counts.filter(F.length("word").between(1, LONGEST_KEPT)).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    core = [END, *(bytes(r.word) for r in top)]
+    of, table = _cluster_frequent(training, core, classes)
+    other = len(table) - 1
+    chosen = spark.createDataFrame([(bytearray(w), int(c)) for w, c in zip(core, of)], "word binary, class int")
+    chosen = chosen.unionAll(_classify_others(training, core, of, table, least))
+    words = reliable_checkpoint(counts.join(chosen, "word", "left")
+                                .select("word", "n", F.coalesce("class", F.lit(other)).alias("class")))
+
+    known = _most_frequent(words, lookup).toPandas()
+    known_words = [END, *map(bytes, known["word"])]
+    known_class = np.append(of[:1], known["class"].to_numpy(np.int64))
+    shared = spark.sparkContext.broadcast((known_words, known_class))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(*shared.value, -1)
+        counts: Counter = Counter()
+        inner = np.zeros((other + 1) ** 2, np.int64)
+
+        def rows() -> pa.RecordBatch:
+            return _pair_rows(list(counts), list(counts.values()))
 
-    # Frequencies in steps of an eighth of a power of two: the highest steps that hold at most ``lookup`` words.
-    step = F.floor(8 * F.log2("n"))
-    short = counts.filter(F.length("word") <= LONGEST_KEPT)
-    steps = short.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect()
-    held = np.cumsum([r.words for r in steps])
-    least = min((r.step for r, n in zip(steps, held) if n <= lookup), default=0)
-    known = short.filter((step >= least) | (F.length("word") == 0)).toPandas()
-    known["word"] = known["word"].map(bytes)
-    known = known.sort_values(["n", "word"], ascending=[False, True])
-    known_words = known["word"].tolist()
-    known_n = known["n"].to_numpy(np.int64)
-    # A word that is not frequent belongs to the unit of its last two bytes, marked by a space.
-    whole = [w for w in known_words[:frequent] if w != END]
-    ending = F.when(F.length("word") > 1, F.substring("word", -2, 2)).otherwise(F.col("word"))
-    rare = counts.join(F.broadcast(spark.createDataFrame([(bytearray(w),) for w in [*whole, END]], "word binary")),
-                       "word", "left_anti")
-    by_ending = (rare.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-                 .orderBy(F.desc("n"), "ending").limit(endings).collect())
-    names = [END, *whole, *(b" " + bytes(r.ending) for r in by_ending), b" "]
-    n_units = len(names)
-    whole_n = dict(zip(known_words, known_n.tolist()))
-    mass = np.array([whole_n.get(END, 0), *(whole_n[w] for w in whole), *(r.n for r in by_ending), 0], float)
-    kinds = np.array([0] * (1 + len(whole)) + [r.kinds for r in by_ending] + [0], float)
-    mass[-1], kinds[-1] = total - mass.sum(), distinct - 1 - len(whole) - kinds.sum() if total else 0
-
-    units = Units(known_words, names)
-    is_whole = {w: i for i, w in enumerate(names[:1 + len(whole)])}
-    unit_of = np.array([is_whole[w] if w in is_whole else units.ending(w) for w in known_words], np.int64)
-    shared = spark.sparkContext.broadcast((known_words, names, unit_of))
-
-    def to_units(numbers: np.ndarray, unit_of: np.ndarray) -> np.ndarray:
-        out = -1 - numbers
-        seen = numbers >= 0
-        out[seen] = unit_of[numbers[seen]]
-        return out
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, unit_names, unit_of = shared.value
-        units = Units(words, unit_names)
-        pairs = np.zeros(n_units * n_units, np.int64)
         for batch in batches:
-            chain = [to_units(np.array([units[END]]), unit_of)]
             for text in texts_of(batch.column(0)):
-                tokens = text.lower().split()
-                tokens.append(END)
-                chain.append(to_units(np.fromiter(map(units.__getitem__, tokens), np.int64, len(tokens)), unit_of))
-            chain = np.concatenate(chain)
-            pairs += np.bincount(chain[:-1] * n_units + chain[1:], minlength=len(pairs))
-        at = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])
-
-    found = (training.mapInArrow(count_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .toPandas())
-    bigrams = np.zeros(n_units * n_units)
-    bigrams[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    bigrams = bigrams.reshape(n_units, n_units)
-    of = exchange_clusters(bigrams, classes)
-    one = np.eye(of.max() + 1)[of]
-    table = one.T @ bigrams @ one
-    in_class, size_of_class = one.T @ mass, one.sum(axis=0)
-    share = (in_class + _SMOOTH * size_of_class) / (in_class + _SMOOTH * size_of_class).sum()
-    follow = np.log10((table + _BACK_OFF * share) / (table.sum(axis=1, keepdims=True) + _BACK_OFF))
-    # What a token's unit adds, without the count of the word itself.
-    emit = np.log10((mass + _SMOOTH) / (in_class + _SMOOTH * size_of_class)[of])
-    mixed = np.arange(n_units) > len(whole)
-    emit[mixed] -= np.log10(mass + _SMOOTH * (kinds + 1))[mixed]
-    log_n = np.log10(known_n + _SMOOTH)
+                tokens, _, before, own = reader.read(text)
+                both = (before >= 0) & (own >= 0)
+                np.add.at(inner, before[both] * (other + 1) + own[both], 1)
+                counts.update(_open_pairs(tokens, before, own))
+                if len(counts) > 100_000:
+                    yield rows()
+                    counts.clear()
+        for at in np.flatnonzero(inner).tolist():  # these keys match no word and spread the rows evenly
+            v, w = divmod(at, other + 1)
+            counts[b" %d" % at, v, b" %d" % at, w] += int(inner[at])
+        yield rows()
+
+    pairs = training.mapInArrow(count_pairs, _PAIR).groupBy("left", "left_class", "right", "right_class").agg(F.sum("times").alias("times"))
+    table = _matrix(_with_classes(pairs, words, other).select(
+        (F.col("left_class") * (other + 1) + F.col("right_class")).alias("pair"), F.col("times").alias("n")), other + 1)
+    room = np.zeros(other + 1)  # tokens of each class, with the smoothing of each of its words
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        room[r["class"]] = r.n + _SMOOTH * r.kinds
+    room[other] += _SMOOTH
+    room[of[0]] += 0 if ends else _SMOOTH
+    follow = _follow(table, room / room.sum())
+    log_room = np.log10(np.maximum(room, _SMOOTH))
+    log_n = np.log10(np.append(ends, known["n"].to_numpy(np.int64)) + _SMOOTH)
     base_rest = -log10(total + _SMOOTH * (distinct + 1))
-    model = spark.sparkContext.broadcast((of, follow, emit, mixed, log_n))
+    model = spark.sparkContext.broadcast((follow, log_room, log_n))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with what is known here, and one for each other word that it has."""
-        words, unit_names, unit_of = shared.value
-        of, follow, emit, mixed, log_n = model.value
-        units = Units(words, unit_names)
+        """A row per document with what is known here, and one for each pair of words whose classes are not."""
+        reader = Reader(*shared.value, -1)
+        follow, log_room, log_n = model.value
         for batch in batches:
-            owner, word, times, totals = [], [], [], []
-            numbered = batch.column(0).to_pylist()
-            for i, text in enumerate(texts_of(batch.column(3))):
-                tokens = text.lower().split()
-                tokens.append(END)
-                numbers = np.fromiter(map(units.__getitem__, tokens), np.int64, len(tokens))
-                chain = to_units(numbers, unit_of)
-                group = of[chain]
-                seen = numbers >= 0
-                base = log_n[numbers[seen]]
-                value = (follow[group[:-1], group[1:]].sum() + follow[of[0], group[0]] + emit[chain].sum()
-                         + base[mixed[chain[seen]]].sum())
-                other = Counter(tokens[j] for j in np.flatnonzero(~seen))
-                owner += [i] * (1 + len(other))
-                # This key holds a space, so it matches no word and spreads these rows evenly.
-                word.append(b" %d" % numbered[i])
-                word += other
+            owner, pairs, times, totals = [], [], [], []
+            for i, (row, text) in enumerate(zip(batch.column(0).to_pylist(), texts_of(batch.column(3)))):
+                tokens, numbers, before, own = reader.read(text)
+                both, seen = (before >= 0) & (own >= 0), own >= 0
+                base = log_n[numbers[seen]].sum()
+                value = follow[before[both], own[both]].sum() + base - log_room[own[seen]].sum()
+                spread = b" %d" % row  # matches no word and spreads these rows evenly
+                found = Counter(_open_pairs(tokens, before, own))
+                owner += [i] * (1 + len(found))
+                pairs.append((spread, 0, spread, 0))
+                pairs += ((v or spread, a, w or spread, b) for v, a, w, b in found)
                 times.append(0)
-                times += other.values()
-                totals.append((len(tokens), int(seen.sum()), base.sum() + base_rest * len(tokens), value))
-                totals += [(0, 0, 0.0, 0.0)] * len(other)
-            own = [batch.column(k).take(pa.array(owner, pa.int64())) for k in range(3)]
+                times += found.values()
+                totals.append((len(tokens), int((seen & (log_n[numbers] > -1)).sum()), base + base_rest * len(tokens), value))
+                totals += [(0, 0, 0.0, 0.0)] * len(found)
+            own_columns = [batch.column(k).take(pa.array(owner, pa.int64())) for k in range(3)]
             columns = zip(*totals) if totals else [()] * 4
             sums = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(word, pa.binary()), pa.array(times, pa.int64()), *sums],
-                                             ["row", "doc_id", "held_out", "word", "times", "tokens", "known", "base", "class"])
+            yield pa.RecordBatch.from_arrays([*own_columns, *_pair_rows(pairs, times).columns, *sums],
+                                             ["row", "doc_id", "held_out", "left", "left_class", "right", "right_class", "times",
+                                              "tokens", "known", "base", "value"])
 
     id_type = dict(texts.dtypes)["doc_id"]
-    parts = texts.mapInArrow(score, f"row long, doc_id {id_type}, held_out boolean, word binary, times long, "
-                                    "tokens long, known long, base double, class double")
-    seen_n = F.coalesce("n", F.lit(0))
-    added = F.col("times") * F.log10(seen_n + _SMOOTH)
-    return (parts.join(counts, "word", "left")
-            .select("row", "doc_id", "held_out", "tokens", (F.col("known") + F.when(seen_n > 0, F.col("times")).otherwise(0)).alias("known"),
-                    (F.col("base") + added).alias("base"), (F.col("class") + added).alias("class"))
+    parts = texts.mapInArrow(score, f"row long, doc_id {id_type}, held_out boolean, {_PAIR}, tokens long, known long, "
+                                    "base double, value double")
+    moves = spark.createDataFrame([(v, w, float(follow[v, w]), float(log_room[w])) for v in range(other + 1) for w in range(other + 1)],
+                                  "left_class int, right_class int, follow double, log_room double")
+    new = F.when(F.col("new"), F.col("times")).otherwise(0)
+    log_count = F.log10(F.col("n") + _SMOOTH)
+    return (_with_classes(parts, words, other).join(F.broadcast(moves), ["left_class", "right_class"])
             .groupBy("row", "doc_id", "held_out")
-            .agg(F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-                 F.lit(int(total)).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
-                 F.sum("class").alias("score"))
+            .agg(F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(F.col("n") > 0, new).otherwise(0)).alias("n_known"),
+                 F.lit(int(total)).cast("long").alias("train_tokens"), F.sum(F.col("base") + new * log_count).alias("base_score"),
+                 F.sum(F.col("value") + F.col("times") * F.col("follow") + new * (log_count - F.col("log_room"))).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).drop("row"))

@@ -62,7 +62,7 @@ def test_licenses_by_joined_version_and_by_their_own_wording(spark):
 
 @pytest.mark.parametrize("lookup", [1 << 18, 20])
 def test_language_model(docs, no_docs, rows, lookup):
-    found = {r.doc_id: r for r in language_model.score_texts(docs, frequent=10, endings=5, classes=4, lookup=lookup).collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(docs, frequent=10, classes=4, lookup=lookup).collect()}
     for i, (held, n, known, total, base) in brute.unigrams(rows).items():
         r = found[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held, n, known, total)
@@ -70,6 +70,22 @@ def test_language_model(docs, no_docs, rows, lookup):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_language_model_score_does_not_depend_on_lookup(docs):
+    runs = [{r.doc_id: r.score for r in language_model.score_texts(docs, frequent=10, classes=4, lookup=n).collect()} for n in (1 << 18, 0)]
+    assert runs[0] == pytest.approx(runs[1])
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark):
+    # Made-up texts: letters and digits take turns. Of the rare words, x stands where letters do and y where digits do.
+    texts = [f"{'abcd'[i % 4]} {i % 5} " * 20 for i in range(60)] + ["a 1 x 2 b 3", "b 2 x 1 c 4", "a y b 2 c", "c y d 1 a"]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    words = [bytes([c]) for c in b"abcd01234"]
+    of = np.array([0, *[1] * 4, *[2] * 5])
+    table = np.array([[0, 60, 0, 0], [9, 0, 900, 2], [60, 900, 0, 2], [0, 2, 2, 0]], float)
+    found = language_model._classify_others(docs.select("text"), [b"", *words], of, table, 2).collect()
+    assert {bytes(r["word"]): r["class"] for r in found} == {b"x": 1, b"y": 2}
+
+
 def test_exchange_finds_planted_classes():
     # Units alternate between two groups, so each group is one class.
     pairs = np.zeros((8, 8))
