@@ -149,22 +149,23 @@ def _spaces(text: Column) -> Column:
 
 
 def _detections(line: Column, rules: Column) -> Column:
-    """Where the rules match in ``line``: an array of (start, before_end, priority, label, sure)."""
+    """Where the rules match in ``line``: an array of (start, before_end, priority, label, sure).
+
+    Every match is marked in the line, which is then cut into words once for each rule that matches.
+    """
     def places(rule: Column) -> Column:
-        found = F.regexp_extract_all(line, rule["pattern"], F.lit(0))
-        between = F.split(line, rule["pattern"], F.lit(-1))
+        marked = F.split(F.regexp_replace(line, rule["pattern"], F.lit("\x01$0")), F.lit(" "), F.lit(-1))
+        starts = F.filter(F.transform(marked, lambda word, i: F.when(F.startswith(word, F.lit("\x01")), i - 1)),
+                          lambda i: i.isNotNull())
 
-        def place(text: Column, i: Column) -> Column:
-            before = F.concat(F.array_join(F.slice(between, F.lit(1), i + 1), ""),
-                              F.array_join(F.slice(found, F.lit(1), i), ""))
-            start = _spaces(before) - 1
+        def place(start: Column, text: Column) -> Column:
             # Ends are negative so that of two detections with one start the longer sorts first.
             return F.struct(start.alias("start"), (-start - _spaces(text) - 1).alias("minus_end"),
                             rule["priority"].alias("priority"), rule["label"].alias("label"), rule["sure"].alias("sure"))
 
-        return F.transform(found, place)
+        return F.zip_with(starts, F.regexp_extract_all(line, rule["pattern"], F.lit(0)), place)
 
-    tried = F.filter(rules, lambda r: F.contains(line, r["keyword"]))
+    tried = F.filter(rules, lambda r: F.contains(line, r["keyword"]) & F.rlike(line, r["pattern"]))
     return F.flatten(F.transform(tried, places))
 
 

@@ -60,6 +60,13 @@ def test_licenses_by_joined_version_and_by_their_own_wording(spark):
     assert license_labels(spark, texts) == ["apache-2", "gpl-3", "gpl-3", "lgpl-2.1", "mit"]
 
 
+def test_every_mention_in_a_long_text_has_its_place(spark):
+    text = "MIT License and GPL version 3 license too, " * 2000
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    places = [(d.start, -d.minus_end, d.label) for d in found.detections]
+    assert places == [x for i in range(0, 16000, 8) for x in ((i, i + 2, "mit"), (i + 3, i + 7, "gpl-3"))]
+
+
 @pytest.mark.parametrize("lookup", [1 << 18, 20])
 def test_language_model(docs, no_docs, rows, lookup):
     found = {r.doc_id: r for r in language_model.score_texts(docs, frequent=10, classes=4, lookup=lookup).collect()}
