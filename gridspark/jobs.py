@@ -18,7 +18,9 @@ _MODULES = ["gridspark.plans.staging", "gridspark.plans.marts", "gridspark.plans
             "gridspark.plans.reports", "gridspark.plans.meters", "gridspark.plans.outages",
             "gridspark.plans.ingest", "gridspark.plans.storage", "gridspark.plans.forecast",
             "gridspark.plans.outlook", "gridspark.plans.history", "gridspark.plans.shifts",
-            "gridspark.plans.refresh", "gridspark.streaming.jobs"]
+            "gridspark.plans.refresh", "gridspark.plans.incidents", "gridspark.plans.energy",
+            "gridspark.plans.usage", "gridspark.plans.city_names", "gridspark.plans.adjusted",
+            "gridspark.streaming.jobs"]
 
 # Job names: each is a function (spark, root) -> DataFrame in one of the modules above.
 JOBS = [
@@ -48,6 +50,8 @@ JOBS = [
     "stream_dispatch_signal", "stream_to_marts", "refresh_models",
     "stream_silent_meters", "weather_history", "meter_load_shifts",
     "demand_outlook", "meter_session_gaps_by_city", "strain_drivers", "strain_forecast_skill",
+    "outage_incidents", "meter_interval_energy", "trailing_week_usage", "repair_city_names",
+    "temperature_adjusted_strain",
 ]
 
 
