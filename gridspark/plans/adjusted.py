@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions import hour_of_day, strain_level
-from gridspark.plans import marts, staging
+from gridspark.plans import marts
 from gridspark.session import reliable_checkpoint
 
 
@@ -30,5 +30,4 @@ def adjust_for_temperature(strain: DataFrame) -> DataFrame:
 
 def temperature_adjusted_strain(spark: SparkSession, root: str) -> DataFrame:
     """The five-minute strain index, adjusted to the usual temperature of each hour of day."""
-    return adjust_for_temperature(reliable_checkpoint(marts.grid_strain_index(
-        staging.stg_grid_conditions(spark, root), staging.stg_weather(spark, root))))
+    return adjust_for_temperature(reliable_checkpoint(marts.grid_strain_frame(spark, root)))

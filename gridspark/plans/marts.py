@@ -167,7 +167,7 @@ def mart_path(spark: SparkSession, root: str, name: str) -> str:
 
 def _publish_and_read(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     target = mart_path(spark, root, name)
-    sinks.publish(df, target)
+    sinks.publish_mart(df, target)
     return spark.read.parquet(target)
 
 

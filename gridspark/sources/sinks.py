@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.functions import utc_date
+from gridspark.session import reliable_checkpoint
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -151,6 +152,14 @@ def publish(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
+def publish_mart(df: DataFrame, target: str) -> None:
+    """Replace a mart in full once all its rows are computed.
+
+    Overwriting deletes the stored rows first, so a mart whose computation fails must fail before that.
+    """
+    publish(reliable_checkpoint(df), target)
+
+
 def publish_models(models: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Expose staging models as temporary views and replace marts in full under ``root``.
 
@@ -162,5 +171,5 @@ def publish_models(models: dict[str, DataFrame], root: str) -> dict[str, str]:
             df.createOrReplaceTempView(name)
         else:
             written[name] = f"{root.rstrip('/')}/{name}"
-            publish(df, written[name])
+            publish_mart(df, written[name])
     return written

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 MODULES = ["gridspark.plans.marts", "gridspark.plans.staging", "gridspark.plans.checks",
            "gridspark.plans.reports", "gridspark.plans.meters", "gridspark.plans.outages",
            "gridspark.plans.ingest", "gridspark.plans.storage", "gridspark.plans.history",
-           "gridspark.plans.energy", "gridspark.plans.adjusted",
+           "gridspark.plans.energy", "gridspark.plans.adjusted", "gridspark.plans.changed_days",
            "gridspark.streaming.jobs"]
 
 # Jobs that run whole pipelines or streams are covered in their own tests.
