@@ -20,7 +20,7 @@ _MODULES = ["gridspark.plans.staging", "gridspark.plans.marts", "gridspark.plans
             "gridspark.plans.outlook", "gridspark.plans.history", "gridspark.plans.shifts",
             "gridspark.plans.refresh", "gridspark.plans.incidents", "gridspark.plans.energy",
             "gridspark.plans.usage", "gridspark.plans.city_names", "gridspark.plans.adjusted",
-            "gridspark.plans.changed_days",
+            "gridspark.plans.changed_days", "gridspark.plans.gaps",
             "gridspark.streaming.jobs"]
 
 # Job names: each is a function (spark, root) -> DataFrame in one of the modules above.
@@ -52,7 +52,7 @@ JOBS = [
     "stream_silent_meters", "weather_history", "meter_load_shifts",
     "demand_outlook", "meter_session_gaps_by_city", "strain_drivers", "strain_forecast_skill",
     "outage_incidents", "meter_interval_energy", "trailing_week_usage", "repair_city_names",
-    "temperature_adjusted_strain", "refresh_changed_days",
+    "temperature_adjusted_strain", "refresh_changed_days", "fill_load_gaps",
 ]
 
 
