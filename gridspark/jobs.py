@@ -53,6 +53,7 @@ JOBS = [
     "demand_outlook", "meter_session_gaps_by_city", "strain_drivers", "strain_forecast_skill",
     "outage_incidents", "meter_interval_energy", "trailing_week_usage", "repair_city_names",
     "temperature_adjusted_strain", "refresh_changed_days", "fill_load_gaps",
+    "stream_voltage_faults",
 ]
 
 

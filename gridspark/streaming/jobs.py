@@ -22,6 +22,7 @@ from gridspark.sources import tables
 from gridspark.streaming.common import KeyedLog, stream_source, with_trigger
 from gridspark.streaming.offline import OfflineFlags
 from gridspark.streaming.silence import SilenceStore, start_silent_meters
+from gridspark.streaming.voltage import FaultStore, start_voltage_faults
 
 
 def _work_dir(spark: SparkSession, name: str, root: str) -> str:
@@ -304,6 +305,19 @@ def stream_silent_meters(spark: SparkSession, root: str, work: str | None = None
     return SilenceStore(spark, f"{work}/store").alerts()
 
 
+# ----------------------------------------------------------- voltage faults
+
+def stream_voltage_faults(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every landed fault event with the voltage readings of its meter within five minutes."""
+    use_utc(spark)
+    work = work or _work_dir(spark, "voltage-faults", root)
+    t_src, t_glob = _landing(spark, root, "meter_telemetry")
+    e_src, e_glob = _landing(spark, root, "meter_events")
+    start_voltage_faults(spark, t_src, e_src, f"{work}/store", f"{work}/checkpoint", True, 5,
+                         t_glob, e_glob).awaitTermination()
+    return FaultStore(spark, f"{work}/store").faults()
+
+
 # ---------------------------------------------------------- dispatch signal
 
 def dispatch_signal(demand: DataFrame, strain: DataFrame) -> DataFrame:
