@@ -20,7 +20,7 @@ AROUND_S = 300
 NOMINAL_V = 240
 _SLICE = "10 minutes"
 _FAULT = "meter_id string, fault_ts timestamp"
-_READING = "meter_id string, ts timestamp, n long, excursions long, worst struct<near: decimal(19,6), v: decimal(18,6)>, ts_date date"
+_READING = "meter_id string, ts timestamp, n long, excursions long, worst struct<near: decimal(19,6), v: decimal(18,6)>"
 
 
 def summarize_readings(readings: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def summarize_readings(readings: DataFrame) -> DataFrame:
     none = F.lit(None).cast("struct<near: decimal(19,6), v: decimal(18,6)>")
     return (measured.select("meter_id", "ts", F.lit(1).alias("n"), F.lit(0).alias("x"), none.alias("w"))
             .union(outside.select("meter_id", "ts", F.lit(0), F.lit(1), worst))
-            .groupBy("meter_id", "ts").agg(F.sum("n").alias("n"), F.sum("x").alias("excursions"), F.min("w").alias("worst"))
-            .withColumn("ts_date", F.to_date("ts")))
+            .groupBy("meter_id", "ts").agg(F.sum("n").alias("n"), F.sum("x").alias("excursions"), F.min("w").alias("worst")))
 
 
 def evidence(faults: DataFrame, readings: DataFrame, around_s: int = AROUND_S) -> DataFrame:
@@ -68,7 +67,7 @@ class FaultStore:
         found = evidence(new if known is None else known.union(new), readings)
         if batch_id:
             first, last = new.agg(F.min("fault_ts"), F.max("fault_ts")).first()
-            if first is not None:  # only the days around new faults are read again
+            if first is not None:  # only the time around new faults is read again
                 margin = F.make_dt_interval(secs=F.lit(AROUND_S))
                 stored = self._log("readings", _READING, batch_id).where(
                     F.col("ts").between(F.lit(first) - margin, F.lit(last) + margin))
