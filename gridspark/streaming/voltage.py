@@ -7,12 +7,12 @@ whichever side came first. A batch that is tried again overwrites its own folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.functions import time_slice
-from gridspark.plans.reports import voltage_outside
+from gridspark.plans.reports import is_excursion
 from gridspark.session import reliable_checkpoint
 from gridspark.streaming.common import stream_source, with_trigger
 
@@ -23,26 +23,35 @@ _FAULT = "meter_id string, fault_ts timestamp"
 _READING = "meter_id string, ts timestamp, n long, excursions long, worst struct<near: decimal(19,6), v: decimal(18,6)>"
 
 
-def summarize_readings(readings: DataFrame) -> DataFrame:
-    """One row per meter and time with a voltage: readings, excursions, and the excursion farthest from nominal."""
-    measured = readings.where("voltage_v IS NOT NULL").select("meter_id", "ts", "voltage_v")
-    outside = voltage_outside(measured.withColumn("city", F.lit(None).cast("string"))).select("meter_id", "ts", "voltage_v")
-    # The minimum of (nearness, voltage) is the farthest voltage, and the lower of two that are equally far.
-    worst = F.struct((-F.abs(F.col("voltage_v") - NOMINAL_V)).cast("decimal(19,6)").alias("near"), F.col("voltage_v").alias("v"))
-    none = F.lit(None).cast("struct<near: decimal(19,6), v: decimal(18,6)>")
-    return (measured.select("meter_id", "ts", F.lit(1).alias("n"), F.lit(0).alias("x"), none.alias("w"))
-            .union(outside.select("meter_id", "ts", F.lit(0), F.lit(1), worst))
-            .groupBy("meter_id", "ts").agg(F.sum("n").alias("n"), F.sum("x").alias("excursions"), F.min("w").alias("worst")))
+def farness(voltage: str) -> Column:
+    """(near, v): its minimum over voltages is the one farthest from nominal, and the lower of two that are equally far."""
+    v = F.col(voltage)
+    return F.struct((-F.abs(v - NOMINAL_V)).cast("decimal(19,6)").alias("near"), v.cast("decimal(18,6)").alias("v"))
+
+
+def measured_readings(readings: DataFrame) -> DataFrame:
+    """Each reading with a voltage as it is logged: counted once, and with its voltage if that is an excursion."""
+    outside = is_excursion("voltage_v")
+    return readings.where("voltage_v IS NOT NULL").select(
+        "meter_id", "ts", F.lit(1).cast("long").alias("n"), outside.cast("long").alias("excursions"),
+        F.when(outside, farness("voltage_v")).alias("worst"))
 
 
 def evidence(faults: DataFrame, readings: DataFrame, around_s: int = AROUND_S) -> DataFrame:
-    """Sums of summarized readings from ``around_s`` seconds before to as long after each fault, joined by time slice."""
+    """Sums of logged readings from ``around_s`` seconds before to as long after each fault, joined by time slice.
+
+    Tasks hold the faults of their slices and let the readings pass by, so neither is sorted. The excursion that is farthest
+    from nominal is the lowest or the highest one, and these two are kept in place while readings are summed up.
+    """
     us, t = around_s * 1_000_000, F.unix_micros("fault_ts")
     spans = faults.select("meter_id", "fault_ts", F.timestamp_micros(t - us).alias("lo"), F.timestamp_micros(t + us).alias("hi"))
     spans = spans.withColumn("_s", F.explode(F.sequence(time_slice("lo", _SLICE), time_slice("hi", _SLICE))))
-    return (readings.withColumn("_s", time_slice("ts", _SLICE)).join(spans, ["meter_id", "_s"]).where("ts BETWEEN lo AND hi")
+    near = readings.select("meter_id", "ts", "n", "excursions", F.col("worst.v").alias("v"), time_slice("ts", _SLICE).alias("_s"))
+    return (near.join(spans.hint("shuffle_hash"), ["meter_id", "_s"]).where("ts BETWEEN lo AND hi")
             .groupBy("meter_id", "fault_ts")
-            .agg(F.sum("n").alias("n"), F.sum("excursions").alias("excursions"), F.min("worst").alias("worst")))
+            .agg(F.sum("n").alias("n"), F.sum("excursions").alias("excursions"), F.min("v").alias("low"), F.max("v").alias("high"))
+            .select("meter_id", "fault_ts", "n", "excursions",
+                    F.when(F.col("low").isNotNull(), F.least(farness("low"), farness("high"))).alias("worst")))
 
 
 class FaultStore:
@@ -51,17 +60,18 @@ class FaultStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _log(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+    def _log(self, name: str, schema: str, batches: Column | None = None) -> DataFrame:
         log = self.spark.read.schema(f"{schema}, _batch long").option("ignoreMissingFiles", "true").parquet(f"{self.path}/{name}")
-        return (log if before is None else log.where(F.col("_batch") < before)).drop("_batch")
+        return (log if batches is None else log.where(batches)).drop("_batch")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Takes in a micro-batch of readings and events (``event_type`` is NULL for readings)."""
-        readings = reliable_checkpoint(summarize_readings(batch.where("event_type IS NULL")))
+        measured_readings(batch.where("event_type IS NULL")).write.mode("overwrite").parquet(f"{self.path}/readings/_batch={batch_id}")
+        readings = self._log("readings", _READING, F.col("_batch") == batch_id)
         new = batch.where("event_type = 'fault'").select("meter_id", F.col("ts").alias("fault_ts")).distinct()
-        known = stored = None
+        known, earlier = None, F.col("_batch") < batch_id
         if batch_id:
-            known = self._log("faults", _FAULT, batch_id)
+            known = self._log("faults", _FAULT, earlier)
             new = new.join(known, ["meter_id", "fault_ts"], "left_anti")
         new = reliable_checkpoint(new)
         found = evidence(new if known is None else known.union(new), readings)
@@ -69,10 +79,10 @@ class FaultStore:
             first, last = new.agg(F.min("fault_ts"), F.max("fault_ts")).first()
             if first is not None:  # only the time around new faults is read again
                 margin = F.make_dt_interval(secs=F.lit(AROUND_S))
-                stored = self._log("readings", _READING, batch_id).where(
+                stored = self._log("readings", _READING, earlier).where(
                     F.col("ts").between(F.lit(first) - margin, F.lit(last) + margin))
                 found = found.union(evidence(new, stored))
-        for rows, name in ((readings, "readings"), (found, "evidence"), (new, "faults")):
+        for rows, name in ((found, "evidence"), (new, "faults")):
             rows.write.mode("overwrite").parquet(f"{self.path}/{name}/_batch={batch_id}")
 
     def faults(self) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from gridspark import schemas
 from gridspark.session import run_dir
-from gridspark.streaming.voltage import FaultStore, start_voltage_faults
+from gridspark.streaming.voltage import FaultStore, evidence, measured_readings, start_voltage_faults
 
 BASE = dt.datetime(2024, 7, 1, 23, 50, tzinfo=dt.timezone.utc)
 
@@ -40,3 +40,14 @@ def test_any_order_and_restarts(spark):
                               schemas.METER_EVENTS).coalesce(1).write.mode("append").parquet(f"{folder}/events")
         start_voltage_faults(spark, f"{folder}/telemetry", f"{folder}/events", f"{folder}/store", f"{folder}/checkpoint").awaitTermination()
         assert sorted(map(tuple, FaultStore(spark, f"{folder}/store").faults().collect()), key=str) == confirmed(readings, faults)
+
+
+def test_readings_are_not_sorted(spark):
+    """Faults are looked up while readings pass by, so a task's memory does not grow with its readings."""
+    readings = spark.createDataFrame([(at(60), "M1", Decimal(300)), (at(60), "M1", Decimal(180)), (at(61), "M1", Decimal(240))],
+                                     "ts timestamp, meter_id string, voltage_v decimal(18,6)")
+    faults = spark.createDataFrame([("M1", at(0))], "meter_id string, fault_ts timestamp")
+    found = evidence(faults, measured_readings(readings))
+    assert [(r.n, r.excursions, r.worst.v) for r in found.collect()] == [(3, 2, Decimal(180))]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
