@@ -40,45 +40,75 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
 pound pounds ton tons ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days
 week weeks month months year years cent cents dollar dollars euro euros percent % degrees celsius fahrenheit meter
 meters metre metres kilometer kilometers kilometre kilometres mph kmh watt watts volt volts joule joules""".split()
+_UNITS = frozenset(UNITS)
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
+_CAPITAL, _ENDS, _BLANK = 4, 8, 16  # flags beside the kind: capitalised, ends a sentence, only punctuation
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMERIC = re.compile(r"^[+-]?\d[\d.,:/]*$")
 _CACHED = 1 << 18
 
 
 class _Kinds(dict):
-    """Remembers for each word as written: (hash, kind, capitalised, ends a sentence, its bare text)."""
+    """Numbers each word as written and remembers what it is, in arrays that are looked up for a whole text at once.
 
-    def __missing__(self, raw: bytes) -> tuple[int, int, bool, bool, str]:
+    ``hashes`` has the hash of its bare text, ``traits`` its kind and flags, and ``bare`` the bare text itself.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.bare: list[str] = []
+        self.hashes, self.traits = np.empty(_CACHED, np.uint64), np.empty(_CACHED, np.uint8)
+
+    def clear(self) -> None:
+        super().clear()
+        self.bare.clear()
+
+    def __missing__(self, raw: bytes) -> int:
         text = raw.decode("utf-8", "replace")
-        bare = _EDGES.sub("", text) or ("%" if "%" == text else "")
+        ends = False
+        if text.isalnum():
+            bare = text
+        else:
+            bare = text[:-1] if text[:-1].isalnum() and not text[-1].isalnum() else _EDGES.sub("", text) or ("%" if "%" == text else "")
+            ends = text.rstrip("\"')")[-1:] in ".!?:"
         low = bare.lower()
-        kind = _NUMBER if _NUMERIC.match(bare) else _UNIT if low in UNITS else _LITERAL
-        self[raw] = out = (xxhash.xxh3_64_intdigest(low.encode()), kind, bare[:1].isupper(), text.rstrip("\"')")[-1:] in ".!?:", low)
-        return out
+        kind = _NUMBER if bare[:1].isdecimal() and _NUMERIC.match(bare) else _UNIT if low in _UNITS else _LITERAL
+        number = len(self.bare)
+        if number == len(self.hashes):
+            self.hashes, self.traits = np.resize(self.hashes, 2 * number), np.resize(self.traits, 2 * number)
+        self.hashes[number] = xxhash.xxh3_64_intdigest(low.encode())
+        self.traits[number] = kind | bare[:1].isupper() * _CAPITAL | ends * _ENDS | (not low) * _BLANK
+        self.bare.append(low)
+        self[raw] = number
+        return number
 
 
-def template(text: bytes, kinds: _Kinds, openers: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hash, hash as written, kind and bare text of each template word; words of punctuation alone are left out.
+def template(text: bytes, kinds: _Kinds, openers: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, hash as written, kind and number of each template word; words of punctuation alone are left out.
 
     With ``openers``, a capitalised word that opens a sentence is a name like any other.
     """
     if len(kinds) > _CACHED:
         kinds.clear()
-    found = [k for k in map(kinds.__getitem__, text.split()) if k[4]]
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), []
-    hashes, kind, capital, ends, bare = zip(*found)
-    written, kind = np.array(hashes, np.uint64), np.array(kind)
-    opens = np.concatenate([[True], np.array(ends[:-1], bool)])
-    kind[(kind == _LITERAL) & np.array(capital, bool) & (openers | ~opens)] = _NAME
-    return np.where(kind == _LITERAL, written, kind.astype(np.uint64)), written, kind, bare
+    raw = text.split()
+    numbers = np.fromiter(map(kinds.__getitem__, raw), np.int64, len(raw))
+    traits = kinds.traits[numbers]
+    blank = traits & _BLANK > 0
+    if blank.any():
+        numbers, traits = numbers[~blank], traits[~blank]
+    written, kind = kinds.hashes[numbers], traits & 3
+    named = traits & (3 | _CAPITAL) == _LITERAL | _CAPITAL
+    if not openers:
+        named[:1] = False
+        named[1:] &= traits[:-1] & _ENDS == 0
+    kind[named] = _NAME
+    return np.where(kind == _LITERAL, written, kind), written, kind, numbers
 
 
 def _line_words(text: bytes, kinds: _Kinds) -> np.ndarray:
     """For each template word, how many its line has."""
-    counts = [sum(bool(kinds[w][4]) for w in line.split()) for line in text.splitlines()]
+    counts = [sum(kinds.bare[kinds[w]] != "" for w in line.split()) for line in text.splitlines()]
     return np.repeat(counts, counts)
 
 
@@ -99,7 +129,7 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
             variants = ((i, t, openers) for i, t in enumerate(texts_of(batch.column(1)))
                         for openers in ((False, True) if bitmap is None else (True,)))
             for i, text, openers in variants:
-                words, written, kind, bare = template(text, kinds, openers)
+                words, written, kind, numbers = template(text, kinds, openers)
                 n, lines = len(words), None
                 before = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
                 for length in [min(n, size)] if lengths is None else lengths:
@@ -125,7 +155,7 @@ def _windows(texts: DataFrame, size: int, least_literal: int, lengths: list[int]
                             window.append(int(hashes[j].view(np.int64)))
                             as_written.append(exact)
                             n_words.append(n)
-                            slots.append([bare[k] if kind[k] != _LITERAL else None for k in range(j, j + length)])
+                            slots.append([kinds.bare[numbers[k]] if kind[k] != _LITERAL else None for k in range(j, j + length)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()),
                  pa.array(as_written, pa.bool_()), pa.array(n_words, pa.int64()), pa.array(line_words, pa.int64()), pa.array(slots, pa.list_(pa.string()))],

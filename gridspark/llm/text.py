@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -62,4 +63,4 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if n < size:
         return np.empty(0, np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, n))])
-    return (sums[size:] - sums[:-size]) * _powers(pow(_BASE, -1, 1 << 64), n - size + 1)
+    return (sums[size:] - sums[:-size]) * _powers(_INVERSE, n - size + 1)

@@ -216,3 +216,16 @@ def test_patterns_fill_sequences():
     patterns = packing.cutting_patterns(lengths, demand, 256)
     assert (sum(t * p for t, p in patterns) == demand).all() and all(p @ lengths <= 256 for _, p in patterns)
     assert sum(t for t, _ in patterns) < 1.01 * (lengths @ demand) / 256
+
+
+def test_templates_look_words_up(monkeypatch):
+    """Each word is examined once, also after a text with more words than are remembered."""
+    monkeypatch.setattr(decontaminate, "_CACHED", 4)
+    kinds = decontaminate._Kinds()
+    text = b'In 1999 the "Old" barn, 3 km off -- was sold. Then Anna left!'
+    for openers, first in ((False, 0), (True, 3)):
+        words, written, kind, numbers = decontaminate.template(text, kinds, openers)
+        assert kind.tolist() == [first, 1, 0, 3, 0, 1, 2, 0, 0, 0, first, 3, 0]
+        assert [kinds.bare[n] for n in numbers] == "in 1999 the old barn 3 km off was sold then anna left".split()
+        assert ((words == written) == (kind == 0)).all()
+    assert len(kinds) == 14
