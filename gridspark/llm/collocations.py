@@ -6,10 +6,11 @@ adding a word on either side narrows both. All phrases of a shard are
 extended together: from words to pairs to the right, to triples to the left,
 to four words to the right again. Spark adds up the counts of the shards.
 
-A phrase can only be frequent if its words and its pairs are. So words are
-counted first, then pairs of frequent words, then all phrases made of
-frequent pairs. Bitmaps of fixed size tell tasks what is frequent. A chance hit
-in them costs a surplus row, which its count removes, and never a phrase.
+A phrase can only be frequent if its words, pairs and triples are. So words are
+counted first, then pairs and triples of frequent words, by a few bytes each
+instead of their text, then all phrases made of frequent ones. Bitmaps of fixed
+size tell tasks what is frequent. A chance hit in them costs a surplus row, which
+its count removes, and never a phrase.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from gridspark.session import reliable_checkpoint
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 LONGEST = 4
 _BATCH = 1 << 16
-_SLOTS = 1 << 40  # pairs that share one are counted together
+_SLOTS = 1 << 35  # pairs and triples that share one are counted together
+_LOW = 24  # bits of a slot's number within its group; tasks add up one group at a time
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS,
                         string.ascii_lowercase.encode() + b" " + b"\n" * len(BREAKS))
 _ROW = "lang string, phrase binary, size int, n long"
@@ -143,7 +145,7 @@ def _hit(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _screened(words: list[tuple[str, bytes]], sequence: np.ndarray, bitmaps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sequence with breaks in place of rare words and, given a second bitmap, between the words of rare pairs.
 
-    Also the key of each word. The key of a pair follows from those of its words.
+    Also the key of each word. The key of a phrase follows from those of its words.
     """
     seeds = {lang: xxhash.xxh64_intdigest(lang.encode(), 42) for lang in {lang for lang, _ in words}}
     keys = np.fromiter((xxhash.xxh64_intdigest(w, seeds[lang]) for lang, w in words), np.uint64, len(words))
@@ -151,13 +153,17 @@ def _screened(words: list[tuple[str, bytes]], sequence: np.ndarray, bitmaps: lis
     frequent[0] = False
     sequence = np.where(frequent[sequence], sequence, 0)
     if len(bitmaps) > 1:
-        rare = ~_hit(bitmaps[1], _pair_keys(keys[sequence[:-1]], keys[sequence[1:]]))
+        rare = ~_hit(bitmaps[1], _phrase_keys(keys, np.stack([sequence[:-1], sequence[1:]], axis=1)))
         sequence = np.insert(sequence, np.flatnonzero(rare) + 1, 0)
     return sequence[np.concatenate([[True], (sequence[1:] > 0) | (sequence[:-1] > 0)])], keys
 
 
-def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left << np.uint64(1) ^ right) & np.uint64(_SLOTS - 1)
+def _phrase_keys(keys: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """The key of each phrase, given as a row of word numbers."""
+    key = keys[phrases[:, 0]]
+    for k in range(1, phrases.shape[1]):
+        key = key << np.uint64(1) ^ keys[phrases[:, k]]
+    return key & np.uint64(_SLOTS - 1)
 
 
 def _rows(words: list[tuple[str, bytes]], found: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -179,27 +185,57 @@ def _count(texts: DataFrame, shard: int, bitmaps: list[Broadcast] | None = None)
             if bitmaps is None:
                 yield from _rows(words, np.arange(1, len(words))[:, None], np.bincount(sequence, minlength=len(words))[1:])
                 continue
-            index = PhraseIndex(_screened(words, sequence, [b.value for b in bitmaps])[0])
+            sequence, keys = _screened(words, sequence, [b.value for b in bitmaps])
+            index = PhraseIndex(sequence)
             found = index.words()
             for size in range(2, LONGEST + 1):
                 found = index.extend(*found, right=size % 2 == 0)
+                if size > 2:  # the triple at the end decides, as the one at the start has been looked up before
+                    likely = _hit(bitmaps[1].value, _phrase_keys(keys, found[0][:, -3:]))
+                    found = found[0][likely], found[1][:, likely], found[2][likely]
                 yield from _rows(words, found[0], found[2])
 
     return texts.mapInArrow(count, _ROW).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, shard: int, frequent: Broadcast) -> DataFrame:
-    """Counts (key, n) of all pairs of frequent words, without their text."""
+def _packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Keys and their counts as one row per group of slots: three bytes for each key and as few as do for each count."""
+    order = np.argsort(keys)
+    keys, counts = keys[order].astype("<u8"), counts[order]
+    group = (keys >> np.uint64(_LOW)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    places = np.append(starts, len(keys))
+
+    def cut(values: np.ndarray, width: int) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((places * width).astype(np.int32)), pa.py_buffer(values.tobytes())])
+
+    return pa.RecordBatch.from_arrays([pa.array(group[starts]), cut(keys.view(np.uint8).reshape(-1, 8)[:, :_LOW // 8], _LOW // 8),
+                                       cut(counts, counts.itemsize)], ["group", "keys", "counts"])
+
+
+def _frequent_keys(texts: DataFrame, shard: int, frequent: Broadcast, least: int) -> DataFrame:
+    """The keys of all pairs and triples of frequent words that occur ``least`` times."""
+    kind = np.min_scalar_type(least)  # counts beyond ``least`` need not be told apart
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sequence in _shards(batches, shard):
             sequence, keys = _screened(words, sequence, [frequent.value])
             index = PhraseIndex(sequence)
-            pairs, _, n = index.extend(*index.words(), right=True)
-            key = _pair_keys(keys[pairs[:, 0]], keys[pairs[:, 1]]).view(np.int64)
-            for i in range(0, len(n), _BATCH):
-                yield pa.RecordBatch.from_arrays([pa.array(key[i:i + _BATCH]), pa.array(n[i:i + _BATCH])], ["key", "n"])
+            found = index.words()
+            for _ in range(2):
+                found = index.extend(*found, right=True)
+                yield _packed(_phrase_keys(keys, found[0]), np.minimum(found[2], least).astype(kind))
+
+    def add(rows: pa.Table) -> pa.Table:
+        low = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8).reshape(-1, _LOW // 8)
+        keys = sum(low[:, k].astype(np.int32) << 8 * k for k in range(_LOW // 8))
+        order = np.argsort(keys)
+        keys, counts = keys[order], np.frombuffer(b"".join(rows["counts"].to_pylist()), kind)[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        often = np.add.reduceat(counts, starts, dtype=np.int64) >= least
+        return pa.table({"key": (rows["group"][0].as_py() << _LOW) + keys[starts][often].astype(np.int64)})
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "group int, keys binary, counts binary").groupBy("group").applyInArrow(add, "key long")
 
 
 def _bitmap(keys: DataFrame, bits: int) -> Broadcast:
@@ -234,7 +270,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = words.filter(F.col("n") >= least)
     known = [_bitmap(words.select(F.xxhash64("lang", "phrase").alias("key")), bits)]
-    known.append(_bitmap(_count_pairs(texts, shard, known[0]).filter(F.col("n") >= least), bits))
+    known.append(_bitmap(_frequent_keys(texts, shard, known[0], least), bits))
     longer = _count(texts, shard, known).filter(F.col("n") >= least)
     counts = reliable_checkpoint(words.union(longer).withColumn("phrase", F.col("phrase").cast("string")))
 

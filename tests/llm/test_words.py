@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from gridspark.llm.collocations import PhraseIndex, collocations
+from gridspark.llm.collocations import PhraseIndex, _bitmap, _count, _frequent_keys, collocations
 from gridspark.llm.pieces import CharacterMap, PieceModel, decode_pieces, encode_pieces
 from gridspark.llm.spelling import spelling_variants
 from tests.llm import brute
@@ -64,6 +65,16 @@ def test_collocations_without_phrases(spark, no_docs):
     assert collocations(table.limit(0)).count() == 0
 
 
+def test_phrases_with_rare_triples_are_not_sent(spark):
+    # Made-up texts: all pairs are frequent, but only one of the two triples is.
+    texts = spark.createDataFrame([("en", t) for t in ["a b", "b c", "x y z"] * 40 + ["a b c", "a b c"]], "lang string, text string")
+    words = _count(texts, 100).filter("n >= 30")
+    known = [_bitmap(words.select(F.xxhash64("lang", "phrase").alias("key")), 1 << 16)]
+    known.append(_bitmap(_frequent_keys(texts, 100, known[0], 30), 1 << 16))
+    found = {bytes(r.phrase): r.n for r in _count(texts, 100, known).collect()}
+    assert found == {b"a b": 42, b"b c": 42, b"x y": 40, b"y z": 40, b"x y z": 40}
+
+
 def test_phrases_grow_to_either_side():
     chance = random.Random(1)
     text = [chance.randrange(4) for _ in range(400)] + [0]
