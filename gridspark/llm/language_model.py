@@ -15,29 +15,33 @@ of their own, which also stands for words never seen.
 All counts cover all training documents and are gathered by Spark. What reaches
 the driver is bounded by parameters: the bigrams of the frequent words and of the
 classes, and the ``lookup`` most frequent words, which tasks keep in memory.
-Counts and classes of all rarer words are joined.
+
+Words travel in buckets, one row for all words of a bucket in a block of texts, so
+that rows are few. Where a block holds words outside the lookup table, it asks their
+buckets for count and class.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
-from math import log10
+from itertools import pairwise, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.text import texts_of
 from gridspark.session import reliable_checkpoint
 
 END = b""  # ends each text and stands before its first word; no word is empty
 LONGEST_KEPT = 64  # bytes of a word that tasks may keep in memory
 _SMOOTH = 0.1
 _BACK_OFF = 5.0
-_PAIR = "left binary, left_class int, right binary, right_class int, times long"
+_BUCKETS = 1 << 11
+_BLOCK = 1 << 24  # bytes of text that a task holds as words at once
+_TOKENS = 1 << 21  # tokens that a task scores at once
 
 
 def held_out(identifier: Column) -> Column:
@@ -45,52 +49,81 @@ def held_out(identifier: Column) -> Column:
     return F.crc32(F.coalesce(identifier.cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+def _blocks(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks with about ``size`` bytes in ``column``."""
     for batch in batches:
-        for text in texts_of(batch.column(0)):
-            counts.update(text.lower().split())
-            counts[END] += 1
-            if len(counts) > 100_000:  # Spark adds up the parts
-                yield _pairs(counts)
-                counts = Counter()
-    yield _pairs(counts)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            yield batch.slice(start, stop - start)
 
 
-def _pairs(counts: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                      ["word", "n"])
+class Reader:
+    """Cuts texts into tokens and finds those that are among ``words``."""
 
+    def __init__(self, words: list[bytes]):
+        self.numbers = {w: i for i, w in enumerate(words)}
 
-def _pair_rows(pairs: list[tuple[bytes, int, bytes, int]], times: list[int]) -> pa.RecordBatch:
-    left, left_class, right, right_class = zip(*pairs) if pairs else [()] * 4
-    return pa.RecordBatch.from_arrays(
-        [pa.array(left, pa.binary()), pa.array(left_class, pa.int32()), pa.array(right, pa.binary()),
-         pa.array(right_class, pa.int32()), pa.array(times, pa.int64())], ["left", "left_class", "right", "right_class", "times"])
+    def read(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct tokens, their numbers (-1 if not listed), the place of each token among them and the tokens per text."""
+        texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        # White space at the end of a text leaves an empty word there, its end.
+        parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), ""))
+        found = parts.flatten().dictionary_encode()
+        distinct = found.dictionary.cast(pa.binary()).to_pylist()
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        return distinct, numbers, found.indices.to_numpy(), parts.value_lengths().to_numpy()
 
 
-class Reader:
-    """Cuts texts into tokens and finds the group of each: that of its word, or ``other`` for words not in ``words``."""
+def _before(own: np.ndarray, end: int) -> np.ndarray:
+    """What stands before each token of whole texts; the end of one text also opens the next."""
+    return np.concatenate([[end], own[:-1]])
+
+
+def _binaries(values: np.ndarray, places: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``places``."""
+    return pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer((places * values.itemsize).astype(np.int32)),
+                                                                pa.py_buffer(values.tobytes())])
+
+
+def _numbers(column: pa.ChunkedArray, kind: type | np.dtype) -> np.ndarray:
+    """The numbers in all rows of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _in_buckets(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """The order of ``words`` by bucket, where buckets start and end in it, their numbers and their words, joined by spaces."""
+    buckets = np.fromiter(map(crc32, words), np.int64, len(words)) % _BUCKETS
+    order = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    places = np.append(starts, len(words))
+    lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(words, pa.binary()).take(pa.array(order)))
+    return order, places, pa.array(buckets[order[starts]], pa.int32()), pc.binary_join(lists, b" ")
+
+
+def _split(column: pa.ChunkedArray) -> pa.Array:
+    """All words in the rows of a column of joined words."""
+    return pa.array(b" ".join(column.to_pylist()).split(b" "), pa.binary())
 
-    def __init__(self, words: list[bytes], groups: np.ndarray, other: int):
-        self.numbers = {w: i for i, w in enumerate(words)}
-        self.groups = np.append(groups, other)  # the number of an unlisted word is -1
-        self.start = self.groups[[self.numbers[END]]]
 
-    def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of ``text``, their numbers, the group before each and its own group."""
-        tokens = text.lower().split()
-        tokens.append(END)
-        numbers = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), np.int64, len(tokens))
-        own = self.groups[numbers]
-        return tokens, numbers, np.concatenate([self.start, own[:-1]]), own
+def _count_words(training: DataFrame) -> DataFrame:
+    """How often each word occurs: (word, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader([END])
+        for block in _blocks(batches, "text", _BLOCK):
+            distinct, numbers, tokens, _ = reader.read(block.column("text"))
+            words = np.flatnonzero(numbers < 0)
+            order, places, buckets, joined = _in_buckets([distinct[i] for i in words.tolist()])
+            counts = np.bincount(tokens, minlength=len(distinct))[words[order]]
+            yield pa.RecordBatch.from_arrays([buckets, joined, _binaries(counts.astype(np.uint32), places)], ["bucket", "words", "counts"])
 
+    def add(rows: pa.Table) -> pa.Table:
+        found = _split(rows["words"]).dictionary_encode()
+        n = np.bincount(found.indices.to_numpy(), _numbers(rows["counts"], np.uint32))
+        return pa.table({"word": found.dictionary, "n": n.astype(np.int64)})
 
-def _open_pairs(tokens: list[bytes], before: np.ndarray, own: np.ndarray) -> Iterator[tuple[bytes, int, bytes, int]]:
-    """(left, left_class, right, right_class) where a class is unknown (-1); the word of a known class is left out."""
-    for j in np.flatnonzero((before < 0) | (own < 0)).tolist():
-        v, w = int(before[j]), int(own[j])
-        yield (tokens[j - 1] if v < 0 else END), v, (tokens[j] if w < 0 else END), w
+    return (training.mapInArrow(count, "bucket int, words binary, counts binary")
+            .groupBy("bucket").applyInArrow(add, "word binary, n long"))
 
 
 def exchange_clusters(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -139,19 +172,18 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np
     return of
 
 
-def _cluster_frequent(training: DataFrame, words: list[bytes], classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each of ``words`` and the bigrams of classes, all other words being the last class."""
-    spark = training.sparkSession
+def _cluster_frequent(training: DataFrame, words: list[bytes], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count and class of each of ``words`` and the bigrams of classes, all other words being the last class."""
     size = len(words) + 1
-    shared = spark.sparkContext.broadcast(words)
+    shared = training.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(shared.value, np.arange(size - 1), size - 1)
+        reader = Reader(shared.value)
         pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in texts_of(batch.column(0)):
-                _, _, before, own = reader.read(text)
-                np.add.at(pairs, before * size + own, 1)
+        for block in _blocks(batches, "text", _BLOCK):
+            _, numbers, tokens, _ = reader.read(block.column("text"))
+            own = np.where(numbers < 0, size - 1, numbers)[tokens]
+            pairs += np.bincount(_before(own, 0) * size + own, minlength=size * size)
         at = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], ["pair", "n"])
 
@@ -160,7 +192,7 @@ def _cluster_frequent(training: DataFrame, words: list[bytes], classes: int) ->
     of[-1] = of.max() + 1
     of = np.unique(of, return_inverse=True)[1]
     one = np.eye(of.max() + 1)[of]
-    return of[:-1], one.T @ bigrams @ one
+    return bigrams.sum(axis=0)[:-1], of[:-1], one.T @ bigrams @ one
 
 
 def _matrix(pairs: DataFrame, size: int) -> np.ndarray:
@@ -177,46 +209,53 @@ def _follow(table: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 
 def _classify_others(training: DataFrame, words: list[bytes], of: np.ndarray, table: np.ndarray, least: int) -> DataFrame:
-    """(word, class) for all words but the frequent ones that occur ``least`` times, from the classes beside them."""
+    """(word, n, class) for all words but the frequent ones, from the classes beside them.
+
+    Words that occur less than ``least`` times get the last class.
+    """
     size = len(table)
-    shared = training.sparkSession.sparkContext.broadcast((words, of))
     mass = table.sum(axis=0) + _SMOOTH
     follow = _follow(table, mass / mass.sum())
     # What an occurrence between two classes adds to the log-likelihood of each class for its word.
     fits = (follow[:, None, :] + follow.T[None, :, :] - np.log10(mass)).reshape(size * size, size)
+    shared = training.sparkSession.sparkContext.broadcast((words, np.append(of, size - 1), fits))
+    kind = np.min_scalar_type(size * size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(*shared.value, size - 1)
-        counts: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in counts], pa.binary()), pa.array([a for _, a in counts], pa.int32()),
-                 pa.array(list(counts.values()), pa.int64())], ["word", "beside", "n"])
-
-        for batch in batches:
-            for text in texts_of(batch.column(0)):
-                tokens, _, before, own = reader.read(text)
-                at = np.flatnonzero(own == size - 1)  # never the last token, which is an end
-                counts.update(zip(map(tokens.__getitem__, at.tolist()), (before[at] * size + own[at + 1]).tolist()))
-                if len(counts) > 100_000:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, len(whole), 200):
-                batch = whole.slice(k, 200)
-                places = batch.column(1)
-                starts = np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy())[:-1]])
-                beside, n = (x.to_numpy() for x in places.flatten().flatten())
-                best = np.add.reduceat(fits[beside] * n[:, None], starts).argmax(axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.int32())], ["word", "class"])
-
-    beside = training.mapInArrow(count, "word binary, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
-    return (beside.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("places"), F.sum("n").alias("n"))
-            .filter(F.col("n") >= least).select("word", "places").mapInArrow(choose, "word binary, class int"))
+        words, of, _ = shared.value
+        reader = Reader(words)
+        for block in _blocks(batches, "text", _BLOCK):
+            distinct, numbers, tokens, _ = reader.read(block.column("text"))
+            own = of[numbers][tokens]
+            others = np.flatnonzero(numbers < 0)
+            order, places, buckets, joined = _in_buckets([distinct[i] for i in others.tolist()])
+            rank = np.full(len(distinct), -1)
+            rank[others[order]] = np.arange(len(others))
+            at = np.flatnonzero(own == size - 1)  # never the last token, which is an end
+            word = rank[tokens[at]]
+            counts = np.bincount(word, minlength=len(others))
+            beside = np.sort((word * size + _before(own, of[0])[at]) * size + own[at + 1]) % (size * size)
+            yield pa.RecordBatch.from_arrays(
+                [buckets, joined, _binaries(counts.astype(np.uint32), places),
+                 _binaries(beside.astype(kind), np.append(0, np.cumsum(counts))[places])], ["bucket", "words", "counts", "beside"])
+
+    def choose(rows: pa.Table) -> pa.Table:
+        fits = shared.value[2]
+        found = _split(rows["words"]).dictionary_encode()
+        word = np.repeat(found.indices.to_numpy().astype(np.int64), _numbers(rows["counts"], np.uint32))
+        n = np.bincount(word)
+        places, times = np.unique(word * size * size + _numbers(rows["beside"], kind), return_counts=True)
+        starts = np.flatnonzero(np.diff(places // (size * size), prepend=-1))
+        best = []
+        parts = np.flatnonzero(np.diff(starts >> 14, prepend=-1)).tolist()  # words whose places are looked at together
+        for first, last in pairwise([*parts, len(starts)]):
+            own = slice(starts[first], starts[last] if last < len(starts) else len(places))
+            gains = fits[places[own] % (size * size)] * times[own, None]
+            best.append(np.add.reduceat(gains, starts[first:last] - own.start).argmax(axis=1))
+        return pa.table({"word": found.dictionary, "n": n, "class": np.where(n < least, size - 1, np.concatenate(best)).astype(np.int32)})
+
+    return (training.mapInArrow(count, "bucket int, words binary, counts binary, beside binary")
+            .groupBy("bucket").applyInArrow(choose, "word binary, n long, class int"))
 
 
 def _most_frequent(words: DataFrame, most: int) -> DataFrame:
@@ -229,18 +268,72 @@ def _most_frequent(words: DataFrame, most: int) -> DataFrame:
     return short.filter(step >= min(fitting)) if fitting else short.limit(0)
 
 
-def _with_classes(pairs: DataFrame, words: DataFrame, other: int) -> DataFrame:
-    """``pairs`` with unknown classes filled in from ``words`` and ``n``, the count of the right word (0 if never seen)."""
-    left = words.select(F.col("word").alias("left"), F.col("class").alias("of_left"))
-    right = words.select(F.col("word").alias("right"), F.col("class").alias("of_right"), "n")
-
-    def known(side: str) -> Column:
-        return F.when(F.col(f"{side}_class") >= 0, F.col(f"{side}_class")).otherwise(F.coalesce(f"of_{side}", F.lit(other)))
+def _read_classes(texts: DataFrame, words: DataFrame, known: DataFrame, other: int) -> DataFrame:
+    """Each row of ``texts`` (doc_id, held_out, text) with the classes of its tokens instead of its text.
 
-    return (pairs.join(left, "left", "left").join(right, "right", "left")
-            .withColumn("new", F.col("right_class") < 0).withColumn("n", F.coalesce("n", F.lit(0)))
-            .withColumn("left_class", known("left")).withColumn("right_class", known("right"))
-            .drop("left", "right", "of_left", "of_right"))
+    Also n_tokens, n_known and base, the sum of the log10 counts of its tokens. ``words`` holds count and
+    class of all words, and ``known``, a pandas frame, those that tasks keep in memory.
+    """
+    kind = np.min_scalar_type(other + 1)
+    id_type = dict(texts.dtypes)["doc_id"]
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (list(map(bytes, known["word"])), np.append(known["class"], other + 1).astype(kind), np.append(known["n"], 0)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text, with what is known here, and one per bucket of other words in a block."""
+        words, of, n = shared.value
+        reader = Reader(words)
+        log_n = np.append(np.log10(n[:-1] + _SMOOTH), 0.0)
+        for block in _blocks(batches, "text", _BLOCK):
+            distinct, numbers, tokens, lengths = reader.read(block.column("text"))
+            places = np.append(0, np.cumsum(lengths))
+            own = numbers[tokens]
+            others = np.flatnonzero(numbers < 0)
+            order, _, buckets, joined = _in_buckets([distinct[i] for i in others.tolist()])
+            rank = np.zeros(len(distinct), np.int32)
+            rank[others[order]] = np.arange(len(others))
+            asked = np.append(0, np.cumsum(own < 0))[places]
+            rows = {"bucket": pa.nulls(len(block), pa.int32()), "words": pa.nulls(len(block), pa.binary()),
+                    "doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": pa.array(lengths, pa.int64()),
+                    "n_known": pa.array(np.add.reduceat(n[own] > 0, places[:-1], dtype=np.int64)),
+                    "base": pa.array(np.add.reduceat(log_n[own], places[:-1])),
+                    "classes": _binaries(of[own], places), "asked": _binaries(rank[tokens[own < 0]], asked)}
+            for part in (rows, {"bucket": buckets, "words": joined}):
+                size = len(part["bucket"])
+                columns = [part.get(name, pa.nulls(size, column.type)) for name, column in rows.items()]
+                block_id = pa.array(np.full(size, block.column("row")[0].as_py()))
+                yield pa.RecordBatch.from_arrays([block_id, *columns], ["block", *rows])
+
+    def answer(asked: pa.Table, words: pa.Table) -> pa.Table:
+        """Classes and counts of the words that blocks ask for."""
+        at = pc.index_in(_split(asked["words"]), words["word"].combine_chunks()).fill_null(-1).to_numpy() if len(asked) else np.empty(0, int)
+        places = np.append(0, np.cumsum([w.count(b" ") + 1 for w in asked["words"].to_pylist()])).astype(np.int64)
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"],
+                         "classes": _binaries(np.append(words["class"], other).astype(kind)[at], places),
+                         "counts": _binaries(np.append(words["n"], 0).astype(np.int64)[at], places)})
+
+    def fill(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        asked = _numbers(rows["asked"], np.int32)
+        n = _numbers(answers["counts"], np.int64)[asked]
+        classes = _numbers(rows["classes"], kind).copy()
+        classes[classes == other + 1] = _numbers(answers["classes"], kind)[asked]
+        owner = np.repeat(np.arange(len(rows)), pc.binary_length(rows["asked"]).to_numpy() // 4)
+        lengths = rows["n_tokens"].to_numpy()
+        return pa.table({"doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": lengths,
+                         "n_known": rows["n_known"].to_numpy() + np.bincount(owner[n > 0], minlength=len(rows)),
+                         "base": rows["base"].to_numpy() + np.bincount(owner, np.log10(n + _SMOOTH), len(rows)),
+                         "classes": _binaries(classes, np.append(0, np.cumsum(lengths)))})
+
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    totals = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, classes binary"
+    parts = reliable_checkpoint(texts.mapInArrow(read, f"block long, bucket int, words binary, {totals}, asked binary"))
+    bucket = (F.crc32("word") % _BUCKETS).cast("int")
+    answers = (parts.filter("bucket IS NOT NULL").select("bucket", "block", "words").groupBy("bucket")
+               .cogroup(words.withColumn("bucket", bucket).groupBy("bucket"))
+               .applyInArrow(answer, "block long, bucket int, classes binary, counts binary"))
+    return (parts.filter("bucket IS NULL").drop("bucket", "words").groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(fill, totals))
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 768,
@@ -254,101 +347,48 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     empty one when documents are held out.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                        held_out(F.col(id_col)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), held_out(F.col(id_col)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
     training = texts.filter("NOT held_out").select("text")
-    counts = reliable_checkpoint(training.mapInArrow(_count_words, "word binary, n long")
-                                 .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-                                       F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
-
-    top = counts.filter(F.length("word").between(1, LONGEST_KEPT)).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = _count_words(training).filter(F.length("word") <= LONGEST_KEPT).orderBy(F.desc("n"), "word").limit(frequent).collect()
     core = [END, *(bytes(r.word) for r in top)]
-    of, table = _cluster_frequent(training, core, classes)
+    n, of, table = _cluster_frequent(training, core, classes)
     other = len(table) - 1
-    chosen = spark.createDataFrame([(bytearray(w), int(c)) for w, c in zip(core, of)], "word binary, class int")
-    chosen = chosen.unionAll(_classify_others(training, core, of, table, least))
-    words = reliable_checkpoint(counts.join(chosen, "word", "left")
-                                .select("word", "n", F.coalesce("class", F.lit(other)).alias("class")))
+    chosen = spark.createDataFrame([(bytearray(w), int(k), int(c)) for w, k, c in zip(core, n, of)], "word binary, n long, class int")
+    words = reliable_checkpoint(chosen.unionAll(_classify_others(training, core, of, table, least)))
 
-    known = _most_frequent(words, lookup).toPandas()
-    known_words = [END, *map(bytes, known["word"])]
-    known_class = np.append(of[:1], known["class"].to_numpy(np.int64))
-    shared = spark.sparkContext.broadcast((known_words, known_class))
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(*shared.value, -1)
-        counts: Counter = Counter()
-        inner = np.zeros((other + 1) ** 2, np.int64)
-
-        def rows() -> pa.RecordBatch:
-            return _pair_rows(list(counts), list(counts.values()))
-
-        for batch in batches:
-            for text in texts_of(batch.column(0)):
-                tokens, _, before, own = reader.read(text)
-                both = (before >= 0) & (own >= 0)
-                np.add.at(inner, before[both] * (other + 1) + own[both], 1)
-                counts.update(_open_pairs(tokens, before, own))
-                if len(counts) > 100_000:
-                    yield rows()
-                    counts.clear()
-        for at in np.flatnonzero(inner).tolist():  # these keys match no word and spread the rows evenly
-            v, w = divmod(at, other + 1)
-            counts[b" %d" % at, v, b" %d" % at, w] += int(inner[at])
-        yield rows()
-
-    pairs = training.mapInArrow(count_pairs, _PAIR).groupBy("left", "left_class", "right", "right_class").agg(F.sum("times").alias("times"))
-    table = _matrix(_with_classes(pairs, words, other).select(
-        (F.col("left_class") * (other + 1) + F.col("right_class")).alias("pair"), F.col("times").alias("n")), other + 1)
-    room = np.zeros(other + 1)  # tokens of each class, with the smoothing of each of its words
-    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+    room = np.full(other + 1, 0.0)  # tokens of each class, with the smoothing of each of its words
+    total = distinct = 0
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.count_if(F.col("n") > 0).alias("seen")).collect():
         room[r["class"]] = r.n + _SMOOTH * r.kinds
+        total += r.n
+        distinct += r.seen
     room[other] += _SMOOTH
-    room[of[0]] += 0 if ends else _SMOOTH
-    follow = _follow(table, room / room.sum())
     log_room = np.log10(np.maximum(room, _SMOOTH))
-    log_n = np.log10(np.append(ends, known["n"].to_numpy(np.int64)) + _SMOOTH)
-    base_rest = -log10(total + _SMOOTH * (distinct + 1))
-    model = spark.sparkContext.broadcast((follow, log_room, log_n))
+    base_rest = float(np.log10(total + _SMOOTH * (distinct + 1)))
+
+    known = _most_frequent(words, lookup).unionAll(chosen.filter(F.length("word") == 0)).toPandas()
+    read = reliable_checkpoint(_read_classes(texts, words, known, other))
+    kind, end = np.min_scalar_type(other + 1), int(of[0])
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros((other + 1) ** 2, np.int64)
+        for block in _blocks(batches, "classes", _TOKENS):
+            own = _numbers(block.column("classes"), kind).astype(np.int64)
+            pairs += np.bincount(_before(own, end) * (other + 1) + own, minlength=len(pairs))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], ["pair", "n"])
+
+    table = _matrix(read.filter("NOT held_out").select("classes").mapInArrow(count_pairs, "pair long, n long"), other + 1)
+    gains = _follow(table, room / room.sum()) - log_room  # of a token, by the class before it and its own
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with what is known here, and one for each pair of words whose classes are not."""
-        reader = Reader(*shared.value, -1)
-        follow, log_room, log_n = model.value
-        for batch in batches:
-            owner, pairs, times, totals = [], [], [], []
-            for i, (row, text) in enumerate(zip(batch.column(0).to_pylist(), texts_of(batch.column(3)))):
-                tokens, numbers, before, own = reader.read(text)
-                both, seen = (before >= 0) & (own >= 0), own >= 0
-                base = log_n[numbers[seen]].sum()
-                value = follow[before[both], own[both]].sum() + base - log_room[own[seen]].sum()
-                spread = b" %d" % row  # matches no word and spreads these rows evenly
-                found = Counter(_open_pairs(tokens, before, own))
-                owner += [i] * (1 + len(found))
-                pairs.append((spread, 0, spread, 0))
-                pairs += ((v or spread, a, w or spread, b) for v, a, w, b in found)
-                times.append(0)
-                times += found.values()
-                totals.append((len(tokens), int((seen & (log_n[numbers] > -1)).sum()), base + base_rest * len(tokens), value))
-                totals += [(0, 0, 0.0, 0.0)] * len(found)
-            own_columns = [batch.column(k).take(pa.array(owner, pa.int64())) for k in range(3)]
-            columns = zip(*totals) if totals else [()] * 4
-            sums = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*own_columns, *_pair_rows(pairs, times).columns, *sums],
-                                             ["row", "doc_id", "held_out", "left", "left_class", "right", "right_class", "times",
-                                              "tokens", "known", "base", "value"])
+        for block in _blocks(batches, "classes", _TOKENS):
+            own = _numbers(block.column("classes"), kind).astype(np.int64)
+            starts = np.append(0, np.cumsum(block.column("n_tokens").to_numpy()))[:-1]
+            moves = np.add.reduceat(gains[_before(own, end), own], starts)
+            yield pa.RecordBatch.from_arrays([*block.columns[:5], pa.array(moves)], [*block.schema.names[:5], "moves"])
 
     id_type = dict(texts.dtypes)["doc_id"]
-    parts = texts.mapInArrow(score, f"row long, doc_id {id_type}, held_out boolean, {_PAIR}, tokens long, known long, "
-                                    "base double, value double")
-    moves = spark.createDataFrame([(v, w, float(follow[v, w]), float(log_room[w])) for v in range(other + 1) for w in range(other + 1)],
-                                  "left_class int, right_class int, follow double, log_room double")
-    new = F.when(F.col("new"), F.col("times")).otherwise(0)
-    log_count = F.log10(F.col("n") + _SMOOTH)
-    return (_with_classes(parts, words, other).join(F.broadcast(moves), ["left_class", "right_class"])
-            .groupBy("row", "doc_id", "held_out")
-            .agg(F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(F.col("n") > 0, new).otherwise(0)).alias("n_known"),
-                 F.lit(int(total)).cast("long").alias("train_tokens"), F.sum(F.col("base") + new * log_count).alias("base_score"),
-                 F.sum(F.col("value") + F.col("times") * F.col("follow") + new * (log_count - F.col("log_room"))).alias("score"))
-            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).drop("row"))
+    scored = read.mapInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, moves double")
+    return (scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+                          (F.col("base") - F.col("n_tokens") * base_rest).alias("base_score"), (F.col("base") + F.col("moves")).alias("score"))
+            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

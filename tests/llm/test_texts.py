@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -82,6 +83,23 @@ def test_language_model_score_does_not_depend_on_lookup(docs):
     assert runs[0] == pytest.approx(runs[1])
 
 
+def test_language_model_score_does_not_depend_on_the_texts_held_at_once(docs, monkeypatch):
+    scores = []
+    for size in (1 << 24, 300):
+        monkeypatch.setattr(language_model, "_BLOCK", size)
+        monkeypatch.setattr(language_model, "_TOKENS", size)
+        scores.append({r.doc_id: (r.n_known, r.score) for r in language_model.score_texts(docs, frequent=10, classes=4, lookup=20).collect()})
+    assert scores[0].keys() == scores[1].keys()
+    assert all(scores[1][i] == pytest.approx(s) for i, s in scores[0].items())
+
+
+def test_texts_are_held_in_blocks_of_bounded_size():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * 40] * 50 + [None, "b" * 500, ""]})
+    blocks = list(language_model._blocks(iter([batch]), "text", 200))
+    assert pa.Table.from_batches(blocks).to_pydict() == batch.to_pydict()
+    assert max(len(b) for b in blocks) <= 6 and all(len(b) for b in blocks)
+
+
 def test_rare_words_join_the_class_of_their_neighbours(spark):
     # Made-up texts: letters and digits take turns. Of the rare words, x stands where letters do and y where digits do.
     texts = [f"{'abcd'[i % 4]} {i % 5} " * 20 for i in range(60)] + ["a 1 x 2 b 3", "b 2 x 1 c 4", "a y b 2 c", "c y d 1 a"]
