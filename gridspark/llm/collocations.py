@@ -39,6 +39,17 @@ _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + BREAKS,
 _ROW = "lang string, phrase binary, size int, n long"
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """The stable order of ``values``, which are not negative.
+
+    Sorting numbers that carry their own place is much faster than sorting places.
+    """
+    bits = len(values).bit_length()
+    if len(values) and int(values.max()) >> (63 - bits):  # no room for the place
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 class PhraseIndex:
     """Counts all phrases of up to four words in a sequence of word numbers.
 
@@ -62,12 +73,12 @@ class PhraseIndex:
         rank = text
         for known in (1, 2):
             both = rank * (rank.max() + 1) + np.roll(rank, -known)
-            order = np.argsort(both, kind="stable")
+            order = _order(both)
             rank = np.empty_like(order)
             rank[order] = np.concatenate([[0], np.cumsum(np.diff(both[order]) != 0)])
         before = text[order - 1]
         place = np.empty_like(order)
-        place[np.argsort(before, kind="stable")] = np.arange(len(order))
+        place[_order(before)] = np.arange(len(order))
         self._sides[backwards] = before, place
         return before, place
 
@@ -89,7 +100,7 @@ class PhraseIndex:
         at = np.arange(len(phrase)) + np.repeat(low[side] - first, size)
         added = before[at]
         both = phrase * (int(self.sequence.max()) + 1) + added
-        order = np.argsort(both, kind="stable")
+        order = _order(both)
         heads = np.flatnonzero(np.diff(both[order], prepend=-1))
         counts = np.diff(heads, append=len(order))
         own = order[heads]
@@ -102,39 +113,40 @@ class PhraseIndex:
         return np.hstack(grown if right else grown[::-1])[real], new_low[:, real], counts[real]
 
 
-class _Numbers(dict):
-    """Word numbers of one language; all languages of a shard share the list ``words``."""
-
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]):
-        super().__init__({b"": -1, b"\n": 0})
-        self.lang, self.words = lang, words
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append((self.lang, word))
-        return number
-
-
 def _shards(batches: Iterator[pa.RecordBatch], shard: int) -> Iterator[tuple[list[tuple[str, bytes]], np.ndarray]]:
     """The words and the sequence of word numbers of about every ``shard`` words."""
-    def fresh() -> tuple[list[tuple[str, bytes]], dict, list[np.ndarray]]:
-        return [("", b"")], {}, [np.zeros(1, np.int64)]
-
-    words, numbers, parts = fresh()
+    texts: dict[str, list[bytes]] = {}
     held = 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-            tokens = text.translate(_FOLD).replace(b"\n", b" \n ").split(b" ")
-            own = numbers.get(lang) or numbers.setdefault(lang, _Numbers(lang, words))
-            part = np.fromiter(map(own.__getitem__, tokens), np.int64, len(tokens))
-            parts += [part[part >= 0], np.zeros(1, np.int64)]
-            held += len(tokens)
+            text = text.translate(_FOLD).replace(b"\n", b" \n ")
+            texts.setdefault(lang, []).append(text)
+            held += text.count(b" ") + 1
             if held >= shard:
-                yield words, np.concatenate(parts)
-                words, numbers, parts = fresh()
-                held = 0
+                yield _numbered(texts)
+                texts, held = {}, 0
     if held:
-        yield words, np.concatenate(parts)
+        yield _numbered(texts)
+
+
+def _numbered(texts: dict[str, list[bytes]]) -> tuple[list[tuple[str, bytes]], np.ndarray]:
+    """The words of all languages, each with its language, and the sequence of their numbers."""
+    words, parts = [("", b"")], [np.zeros(1, np.int64)]
+    for lang, own in texts.items():
+        joined = pa.array([b" \n ".join([*own, b""])], pa.large_binary())
+        found = pc.split_pattern(joined, b" ").flatten().dictionary_encode()
+        whole = pa.ListArray.from_arrays(pa.array([0, len(found.dictionary)], pa.int32()), found.dictionary)
+        distinct = pc.binary_join(whole, pa.scalar(b" ", pa.large_binary()))[0].as_py().split(b" ")  # faster than to_pylist
+        numbers = np.zeros(len(distinct), np.int64)
+        for i, word in enumerate(distinct):
+            if word == b"":
+                numbers[i] = -1  # between two spaces
+            elif word != b"\n":
+                numbers[i] = len(words)
+                words.append((lang, word))
+        part = numbers[found.indices.to_numpy()]
+        parts.append(part[part >= 0])
+    return words, np.concatenate(parts)
 
 
 def _hit(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -6,11 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from gridspark.llm.collocations import PhraseIndex, _bitmap, _count, _frequent_keys, collocations
+from gridspark.llm.collocations import PhraseIndex, _bitmap, _count, _frequent_keys, _order, _shards, collocations
 from gridspark.llm.pieces import CharacterMap, PieceModel, decode_pieces, encode_pieces
 from gridspark.llm.spelling import spelling_variants
 from tests.llm import brute
@@ -75,6 +76,20 @@ def test_phrases_with_rare_triples_are_not_sent(spark):
     assert found == {b"a b": 42, b"b c": 42, b"x y": 40, b"y z": 40, b"x y z": 40}
 
 
+@pytest.mark.parametrize("highest", [1, 5, 1 << 40, (1 << 62) - 1])
+def test_order_is_stable(highest):
+    values = np.random.default_rng(3).integers(0, highest, 3000, endpoint=True) // 7 * 7
+    assert (_order(values) == np.argsort(values, kind="stable")).all()
+    assert len(_order(values[:0])) == 0
+
+
+def test_words_are_numbered_by_language():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en"], "text": ["A  b.a", "a\tb", None]})
+    [(words, sequence)] = _shards(iter([batch]), 100)
+    pieces = "".join(f"{words[i][0]}:{words[i][1].decode()} " if i else "|" for i in sequence)
+    assert [p for p in pieces.split("|") if p] == ["en:a en:b ", "en:a ", "de:a de:b "]
+
+
 def test_phrases_grow_to_either_side():
     chance = random.Random(1)
     text = [chance.randrange(4) for _ in range(400)] + [0]
