@@ -130,7 +130,7 @@ def variants(texts, shortest=5, least=3):
 def test_spelling_variants(spark):
     chance = random.Random(2)
     words = {"".join(chance.choice("abé") for _ in range(chance.randrange(4, 8))) for _ in range(150)} | {"hello", "helo", "hellow", "z" * 3000, "z" * 3001}
-    texts = [" ".join([w.upper() if w.isascii() else w] * int(3 * 1.6 ** chance.randrange(9))) for w in words] + [None, "", "1 2", "hello-helo", "hello-helo"]
+    texts = [" ".join([w.upper() if w.isascii() else w] * int(3 * 1.6 ** chance.randrange(9))) for w in sorted(words)] + [None, "", "1 2", "hello-helo", "hello-helo"]
     table = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, n int, word string").repartition(3)
     found = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(table).collect()}
     assert found == variants(texts)
